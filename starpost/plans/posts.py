@@ -88,3 +88,82 @@ def account_profile_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def account_reach(spark: SparkSession, base: str) -> DataFrame:
     return P.account_reach(read_table(spark, base, "accounts"), _posts(spark, base))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+WATCHED_IDS_CTE = """
+WITH w AS (SELECT DISTINCT CAST(account_id AS VARCHAR) AS a FROM watchlist WHERE account_id IS NOT NULL)
+"""
+
+WATCHED_AUTHOR_POSTS_SQL = WATCHED_IDS_CTE + """
+SELECT ts, id, "user".id_str AS author_id, "user".screen_name AS screen_name
+FROM posts
+WHERE "user".id_str IS NOT NULL AND "user".screen_name IS NOT NULL AND created_at IS NOT NULL
+  AND "user".id_str IN (SELECT a FROM w)
+"""
+
+FOLLOWED_POSTS_SQL = WATCHED_IDS_CTE + """
+SELECT id, ts, "user".id_str AS author_id,
+       CASE WHEN "user".id_str IN (SELECT a FROM w) THEN 'author'
+            WHEN retweeted_status."user".id_str IN (SELECT a FROM w) THEN 'retweet'
+            ELSE 'reply' END AS involvement
+FROM posts
+WHERE "user".id_str IN (SELECT a FROM w)
+   OR retweeted_status."user".id_str IN (SELECT a FROM w)
+   OR in_reply_to_user_id_str IN (SELECT a FROM w)
+"""
+
+RETWEET_ORIGINALS_SQL = """
+SELECT ts, retweeted_status.id_str AS post_id, retweeted_status."user".screen_name AS screen_name,
+       coalesce(retweeted_status.extended_tweet.full_text, retweeted_status."text") AS "text"
+FROM posts WHERE retweeted_status IS NOT NULL AND retweeted_status.id_str IS NOT NULL
+"""
+
+REPLY_PARENTS_SQL = """
+SELECT ts, CAST(in_reply_to_status_id AS VARCHAR) AS post_id, in_reply_to_screen_name AS screen_name
+FROM posts WHERE in_reply_to_status_id IS NOT NULL
+"""
+
+DOCUMENT_CLASS_COUNTS_SQL = """
+SELECT class, count(*) AS "rows" FROM (
+  SELECT CASE WHEN id IS NULL AND "user" IS NULL THEN 'notice'
+              WHEN "user" IS NULL OR "user".id_str IS NULL OR "user".screen_name IS NULL THEN 'missing_author'
+              WHEN created_at IS NULL THEN 'missing_created_at'
+              WHEN retweeted_status IS NOT NULL THEN 'retweet'
+              WHEN in_reply_to_status_id IS NOT NULL THEN 'reply'
+              ELSE 'post' END AS class
+  FROM posts) GROUP BY class
+"""
+
+SCREEN_NAME_HISTORY_SQL = """
+WITH n AS (
+  SELECT "user".id_str AS author_id, "user".screen_name AS screen_name, ts FROM posts
+  WHERE "user".id_str IS NOT NULL AND "user".screen_name IS NOT NULL),
+per AS (
+  SELECT author_id, screen_name, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS posts FROM n GROUP BY ALL)
+SELECT * FROM per WHERE author_id IN (SELECT author_id FROM per GROUP BY author_id HAVING count(*) >= 2)
+"""
+
+ACCOUNT_REACH_SQL = """
+WITH w AS (SELECT "user".id_str AS k, count(*) AS c FROM posts GROUP BY 1),
+r AS (SELECT retweeted_status."user".id_str AS k, count(*) AS c FROM posts GROUP BY 1),
+q AS (SELECT in_reply_to_user_id_str AS k, count(*) AS c FROM posts GROUP BY 1)
+SELECT a.account_id, a.screen_name, coalesce(w.c, 0) AS posts_written, coalesce(r.c, 0) AS retweets_received,
+       coalesce(q.c, 0) AS replies_received
+FROM accounts a
+LEFT JOIN w ON w.k = CAST(a.account_id AS VARCHAR)
+LEFT JOIN r ON r.k = CAST(a.account_id AS VARCHAR)
+LEFT JOIN q ON q.k = CAST(a.account_id AS VARCHAR)
+"""
+
+LATEST_SCREEN_NAME_SQL = """
+WITH n AS (
+  SELECT "user".id_str AS k, "user".screen_name AS nm, ts,
+         row_number() OVER (PARTITION BY "user".id_str ORDER BY ts DESC, id DESC NULLS LAST, "user".screen_name DESC) AS rn
+  FROM posts WHERE "user".id_str IS NOT NULL AND "user".screen_name IS NOT NULL),
+l AS (SELECT k, nm, ts FROM n WHERE rn = 1)
+SELECT a.account_id, coalesce(l.nm, a.screen_name) AS screen_name, l.ts AS last_seen_ts,
+       coalesce(l.nm, a.screen_name) IS DISTINCT FROM a.screen_name AS changed
+FROM accounts a LEFT JOIN l ON l.k = CAST(a.account_id AS VARCHAR)
+"""

@@ -272,3 +272,78 @@ def review_upsert_latest(spark: SparkSession, base: str) -> DataFrame:
     order = [F.col("review_ts").isNotNull(), F.col("review_ts"), F.col("line_id")]
     upsert(spark, table, latest, ["reviewer_id", "prod_id"], order)
     return upsert(spark, table, latest, ["reviewer_id", "prod_id"], order)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states, over the input tables registered as views, exactly what
+# the job of the same subject returns; the tests run both and compare.
+
+VALID_REVIEWS_CTE = r"""
+WITH trimmed AS (
+  SELECT line_id, file_name, regexp_replace(line, '^\s+|\s+$', '', 'g') AS s FROM review_lines
+), valid AS (
+  SELECT line_id, file_name, s,
+         s->>'$.asin' AS asin,
+         CAST(s->>'$.overall' AS DOUBLE) AS overall,
+         CASE WHEN json_type(s, '$.reviewerID') = 'VARCHAR' THEN s->>'$.reviewerID' END AS reviewer_id,
+         CASE WHEN json_type(s, '$.unixReviewTime') IN ('UBIGINT', 'BIGINT')
+              THEN TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(s->>'$.unixReviewTime' AS BIGINT)) END AS review_ts
+  FROM trimmed
+  WHERE s <> '' AND left(s, 1) = '{' AND json_valid(s)
+    AND json_type(s, '$.asin') = 'VARCHAR'
+    AND json_type(s, '$.overall') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+)
+"""
+
+MEAN_RATING_PER_PRODUCT_SQL = VALID_REVIEWS_CTE + """
+SELECT asin AS prod_id, avg(overall) AS rating FROM valid GROUP BY asin
+"""
+
+REVIEWS_PER_STAR_SQL = VALID_REVIEWS_CTE + """
+SELECT asin AS prod_id, overall, count(*) AS reviews FROM valid GROUP BY asin, overall
+"""
+
+REVIEWER_ACTIVITY_SQL = VALID_REVIEWS_CTE + """
+SELECT reviewer_id, count(*) AS reviews, count(DISTINCT asin) AS products, avg(overall) AS mean_given,
+       min(review_ts) AS first_review_ts, max(review_ts) AS last_review_ts
+FROM valid WHERE reviewer_id IS NOT NULL GROUP BY reviewer_id
+"""
+
+MONTHLY_RATING_SQL = VALID_REVIEWS_CTE + """
+SELECT asin AS prod_id, CAST(date_trunc('month', review_ts) AS DATE) AS month, count(*) AS reviews,
+       avg(overall) AS rating
+FROM valid WHERE review_ts IS NOT NULL GROUP BY ALL
+"""
+
+HELPFULNESS_PER_STAR_SQL = VALID_REVIEWS_CTE + """
+, voted AS (
+  SELECT overall, CAST(s->>'$.helpful[0]' AS BIGINT) AS h, CAST(s->>'$.helpful[1]' AS BIGINT) AS t
+  FROM valid
+  WHERE json_type(s, '$.helpful') = 'ARRAY' AND json_array_length(s, '$.helpful') = 2
+    AND json_type(s, '$.helpful[0]') IN ('UBIGINT', 'BIGINT') AND json_type(s, '$.helpful[1]') IN ('UBIGINT', 'BIGINT')
+)
+SELECT overall, count(*) AS reviews, sum(h) AS helpful_votes, sum(t) AS total_votes,
+       CAST(sum(h) AS DOUBLE) / sum(t) AS ratio
+FROM voted WHERE t > 0 GROUP BY overall
+"""
+
+DUPLICATE_LINES_SQL = r"""
+WITH t AS (SELECT line_id, file_name, regexp_replace(line, '^\s+|\s+$', '', 'g') AS s FROM review_lines)
+SELECT min(line_id) AS first_line_id, count(*) AS copies, count(DISTINCT file_name) AS files
+FROM t WHERE s <> '' GROUP BY s HAVING count(*) >= 2
+"""
+
+LINE_STATUS_COUNTS_SQL = r"""
+WITH t AS (SELECT file_name, regexp_replace(line, '^\s+|\s+$', '', 'g') AS s FROM review_lines),
+c AS (
+  SELECT file_name,
+    CASE WHEN s = '' THEN 'blank'
+         WHEN NOT (left(s, 1) = '{' AND json_valid(s)) THEN 'bad_json'
+         WHEN json_type(s, '$.asin') IS NULL OR json_type(s, '$.asin') = 'NULL' THEN 'missing_asin'
+         WHEN json_type(s, '$.asin') <> 'VARCHAR' THEN 'bad_asin'
+         WHEN json_type(s, '$.overall') IS NULL OR json_type(s, '$.overall') = 'NULL' THEN 'missing_overall'
+         WHEN json_type(s, '$.overall') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN 'bad_overall'
+         ELSE 'valid' END AS status
+  FROM t)
+SELECT file_name, status, count(*) AS lines FROM c GROUP BY ALL
+"""

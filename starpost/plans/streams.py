@@ -279,3 +279,74 @@ def topic_reply_top5_with_text(spark: SparkSession, base: str, k: int = 5) -> Da
     top = top_payloads(spark.read.parquet(out), REPLY_KEYS, k)
     return attach_texts(top, read_table(spark, base, "post_texts")).select(
         "rank", "post_id", "screen_name", "count", "text")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Window starts are whole multiples of the slide; a row at time t lies in the
+# windows starting at floor(t / slide) * slide - i * slide for i < length / slide.
+
+def _watched_window_counts_sql(length_s: int, slide_s: int = 30) -> str:
+    n = length_s // slide_s
+    return f"""
+WITH w AS (SELECT DISTINCT CAST(account_id AS VARCHAR) AS a FROM watchlist WHERE account_id IS NOT NULL),
+k AS (
+  SELECT ts, "user".screen_name AS screen_name FROM posts
+  WHERE "user".id_str IS NOT NULL AND "user".screen_name IS NOT NULL AND created_at IS NOT NULL
+    AND "user".id_str IN (SELECT a FROM w)),
+e AS (SELECT screen_name, (epoch_us(ts) // {slide_s * 1_000_000}) * {slide_s * 1_000_000} - i * {slide_s * 1_000_000} AS s
+      FROM k, range(0, {n}) r(i))
+SELECT to_timestamp(s // 1000000) AS window_start, to_timestamp(s // 1000000 + {length_s}) AS window_end,
+       screen_name, count(*) AS count
+FROM e GROUP BY ALL
+"""
+
+
+WATCHED_AUTHOR_COUNTS_1M_SQL = _watched_window_counts_sql(60)
+WATCHED_AUTHOR_COUNTS_10M_SQL = _watched_window_counts_sql(600)
+
+RETWEET_PAYLOAD_COUNTS_SQL = """
+SELECT retweeted_status.id_str AS post_id, retweeted_status."user".screen_name AS screen_name,
+       coalesce(retweeted_status.extended_tweet.full_text, retweeted_status."text") AS "text", count(*) AS count
+FROM posts WHERE retweeted_status IS NOT NULL AND retweeted_status.id_str IS NOT NULL
+GROUP BY ALL
+"""
+
+TOP5_RETWEETED_SQL = "WITH c AS (" + RETWEET_PAYLOAD_COUNTS_SQL + """)
+SELECT CAST(rank AS INTEGER) AS rank, post_id, screen_name, "text", count FROM (
+  SELECT *, row_number() OVER (ORDER BY count DESC, post_id ASC NULLS FIRST, screen_name ASC NULLS FIRST,
+                                        "text" ASC NULLS FIRST) AS rank FROM c)
+WHERE rank <= 5
+"""
+
+REPLY_PAYLOAD_COUNTS_SQL = """
+SELECT CAST(in_reply_to_status_id AS VARCHAR) AS post_id, in_reply_to_screen_name AS screen_name, count(*) AS count
+FROM posts WHERE in_reply_to_status_id IS NOT NULL GROUP BY ALL
+"""
+
+TOP5_REPLIED_WITH_TEXT_SQL = "WITH c AS (" + REPLY_PAYLOAD_COUNTS_SQL + """),
+top AS (SELECT *, row_number() OVER (ORDER BY count DESC, post_id ASC NULLS FIRST, screen_name ASC NULLS FIRST) AS rank
+        FROM c)
+SELECT CAST(t.rank AS INTEGER) AS rank, t.post_id, t.screen_name, t.count, x."text" AS "text"
+FROM top t LEFT JOIN post_texts x ON CAST(x.post_id AS VARCHAR) = t.post_id
+WHERE t.rank <= 5
+"""
+
+RETWEETS_PER_5M_SQL = """
+WITH r AS (SELECT (epoch_us(ts) // 300000000) * 300 AS s, retweeted_status.id_str AS post_id FROM posts
+           WHERE retweeted_status IS NOT NULL AND retweeted_status.id_str IS NOT NULL)
+SELECT to_timestamp(s) AS window_start, to_timestamp(s + 300) AS window_end, post_id, count(*) AS count
+FROM r GROUP BY ALL
+"""
+
+FIRST_ARRIVALS_SQL = """
+SELECT id, min(ts) AS first_ts, arg_min("user".id_str, ts) AS author_id, count(*) AS copies
+FROM posts WHERE id IS NOT NULL GROUP BY id
+"""
+
+REPLY_PARENT_PAIRS_SQL = """
+SELECT r.id AS reply_id, p.id AS parent_id, r.ts AS reply_ts, p.ts AS parent_ts,
+       (epoch_us(r.ts) - epoch_us(p.ts)) / 1000000.0 AS delay_seconds
+FROM posts r JOIN posts p
+  ON p.id = r.in_reply_to_status_id AND r.ts >= p.ts AND r.ts <= p.ts + INTERVAL 30 MINUTE
+WHERE r.in_reply_to_status_id IS NOT NULL AND p.id IS NOT NULL
+"""

@@ -28,8 +28,10 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
 
 def read_folder_stream(spark: SparkSession, folder: str, name: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a folder whose parquet files all hold rows of table ``name``."""
-    reader = spark.readStream.schema(TABLES[name])
+    """Streaming read of a folder (and its subfolders) whose parquet files all
+    hold rows of table ``name``; files added later are picked up in order of
+    arrival."""
+    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
