@@ -192,7 +192,9 @@ def post_dedup_stream(spark: SparkSession, base: str) -> DataFrame:
     not change the result; the table of deduplicated posts is the compacted log."""
     root, ckpt, out = _paths(spark, "post_dedup_stream")
     posts = _post_stream(spark, base).where(F.col("id").isNotNull())
-    first = F.struct("ts", F.col("user.id_str").alias("author_id"))
+    # Earliest arrival first; among copies that arrived at the same instant, one
+    # that names its author wins.
+    first = F.struct("ts", F.col("user.id_str").isNull().alias("no_author"), F.col("user.id_str").alias("author_id"))
     agg = posts.groupBy("id").agg(F.min(first).alias("f"), F.count(F.lit(1)).alias("copies"))
     agg = agg.select("id", F.col("f.ts").alias("first_ts"), F.col("f.author_id").alias("author_id"), "copies")
     jobs.windowed_counts_job(agg, ckpt, out)
@@ -339,7 +341,8 @@ FROM r GROUP BY ALL
 """
 
 FIRST_ARRIVALS_SQL = """
-SELECT id, min(ts) AS first_ts, arg_min("user".id_str, ts) AS author_id, count(*) AS copies
+SELECT id, min(ts) AS first_ts, arg_min({'a': "user".id_str}, (ts, "user".id_str IS NULL)).a AS author_id,
+       count(*) AS copies
 FROM posts WHERE id IS NOT NULL GROUP BY id
 """
 
