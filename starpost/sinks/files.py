@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from starpost.schemas import RATED_PRODUCT
 
 # CSV dialect shared by our writer and reader: every field double-quoted, a quote
-# inside a field escaped with a backslash, nothing trimmed.
+# inside a field escaped with a backslash, nothing trimmed.  The empty string is
+# a value ("" stays ""); a null is written as the NUL character, which no text
+# field holds.
+NULL_TOKEN = "\u0000"
 CSV_WRITE_OPTIONS = {
     "header": "false",
     "quote": '"',
@@ -23,6 +26,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
+    "nullValue": NULL_TOKEN,
 }
 CSV_READ_OPTIONS = {
     "header": "false",
@@ -32,6 +36,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    "nullValue": NULL_TOKEN,
 }
 
 
