@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starpost.functions.rows import keep_where
 from starpost.operators import posts as P
 from starpost.operators import ratings as R
 from starpost.operators import windows as W
@@ -261,9 +262,9 @@ def topic_message_decode(spark: SparkSession, base: str) -> DataFrame:
 def _topic_payloads(spark: SparkSession, base: str, topic: str, root: str) -> DataFrame:
     recs = _topic_stream(spark, base).where(F.col("topic") == topic)
     decoded = TP.decode_payloads(recs)
-    bad = decoded.where(~F.col("decoded")).select("topic", "partition", "offset", "value", "error")
+    bad = keep_where(decoded, ~F.col("decoded"), ["topic", "partition", "offset", "value", "error"])
     jobs.append_job(bad, os.path.join(root, "checkpoint_quarantine"), os.path.join(root, "quarantine"))
-    return decoded.where(F.col("decoded"))
+    return keep_where(decoded, F.col("decoded"))
 
 
 def topic_retweet_top5(spark: SparkSession, base: str, k: int = 5) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starpost.functions import pyliteral as L
+from starpost.functions.rows import keep_where
 
 CATALOG_KEYS = ["asin", "title", "price"]
 
@@ -35,16 +36,14 @@ def decode_catalog_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def catalog_entries(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Decodable catalog lines: line_id, file_name, prod_id, name, price.
     prod_id / name are null when asin / title is absent or not a string."""
-    return (decode_catalog_lines(lines, line_col)
-            .where(F.col("decoded"))
-            .select("line_id", "file_name", "prod_id", "name", "price"))
+    return keep_where(decode_catalog_lines(lines, line_col), F.col("decoded"),
+                      ["line_id", "file_name", "prod_id", "name", "price"])
 
 
 def catalog_quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that are not dict literals: line_id, file_name, reason, raw line."""
-    return (decode_catalog_lines(lines, line_col)
-            .where(~F.col("decoded"))
-            .select("line_id", "file_name", F.col("error").alias("reason"), line_col))
+    return keep_where(decode_catalog_lines(lines, line_col), ~F.col("decoded"),
+                      ["line_id", "file_name", F.col("error").alias("reason"), line_col])
 
 
 def current_catalog(entries: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starpost.functions import jsontypes as J
+from starpost.functions.rows import keep_where
 
 STATUSES = ("blank", "bad_json", "missing_asin", "bad_asin", "missing_overall", "bad_overall", "valid")
 
@@ -66,7 +67,8 @@ def valid_reviews(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line) plus asin, overall, reviewer_id, helpful_votes, total_votes,
     review_ts, summary, review_text."""
     typed = classify_review_lines(lines, line_col)
-    return typed.where(F.col("status") == "valid").drop("status", line_col)
+    keep = [c for c in typed.columns if c not in ("status", line_col)]
+    return keep_where(typed, F.col("status") == "valid", keep)
 
 
 def review_keys(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -79,15 +81,15 @@ def review_keys(lines: DataFrame, line_col: str = "line") -> DataFrame:
     staged = lines.select(v.alias("_v"))
     v = F.col("_v")
     ok = (J.value_type(v, "$.asin") == "STRING") & J.is_number(J.value_type(v, "$.overall"))
-    return staged.where(ok).select(
+    return keep_where(staged, ok, [
         F.try_variant_get(v, "$.asin", "string").alias("asin"),
         F.try_variant_get(v, "$.overall", "double").alias("overall"),
-    )
+    ])
 
 
 def invalid_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Quarantine rows: line_id, file_name, reason (status) and the raw line for
     every non-blank line that is not a valid review."""
     typed = classify_review_lines(lines, line_col)
-    return typed.where(~F.col("status").isin("valid", "blank")).select(
-        "line_id", "file_name", F.col("status").alias("reason"), line_col)
+    return keep_where(typed, ~F.col("status").isin("valid", "blank"),
+                      ["line_id", "file_name", F.col("status").alias("reason"), line_col])

@@ -13,7 +13,19 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of table ``name`` stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
+    return spread(spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core.
+
+    A file with a single row group scans as one task, which would leave the
+    per-row parsing that follows on one core.  Large inputs already scan as
+    many splits, so for them this is a no-op and adds no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
