@@ -20,12 +20,17 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 300,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 500,
              checkpoint_every: int = 1) -> DataFrame:
     """PageRank over weighted edges (src, dst, weight); returns (node, rank).
 
     rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/W(u) + dangling mass / N),
-    iterated until the L1 change is below ``tol``.  Ranks sum to 1.
+    iterated until the L1 change is below ``tol``.  Ranks sum to 1.  Every
+    ``checkpoint_every`` rounds the ranks are checkpointed (cached in between),
+    which bounds both the plan size and the recomputation after a lost
+    executor; plans that grow across rounds slow analysis down quickly, so
+    the default checkpoints every round.  Only two scalars per round
+    (dangling mass, L1 change) reach the driver.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -44,16 +49,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
                      F.lit(1.0 / n).alias("rank"))
              .repartition(n_parts, "node").checkpoint())
     base = (1.0 - damping) / n
+    cached = None
+    dangling = state.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for i in range(max_iter):
-        dangling = state.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         contrib = (links.join(state.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
         new = (state.join(contrib, "node", "left")
                .select("node", "has_out", F.col("rank").alias("old"),
                        (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n)))
                        .alias("rank")))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        if (i + 1) % checkpoint_every == 0:
+            new = new.checkpoint()
+        else:
+            new = new.persist()
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()
+        if cached is not None:
+            cached.unpersist()
+        cached = new
         state = new.drop("old")
         if delta < tol:
             break

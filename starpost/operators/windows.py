@@ -27,15 +27,17 @@ def fill_expired(counts: DataFrame, key: str, slide_seconds: int, length_seconds
     """Keep a key listed with count 0 after its rows leave the window.
 
     For each key, one row per window end in ``slide_seconds`` steps from the
-    key's first window end up to the latest window end overall.  The grid is
-    generated per key with ``sequence``/``explode`` (work grows with keys x
-    windows, the size of the output), and joined back to the counts.
+    key's first window end up to the latest window end overall (one scalar,
+    computed first).  The grid is generated per key with ``sequence``/``explode``
+    (work grows with keys x windows, the size of the output) and joined back
+    to the counts.
     """
     ends = counts.select(key, F.unix_seconds("window_end").alias("_e"), "count")
-    last = ends.agg(F.max("_e").alias("_last"))
+    last = ends.agg(F.max("_e")).first()[0]
+    if last is None:
+        return counts.select("window_start", "window_end", key, "count")
     first = ends.groupBy(key).agg(F.min("_e").alias("_first"))
-    grid = (first.crossJoin(F.broadcast(last))  # one-row side: the global latest end
-            .select(key, F.explode(F.sequence("_first", "_last", F.lit(slide_seconds))).alias("_e")))
+    grid = first.select(key, F.explode(F.sequence("_first", F.lit(last), F.lit(slide_seconds))).alias("_e"))
     filled = grid.join(ends, [key, "_e"], "left")
     return filled.select(
         F.timestamp_seconds(F.col("_e") - length_seconds).alias("window_start"),
