@@ -174,8 +174,12 @@ def coverage_gaps(reviews: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame, text: "F.Column") -> DataFrame:
-    """Trimmed texts that occur on two or more lines: first_line_id, copies, files."""
-    keyed = lines.select("line_id", "file_name", text.alias("_t")).where(F.col("_t") != "")
+    """Trimmed texts that occur on two or more lines: first_line_id, copies, files.
+
+    Lines are grouped by the SHA-256 digest of their text (32 bytes), so the
+    shuffle moves digests, not review texts that can be many kilobytes."""
+    keyed = (lines.select("line_id", "file_name", text.alias("_t")).where(F.col("_t") != "")
+             .select("line_id", "file_name", F.unhex(F.sha2(F.col("_t"), 256)).alias("_t")))
     agg = keyed.groupBy("_t").agg(
         F.min("line_id").alias("first_line_id"),
         F.count(F.lit(1)).alias("copies"),

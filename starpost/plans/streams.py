@@ -204,19 +204,29 @@ def post_dedup_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def reply_parent_stream_join(spark: SparkSession, base: str, within: str = "30 minutes") -> DataFrame:
+def reply_parent_stream_join(spark: SparkSession, base: str, within: str = "30 minutes",
+                             salt_buckets: int = 8) -> DataFrame:
     """Stream-stream join of replies to parents that arrived at most ``within``
     before them.  Watermarks on both sides plus the time-range condition let
-    Spark drop join state older than the interval."""
+    Spark drop join state older than the interval.
+
+    A few old posts draw a large share of all replies, so the join key is
+    salted: each reply goes to one of ``salt_buckets`` buckets (by its own id)
+    and each parent row is copied into every bucket.  A hot parent's replies
+    then spread over that many tasks, at the cost of that many copies of the
+    (much smaller) parent side."""
     root, ckpt, out = _paths(spark, "reply_parent_stream_join")
     replies = (_post_stream(spark, base).where(F.col("in_reply_to_status_id").isNotNull())
                .select(F.col("id").alias("reply_id"), F.col("in_reply_to_status_id").alias("rp_parent"),
-                       F.col("ts").alias("reply_ts"))
+                       F.col("ts").alias("reply_ts"),
+                       F.pmod(F.xxhash64("id", "ts"), F.lit(salt_buckets)).alias("rp_salt"))
                .withWatermark("reply_ts", within))
     parents = (_post_stream(spark, base).where(F.col("id").isNotNull())
-               .select(F.col("id").alias("parent_id"), F.col("ts").alias("parent_ts"))
+               .select(F.col("id").alias("parent_id"), F.col("ts").alias("parent_ts"),
+                       F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")).alias("p_salt"))
                .withWatermark("parent_ts", within))
     cond = ((F.col("rp_parent") == F.col("parent_id"))
+            & (F.col("rp_salt") == F.col("p_salt"))
             & (F.col("reply_ts") >= F.col("parent_ts"))
             & (F.col("reply_ts") <= F.col("parent_ts") + F.expr(f"INTERVAL {within}")))
     joined = replies.join(parents, cond, "inner").select(
