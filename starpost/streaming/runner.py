@@ -62,14 +62,33 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str], schema=None)
     return out
 
 
-def snapshot_sink(path: str) -> Callable[[DataFrame, int], None]:
+def snapshot_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """foreachBatch sink for complete-mode output: overwrite one snapshot folder
-    with the full result on every trigger."""
+    (parquet or JSON lines) with the full result on every trigger."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").format(fmt).save(path)
     return write
 
 
+def read_json_snapshot(spark: SparkSession, path_glob: str, schema) -> DataFrame:
+    """Read JSON snapshot files with a declared schema, dropping malformed lines."""
+    return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path_glob)
+
+
+def run_for(query: StreamingQuery, seconds: float) -> StreamingQuery:
+    """Let a live query run for ``seconds``, then stop it between micro-batches
+    so its sinks hold a complete result."""
+    query.awaitTermination(seconds)
+    if query.isActive:
+        query.stop()
+    return query
+
+
+def console_sink(num_rows: int = 10) -> dict:
+    """Options for ``run(..., sink_format='console', sink_options=...)``."""
+    return {"numRows": str(num_rows), "truncate": "false"}
+
+
 def console_top(n: int = 10) -> Callable[[DataFrame, int], None]:
     """Print the first ``n`` rows of each trigger's (already ordered) result."""
     def show(batch: DataFrame, batch_id: int) -> None:
