@@ -38,6 +38,11 @@ def _type_and_text(value):
         return "str", value
     if value is None:
         return "none", None
+    if isinstance(value, (list, tuple, dict)):
+        try:
+            return type(value).__name__, json.dumps(value, ensure_ascii=False, allow_nan=False)
+        except (TypeError, ValueError):
+            return type(value).__name__, None
     return type(value).__name__, None
 
 
@@ -77,7 +82,8 @@ def dict_fields(col: Column, keys: list[str], allow_json: bool = False) -> Colum
     ``allow_json``, a JSON object).  ``<key>__type`` is 'missing' for an absent
     key, else the Python type name ('str', 'int', 'float', 'bool', 'none',
     'list', 'dict', ...); ``<key>__text`` holds strings as they are, ints as
-    exact decimal text and floats as their shortest repr.
+    exact decimal text, floats as their shortest repr, and lists, tuples and
+    dicts as JSON text (null when they hold values JSON cannot express).
     """
     keys = list(keys)
     schema = _result_schema(keys)

@@ -185,3 +185,23 @@ def duplicate_lines(lines: DataFrame, text: "F.Column") -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("file_name").alias("files"))
     return agg.where(F.col("copies") >= 2).select("first_line_id", "copies", "files")
+
+
+def category_ratings(reviews: DataFrame, categories: DataFrame) -> DataFrame:
+    """Mean rating per catalog category path ('Electronics > Cable').
+
+    Each product's categories come from its latest catalog entry.  Reviews are
+    first reduced to (count, sum) per product, so the join and the category
+    aggregate work on one row per product and path, not per review.
+    """
+    latest = (categories.groupBy("prod_id")
+              .agg(F.max_by("categories", "line_id").alias("categories")))
+    paths = latest.select("prod_id", F.explode_outer("categories").alias("path")).where(F.col("path").isNotNull())
+    paths = paths.select("prod_id", F.concat_ws(" > ", "path").alias("category")).distinct()
+    per_product = reviews.groupBy(F.col("asin").alias("prod_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"))
+    joined = paths.join(per_product, "prod_id", "inner")
+    return joined.groupBy("category").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("n").alias("reviews"),
+        (F.sum("s") / F.sum("n")).alias("rating"))

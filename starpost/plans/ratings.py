@@ -264,6 +264,12 @@ def duplicate_review_lines(spark: SparkSession, base: str) -> DataFrame:
     return R.duplicate_lines(_review_lines(spark, base), J.strip_text(F.col("line")))
 
 
+def catalog_category_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Mean rating, rated products and reviews per catalog category path."""
+    return R.category_ratings(V.review_keys(_review_lines(spark, base)),
+                              C.catalog_categories(_catalog_lines(spark, base)))
+
+
 def review_upsert_latest(spark: SparkSession, base: str) -> DataFrame:
     """Upsert the current review per (reviewer, product) into a review table;
     run twice to show a rerun changes nothing."""

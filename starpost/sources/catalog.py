@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from starpost.functions import pyliteral as L
 from starpost.functions.rows import keep_where
 
-CATALOG_KEYS = ["asin", "title", "price"]
+CATALOG_KEYS = ["asin", "title", "price", "categories"]
 
 
 def decode_catalog_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every input row plus ``decoded`` (bool), ``error``, ``prod_id`` (asin if a
-    string), ``name`` (title if a string), ``title_type`` and ``price`` (double if
-    a number)."""
+    string), ``name`` (title if a string), ``title_type``, ``price`` (double if
+    a number) and ``categories`` (list of category paths, each a list of names)."""
     d = L.dict_fields(F.col(line_col), CATALOG_KEYS)
     staged = lines.withColumn("_d", d)
     dc = F.col("_d")
@@ -30,6 +30,8 @@ def decode_catalog_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         L.string_field(dc, "title").alias("name"),
         dc["title__type"].alias("title_type"),
         L.number_field(dc, "price").alias("price"),
+        F.when(dc["categories__type"] == "list",
+               F.from_json(dc["categories__text"], "array<array<string>>")).alias("categories"),
     )
 
 
@@ -46,6 +48,12 @@ def catalog_quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
                       ["line_id", "file_name", F.col("error").alias("reason"), line_col])
 
 
+def catalog_categories(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Decodable lines with a string asin: line_id, prod_id, categories."""
+    return keep_where(decode_catalog_lines(lines, line_col), F.col("decoded") & F.col("prod_id").isNotNull(),
+                      ["line_id", "prod_id", "categories"])
+
+
 def current_catalog(entries: DataFrame) -> DataFrame:
     """One row per string asin: the entry with the largest line_id wins (later
     files replace earlier ones), even when its title is missing."""

@@ -146,3 +146,23 @@ def test_review_scan_and_upsert(spark, folder):
     got = [tuple(r) for r in P.review_upsert_latest(spark, folder).collect()]
     B.same_rows([g[:3] + (g[3].replace(tzinfo=None) if g[3] else None, g[4]) for g in got],
                 [v for _, v in best.values()])
+
+
+def test_category_ratings(spark, folder):
+    latest = {}
+    for i, a, _, d in sorted(B.catalog_entries(folder), key=lambda e: e[0]):
+        if a is not None:
+            latest[a] = d.get("categories")
+    per = {}
+    for _, _, d in B.valid_reviews(folder):
+        n, s = per.get(d["asin"], (0, 0.0))
+        per[d["asin"]] = (n + 1, s + float(d["overall"]))
+    acc = {}
+    for a, cats in latest.items():
+        if a not in per or not isinstance(cats, list):
+            continue
+        for path in {" > ".join(x for x in p if x is not None) for p in cats if isinstance(p, list)}:
+            k, n, s = acc.get(path, (0, 0, 0.0))
+            acc[path] = (k + 1, n + per[a][0], s + per[a][1])
+    want = [(c, k, n, s / n) for c, (k, n, s) in acc.items()]
+    B.same_rows([tuple(r) for r in P.catalog_category_ratings(spark, folder).collect()], want)
