@@ -1,0 +1,98 @@
+"""Streaming activity sessions with per-author state.
+
+Spark streams ``session_window`` only in append mode, which keeps sessions
+that are still open when a replay ends inside the state store.  This job keeps
+each author's open sessions in ``applyInPandasWithState`` state instead and,
+on every trigger that touches an author, emits that author's full set of open
+sessions (``final = false``) plus the sessions the watermark has closed
+(``final = true``, emitted once).  ``compact_sessions`` turns the emitted log
+into the current sessions: every final row, plus the open rows of each
+author's latest emission.  Merging out-of-order rows into the stored sessions
+makes the result independent of arrival order and batch split for rows within
+the watermark.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SESSION_ROWS = T.StructType([
+    T.StructField("author_id", T.StringType()),
+    T.StructField("session_start", T.TimestampType()),
+    T.StructField("session_end", T.TimestampType()),
+    T.StructField("posts", T.LongType()),
+    T.StructField("final", T.BooleanType()),
+])
+STATE = T.StructType([T.StructField("sessions", T.StringType())])
+
+
+def merge_sessions(sessions: list[list[int]], times: list[int], gap_us: int) -> list[list[int]]:
+    """Merge [start, last, count] sessions with new event times (microseconds):
+    an event less than ``gap_us`` after the previous one continues a session."""
+    items = sorted([list(s) for s in sessions] + [[t, t, 1] for t in times])
+    merged: list[list[int]] = []
+    for s in items:
+        if merged and s[0] < merged[-1][1] + gap_us:
+            cur = merged[-1]
+            cur[1] = max(cur[1], s[1])
+            cur[2] += s[2]
+        else:
+            merged.append(s)
+    return merged
+
+
+def _session_updater(gap_us: int):
+    def update(key, batches: Iterator[pd.DataFrame], state):
+        author = key[0]
+        sessions = json.loads(state.get[0]) if state.exists else []
+        if state.hasTimedOut:
+            closed, still_open = sessions, []
+        else:
+            times = []
+            for pdf in batches:
+                times.extend(int(v) for v in pdf["t"].tolist())
+            merged = merge_sessions(sessions, times, gap_us)
+            watermark_us = state.getCurrentWatermarkMs() * 1000
+            closed = [s for s in merged if s[1] + gap_us <= watermark_us]
+            still_open = [s for s in merged if s[1] + gap_us > watermark_us]
+        if still_open:
+            state.update((json.dumps(still_open),))
+            state.setTimeoutTimestamp(max(s[1] for s in still_open) // 1000 + gap_us // 1000 + 1)
+        else:
+            state.remove()
+        rows = [(author, s[0], s[1] + gap_us, s[2], True) for s in closed] + \
+               [(author, s[0], s[1] + gap_us, s[2], False) for s in still_open]
+        out = pd.DataFrame(rows, columns=["author_id", "start_us", "end_us", "posts", "final"])
+        out["session_start"] = pd.to_datetime(out["start_us"], unit="us", utc=True)
+        out["session_end"] = pd.to_datetime(out["end_us"], unit="us", utc=True)
+        yield out[["author_id", "session_start", "session_end", "posts", "final"]]
+    return update
+
+
+def author_session_updates(posts: DataFrame, gap_seconds: int = 300, watermark: str = "1 hour") -> DataFrame:
+    """Per-author session updates from a (streaming) post DataFrame."""
+    events = (posts.where(F.col("user.id_str").isNotNull())
+              .select(F.col("user.id_str").alias("author_id"), "ts", F.unix_micros("ts").alias("t"))
+              .withWatermark("ts", watermark))
+    return events.groupBy("author_id").applyInPandasWithState(
+        _session_updater(gap_seconds * 1_000_000), SESSION_ROWS, STATE, "update",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+def compact_sessions(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current sessions from the update log written by a changelog sink."""
+    log = spark.read.parquet(log_path)
+    latest = log.groupBy("author_id").agg(F.max("_batch").alias("_latest"))
+    kept = log.join(latest, "author_id").where(F.col("final") | (F.col("_batch") == F.col("_latest")))
+    return kept.select("author_id", "session_start", "session_end", "posts")
