@@ -160,12 +160,21 @@ def top_payloads(snapshot: DataFrame, keys: list[str], k: int = 5) -> DataFrame:
     return R.first_ranked(snapshot, k, order).select("rank", *keys, "count")
 
 
+MAX_LOOKUP_IDS = 10_000
+
+
 def attach_texts(top: DataFrame, post_texts: DataFrame) -> DataFrame:
-    """Add ``text`` from the post-text table for the chosen rows only: the few
-    ids are broadcast into a semi-join, so the lookup reads the table once
-    without shuffling it."""
-    ids = top.select(F.col("post_id").try_cast("bigint").alias("pid")).where(F.col("pid").isNotNull()).distinct()
-    hits = (post_texts.join(F.broadcast(ids), post_texts["post_id"] == ids["pid"], "left_semi")
+    """Add ``text`` from the post-text table for the chosen rows only.
+
+    ``top`` is a bounded top-k result, so its ids (at most ``MAX_LOOKUP_IDS``)
+    are fetched and pushed into the post-text scan as an IN filter: parquet
+    row groups whose id range misses them are skipped and no shuffle happens.
+    A missing id or a null text gives a null ``text``."""
+    ids = [r.pid for r in top.select(F.col("post_id").try_cast("bigint").alias("pid"))
+           .where(F.col("pid").isNotNull()).distinct().limit(MAX_LOOKUP_IDS + 1).collect()]
+    if len(ids) > MAX_LOOKUP_IDS:
+        raise ValueError("attach_texts is meant for a bounded top-k; too many ids")
+    hits = (post_texts.where(F.col("post_id").isin(ids))
             .select(F.col("post_id").cast("string").alias("_pid"), F.col("text")))
     return (top.join(F.broadcast(hits), top["post_id"] == hits["_pid"], "left")
             .drop("_pid"))
