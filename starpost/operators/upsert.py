@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 _VERSION = re.compile(r"^v(\d{5})$")
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def _versions(spark: SparkSession, table_dir: str, complete_only: bool = True) -> list[int]:
     jvm = spark.sparkContext._jvm
     jsc = spark.sparkContext._jsc
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
@@ -28,7 +28,7 @@ def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     found = []
     for status in fs.listStatus(path):
         m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if m and (not complete_only or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             found.append(int(m.group(1)))
     return sorted(found)
 
@@ -54,7 +54,10 @@ def upsert(spark: SparkSession, table_dir: str, incoming: DataFrame, keys: list[
     rank_key = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
     merged = (rows.groupBy(*keys).agg(F.max_by(payload, rank_key).alias("_w"))
               .select(*[F.col(f"_w.{c}").alias(c) for c in cols]))
-    nxt = (versions[-1] + 1) if versions else 0
+    # A write that died half-way leaves a version folder without _SUCCESS; it is
+    # never read, and the next write takes a fresh number after it.
+    every = _versions(spark, table_dir, complete_only=False)
+    nxt = (every[-1] + 1) if every else 0
     target = os.path.join(table_dir, f"v{nxt:05d}")
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
