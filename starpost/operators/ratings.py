@@ -125,7 +125,9 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
 def monthly_rating_trend(reviews: DataFrame) -> DataFrame:
     """prod_id, month (first day, UTC), reviews, rating per product and calendar month."""
     dated = reviews.where(F.col("review_ts").isNotNull())
-    month = F.trunc(F.to_date(F.col("review_ts")), "month")
+    # The UTC calendar day from epoch seconds, whatever the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("review_ts")) / 86400).cast("int"))
+    month = F.trunc(utc_day, "month")
     return (dated.groupBy(F.col("asin").alias("prod_id"), month.alias("month"))
             .agg(F.count(F.lit(1)).alias("reviews"), F.avg("overall").alias("rating")))
 

@@ -22,10 +22,12 @@ def spread(df: DataFrame) -> DataFrame:
     A file with a single row group scans as one task, which would leave the
     per-row parsing that follows on one core.  Large inputs already scan as
     many splits, so for them this is a no-op and adds no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) plan splits themselves
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
