@@ -90,7 +90,7 @@ def account_reach(spark: SparkSession, base: str) -> DataFrame:
     return P.account_reach(read_table(spark, base, "accounts"), _posts(spark, base))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 WATCHED_IDS_CTE = """
 WITH w AS (SELECT DISTINCT CAST(account_id AS VARCHAR) AS a FROM watchlist WHERE account_id IS NOT NULL)

@@ -280,7 +280,7 @@ def review_upsert_latest(spark: SparkSession, base: str) -> DataFrame:
     return upsert(spark, table, latest, ["reviewer_id", "prod_id"], order)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 # Each constant states, over the input tables registered as views, exactly what
 # the job of the same subject returns; the tests run both and compare.
 

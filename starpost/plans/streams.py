@@ -303,7 +303,7 @@ def topic_reply_top5_with_text(spark: SparkSession, base: str, k: int = 5) -> Da
         "rank", "post_id", "screen_name", "count", "text")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 # Window starts are whole multiples of the slide; a row at time t lies in the
 # windows starting at floor(t / slide) * slide - i * slide for i < length / slide.
 

@@ -1,4 +1,4 @@
-"""Plain-Python models of the rating jobs, used as brute-force references in tests.
+"""Plain-Python models of the rating jobs, used as brute-force models in tests.
 
 They read the same parquet tables with pyarrow and follow the job definitions
 line by line with the standard library's json and ast modules.

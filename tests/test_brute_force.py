@@ -1,4 +1,4 @@
-"""Rating and catalog jobs without reference SQL, checked against plain-Python models."""
+"""Rating and catalog jobs without expected-result SQL, checked against plain-Python models."""
 
 import csv
 import io

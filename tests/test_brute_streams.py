@@ -1,4 +1,4 @@
-"""Stream and topic jobs without reference SQL, checked against plain-Python models."""
+"""Stream and topic jobs without expected-result SQL, checked against plain-Python models."""
 
 import ast
 import collections
