@@ -35,9 +35,23 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str, str]:
 
 # ---------------------------------------------------------------- sliding author counts
 
-def author_activity(spark: SparkSession, base: str, length: str, job: str, also=None) -> DataFrame:
+def author_activity(spark: SparkSession, base: str, length: str, job: str, print_top: int | None = None) -> DataFrame:
+    """Sliding counts of watched authors; with ``print_top`` every trigger also
+    prints the current top of each window it changed."""
     root, ckpt, out = _paths(spark, job)
     counts = jobs.author_counts(_post_stream(spark, base), read_table(spark, base, "watchlist"), length)
+    also = None
+    if print_top:
+        def also(batch: DataFrame, batch_id: int) -> None:
+            # The batch holds only the changed (window, name) rows; rank each
+            # touched window over all its names, read from the changelog.
+            touched = batch.select("window_end").distinct()
+            current = runner.read_changelog(spark, out, ["window_start", "screen_name"]).join(
+                F.broadcast(touched), "window_end", "left_semi")
+            top = W.top_per_window(current, "window_end", "screen_name", print_top)
+            print(f"-- trigger {batch_id}: top {print_top} per changed window")
+            top.orderBy("window_end", "rank").select("window_end", "rank", "screen_name", "count").show(
+                print_top * 3, truncate=False)
     jobs.windowed_counts_job(counts, ckpt, out, also=also)
     return runner.read_changelog(spark, out, ["window_start", "screen_name"]).select(
         "window_start", "window_end", "screen_name", "count")
@@ -57,15 +71,9 @@ def author_activity_10m_with_zeros(spark: SparkSession, base: str) -> DataFrame:
 
 
 def author_activity_top10_per_window(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    """Per 60 s window the k most active watched authors.  Each trigger prints
-    the current top k of the windows it touched."""
-    def print_top(batch: DataFrame, batch_id: int) -> None:
-        touched = W.top_per_window(batch.select("window_end", "screen_name", "count"), "window_end",
-                                   "screen_name", k)
-        print(f"-- trigger {batch_id}: top {k} per touched window")
-        touched.orderBy("window_end", "rank").show(k, truncate=False)
-
-    counts = author_activity(spark, base, "60 seconds", "author_activity_top10", also=print_top)
+    """Per 60 s window the k most active watched authors (count descending,
+    then name).  Each trigger prints the current top k of the windows it changed."""
+    counts = author_activity(spark, base, "60 seconds", "author_activity_top10", print_top=k)
     top = W.top_per_window(counts, "window_end", "screen_name", k)
     return top.select("window_end", "rank", "screen_name", "count")
 
