@@ -200,6 +200,37 @@ def ratings_chain_files(spark: SparkSession, base: str) -> DataFrame:
                          work_path(spark, "ratings_chain_files"))
 
 
+def mean_rating_files(spark: SparkSession, reviews_path: str, output_dir: str,
+                      quarantine_dir: str | None = None) -> DataFrame:
+    """Mean ratings of raw JSON-lines review files into a new CSV folder."""
+    from starpost.sources.tables import read_line_files
+    return mean_rating_job(spark, read_line_files(spark, reviews_path), output_dir, quarantine_dir)
+
+
+def rated_products_files(spark: SparkSession, catalog_path: str, ratings_path: str, output_dir: str,
+                         missing_title: str = "keep") -> DataFrame:
+    """Raw catalog files joined with a mean-rating CSV folder (as written by
+    ``mean_rating_files``) into a new quoted CSV folder."""
+    from starpost.sources.tables import read_line_files
+    entries = C.catalog_entries(read_line_files(spark, catalog_path))
+    means = K.read_csv(spark, ratings_path, schema="prod_id string, rating double")
+    return rated_products_job(spark, entries, means, output_dir, missing_title)
+
+
+def title_search_files(spark: SparkSession, term: str, rated_path: str, mode: str = "regex",
+                       limit: int | None = None) -> DataFrame:
+    """Search a rated-products CSV folder by title: ``mode='regex'`` returns every
+    hit, ``mode='like'`` the first ``limit`` (default 20) hits by product id."""
+    rated = K.read_csv(spark, rated_path)
+    if mode == "regex":
+        return R.search_regex(rated, term)
+    if mode == "like":
+        hits = R.search_like(rated.where(F.col("name").isNotNull()), term)
+        top = R.first_ranked(hits, limit or 20, [F.asc("prod_id"), F.asc("name"), F.asc("rating")])
+        return top.select("rank", "prod_id", "name", "rating")
+    raise ValueError("mode must be 'regex' or 'like'")
+
+
 # ---------------------------------------------------------------- search
 
 def rated_for_search(spark: SparkSession, base: str, missing_title: str) -> DataFrame:

@@ -73,6 +73,8 @@ def _session_updater(gap_us: int):
             state.remove()
         rows = [(author, s[0], s[1] + gap_us, s[2], True) for s in closed] + \
                [(author, s[0], s[1] + gap_us, s[2], False) for s in still_open]
+        if not rows:
+            return
         out = pd.DataFrame(rows, columns=["author_id", "start_us", "end_us", "posts", "final"])
         out["session_start"] = pd.to_datetime(out["start_us"], unit="us", utc=True)
         out["session_end"] = pd.to_datetime(out["end_us"], unit="us", utc=True)

@@ -40,3 +40,26 @@ def test_json_snapshot_round_trip(spark, tmp_path):
     snapshot_sink(path, "json")(df.where(F.col("post_id") == "1"), 1)
     back = read_json_snapshot(spark, path + "/*.json", "post_id string, screen_name string, count bigint").collect()
     assert [tuple(r) for r in back] == [("1", "a", 2)]
+
+
+def test_file_chain_entry_points(spark, tmp_path):
+    from starpost.plans import ratings as P
+    (tmp_path / "reviews").mkdir()
+    (tmp_path / "reviews" / "r.json").write_text(
+        '{"asin": "A1", "overall": 5}\n{"asin": "A1", "overall": 4.0}\n{"asin": "A2", "overall": 2}\n{"asin": "A3"}\n')
+    (tmp_path / "meta").mkdir()
+    # Made-up catalog lines in Python literal syntax.
+    (tmp_path / "meta" / "m.json").write_text(
+        "{'asin': 'A1', 'title': 'Blue cable, 2 m'}\n{'asin': 'A2'}\n{'asin': 'A4', 'title': 'Hub'}\n")
+    means = P.mean_rating_files(spark, str(tmp_path / "reviews"), str(tmp_path / "avg"), str(tmp_path / "bad"))
+    assert sorted(map(tuple, means.collect())) == [("A1", 4.5), ("A2", 2.0)]
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == 1
+    rated = P.rated_products_files(spark, str(tmp_path / "meta"), str(tmp_path / "avg"), str(tmp_path / "rated"))
+    assert sorted(map(tuple, rated.collect())) == [("A1", "Blue cable, 2 m", 4.5), ("A2", "", 2.0)]
+    hits = P.title_search_files(spark, "BLUE (cable|hub)", str(tmp_path / "rated"))
+    assert [r.prod_id for r in hits.collect()] == ["A1"]
+    like = P.title_search_files(spark, "", str(tmp_path / "rated"), mode="like")
+    assert [(r.rank, r.prod_id) for r in like.collect()] == [(1, "A1"), (2, "A2")]
+    import pytest
+    with pytest.raises(Exception):
+        P.mean_rating_files(spark, str(tmp_path / "reviews"), str(tmp_path / "avg"))
