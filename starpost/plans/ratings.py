@@ -384,3 +384,27 @@ c AS (
   FROM t)
 SELECT file_name, status, count(*) AS lines FROM c GROUP BY ALL
 """
+
+TYPED_REVIEWS_SQL = VALID_REVIEWS_CTE + """
+, typed AS (
+  SELECT *, json_type(s, '$.helpful') = 'ARRAY' AND json_array_length(s, '$.helpful') = 2
+            AND json_type(s, '$.helpful[0]') IN ('UBIGINT', 'BIGINT')
+            AND json_type(s, '$.helpful[1]') IN ('UBIGINT', 'BIGINT') AS helpful_ok
+  FROM valid)
+SELECT line_id, file_name, asin, overall, reviewer_id,
+       CASE WHEN helpful_ok THEN CAST(s->>'$.helpful[0]' AS BIGINT) END AS helpful_votes,
+       CASE WHEN helpful_ok THEN CAST(s->>'$.helpful[1]' AS BIGINT) END AS total_votes,
+       review_ts,
+       CASE WHEN json_type(s, '$.summary') = 'VARCHAR' THEN s->>'$.summary' END AS summary,
+       CASE WHEN json_type(s, '$.reviewText') = 'VARCHAR' THEN s->>'$.reviewText' END AS review_text
+FROM typed
+"""
+
+LATEST_REVIEW_PER_REVIEWER_SQL = VALID_REVIEWS_CTE + """
+SELECT reviewer_id, prod_id, overall, review_ts, line_id FROM (
+  SELECT reviewer_id, asin AS prod_id, overall, review_ts, line_id,
+         row_number() OVER (PARTITION BY reviewer_id, asin
+                            ORDER BY review_ts IS NOT NULL DESC, review_ts DESC, line_id DESC) AS rn
+  FROM valid WHERE reviewer_id IS NOT NULL)
+WHERE rn = 1
+"""

@@ -381,3 +381,29 @@ FROM posts r JOIN posts p
   ON p.id = r.in_reply_to_status_id AND r.ts >= p.ts AND r.ts <= p.ts + INTERVAL 30 MINUTE
 WHERE r.in_reply_to_status_id IS NOT NULL AND p.id IS NOT NULL
 """
+
+WATCHED_AUTHOR_TOP10_PER_WINDOW_SQL = "WITH c AS (" + WATCHED_AUTHOR_COUNTS_1M_SQL + """)
+SELECT window_end, CAST(rank AS INTEGER) AS rank, screen_name, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY count DESC, screen_name) AS rank FROM c)
+WHERE rank <= 10
+"""
+
+WATCHED_AUTHOR_COUNTS_10M_WITH_ZEROS_SQL = "WITH c AS (" + WATCHED_AUTHOR_COUNTS_10M_SQL + """),
+ends AS (SELECT screen_name, epoch_us(window_end) // 1000000 AS e, count FROM c),
+first_end AS (SELECT screen_name, min(e) AS f FROM ends GROUP BY screen_name),
+grid AS (SELECT screen_name, unnest(range(f, (SELECT max(e) FROM ends) + 30, 30)) AS e FROM first_end)
+SELECT to_timestamp(g.e - 600) AS window_start, to_timestamp(g.e) AS window_end, g.screen_name,
+       coalesce(n.count, 0) AS count
+FROM grid g LEFT JOIN ends n ON n.screen_name = g.screen_name AND n.e = g.e
+"""
+
+HASHTAG_TOP10_PER_10M_SQL = r"""
+WITH t AS (
+  SELECT ts, list_distinct(list_transform(regexp_extract_all("text", '#([\p{L}\p{N}_]+)', 1), lambda x: lower(x))) AS tags
+  FROM posts WHERE "text" IS NOT NULL),
+e AS (SELECT (epoch_us(ts) // 600000000) * 600 AS s, unnest(tags) AS tag FROM t),
+c AS (SELECT s, tag, count(*) AS count FROM e GROUP BY ALL)
+SELECT to_timestamp(s) AS window_start, CAST(rank AS INTEGER) AS rank, tag, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY s ORDER BY count DESC, tag) AS rank FROM c)
+WHERE rank <= 10
+"""
