@@ -263,11 +263,11 @@ def topic_author_activity_1m(spark: SparkSession, base: str) -> DataFrame:
     """60 s sliding counts of screen names from the author topic, on record time.
     Records whose value is not UTF-8 are quarantined by a second query."""
     root, ckpt, out = _paths(spark, "topic_author_activity_1m")
-    recs = TP.author_records(_topic_stream(spark, base))
+    recs = TP.author_records(TP.distinct_records(_topic_stream(spark, base)))
     bad = recs.where(~F.col("valid")).select("topic", "partition", "offset", "value", "timestamp")
     jobs.append_job(bad, os.path.join(root, "checkpoint_quarantine"), os.path.join(root, "quarantine"))
     good = recs.where(F.col("valid"))
-    counts = W.window_counts(good, "timestamp", "60 seconds", "30 seconds", ["screen_name"], jobs.DEFAULT_WATERMARK)
+    counts = W.window_counts(good, "timestamp", "60 seconds", "30 seconds", ["screen_name"])
     jobs.windowed_counts_job(counts, ckpt, out)
     return runner.read_changelog(spark, out, ["window_start", "screen_name"]).select(
         "window_start", "window_end", "screen_name", "count")
@@ -277,7 +277,7 @@ def topic_message_decode(spark: SparkSession, base: str) -> DataFrame:
     """Typed payload rows of retweet and reply records; undecodable records are
     quarantined with their coordinates and raw value."""
     root = work_path(spark, "topic_message_decode")
-    recs = read_table(spark, base, "topic_records").where(F.col("topic").isin("retweets", "replies"))
+    recs = TP.distinct_records(read_table(spark, base, "topic_records").where(F.col("topic").isin("retweets", "replies")))
     decoded = TP.decode_payloads(recs).cache()
     decoded.where(~F.col("decoded")).select("topic", "partition", "offset", "value", "error").write.parquet(
         os.path.join(root, "quarantine"))
@@ -287,7 +287,7 @@ def topic_message_decode(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _topic_payloads(spark: SparkSession, base: str, topic: str, root: str) -> DataFrame:
-    recs = _topic_stream(spark, base).where(F.col("topic") == topic)
+    recs = TP.distinct_records(_topic_stream(spark, base).where(F.col("topic") == topic))
     decoded = TP.decode_payloads(recs)
     bad = keep_where(decoded, ~F.col("decoded"), ["topic", "partition", "offset", "value", "error"])
     jobs.append_job(bad, os.path.join(root, "checkpoint_quarantine"), os.path.join(root, "quarantine"))
