@@ -62,7 +62,14 @@ def author_activity_1m(spark: SparkSession, base: str) -> DataFrame:
 
 
 def author_activity_10m(spark: SparkSession, base: str) -> DataFrame:
-    return author_activity(spark, base, "600 seconds", "author_activity_10m")
+    """10-minute counts, run side by side with the 1-minute counts on the same
+    input stream, as a live deployment would."""
+    root = work_path(spark, "author_activity_10m")
+    ckpts = (os.path.join(root, "checkpoint_1m"), os.path.join(root, "checkpoint_10m"))
+    logs = (os.path.join(root, "out_1m"), os.path.join(root, "out_10m"))
+    jobs.author_counts_pair(_post_stream(spark, base), read_table(spark, base, "watchlist"), ckpts, logs)
+    return runner.read_changelog(spark, logs[1], ["window_start", "screen_name"]).select(
+        "window_start", "window_end", "screen_name", "count")
 
 
 def author_activity_10m_with_zeros(spark: SparkSession, base: str) -> DataFrame:

@@ -29,7 +29,7 @@ def author_counts(posts: DataFrame, watchlist: DataFrame, length: str, slide: st
 
 
 def windowed_counts_job(counts: DataFrame, checkpoint: str, changelog: str, available_now: bool = True,
-                        trigger_interval: str = "30 seconds", also=None):
+                        trigger_interval: str = "30 seconds", also=None, wait: bool = True):
     """Update-mode windowed counts appended per micro-batch to a changelog."""
     write = runner.changelog_sink(changelog)
     if also is None:
@@ -41,7 +41,23 @@ def windowed_counts_job(counts: DataFrame, checkpoint: str, changelog: str, avai
             also(batch, batch_id)
             batch.unpersist()
     return runner.run(counts, checkpoint, "update", foreach_batch=sink,
-                      available_now=available_now, trigger_interval=trigger_interval)
+                      available_now=available_now, trigger_interval=trigger_interval, wait=wait)
+
+
+def author_counts_pair(posts: DataFrame, watchlist: DataFrame, checkpoints: tuple[str, str],
+                       changelogs: tuple[str, str], available_now: bool = True):
+    """The 1-minute and 10-minute sliding author counts as two queries over one
+    input stream definition (one kept-rows plan feeding both windows); returns
+    both queries after they have drained (or while live)."""
+    kept = P.authored_by_watched(posts, watchlist).select("ts", F.col("user.screen_name").alias("screen_name"))
+    queries = []
+    for length, ckpt, log in zip(("60 seconds", "600 seconds"), checkpoints, changelogs):
+        counts = W.window_counts(kept, "ts", length, "30 seconds", ["screen_name"], DEFAULT_WATERMARK)
+        queries.append(windowed_counts_job(counts, ckpt, log, available_now=available_now, wait=False))
+    if available_now:
+        for q in queries:
+            runner.finish(q)
+    return queries
 
 
 def running_counts(payloads: DataFrame, keys: list[str]) -> DataFrame:

@@ -16,11 +16,13 @@ def run(stream: DataFrame, checkpoint: str, output_mode: str,
         foreach_batch: Callable[[DataFrame, int], None] | None = None,
         sink_format: str | None = None, sink_options: dict | None = None,
         available_now: bool = True, trigger_interval: str | None = None,
-        query_name: str | None = None, timeout_seconds: float | None = None) -> StreamingQuery:
+        query_name: str | None = None, timeout_seconds: float | None = None,
+        wait: bool = True) -> StreamingQuery:
     """Run ``stream`` with its state in ``checkpoint``.
 
     ``available_now`` processes everything present and returns once the
-    query has stopped.  Otherwise the query is started with a processing-time
+    query has stopped (with ``wait=False`` it returns at once; pass the query
+    to ``finish``).  Otherwise the query is started with a processing-time
     trigger (``trigger_interval``) and returned still running.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
@@ -34,15 +36,20 @@ def run(stream: DataFrame, checkpoint: str, output_mode: str,
             writer = writer.option(k, v)
     if available_now:
         query = writer.trigger(availableNow=True).start()
-        query.awaitTermination(timeout_seconds)
-        if query.isActive:
-            query.stop()
-        if query.exception() is not None:
-            raise query.exception()
-        return query
+        return finish(query, timeout_seconds) if wait else query
     return writer.trigger(processingTime=trigger_interval or "30 seconds").start()
 
 
+def finish(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
+    """Wait for a drained replay to stop and surface its failure, if any."""
+    query.awaitTermination(timeout_seconds)
+    if query.isActive:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
 def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink for update-mode output: each micro-batch's changed rows
     go to ``<path>/_batch=<id>``.  Rewriting a batch folder on retry keeps it
