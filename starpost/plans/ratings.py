@@ -16,7 +16,7 @@ from starpost.functions import jsontypes as J
 from starpost.functions.text import double_text
 from starpost.operators import ratings as R
 from starpost.operators.upsert import upsert
-from starpost.session import work_path
+from starpost.session import stage, work_path
 from starpost.sinks import files as K
 from starpost.sources import catalog as C
 from starpost.sources import reviews as V
@@ -49,7 +49,7 @@ def entries_from(spark: SparkSession, base: str) -> DataFrame:
 def review_scan_typed(spark: SparkSession, base: str) -> DataFrame:
     """Typed rows of every valid review line; invalid lines go to a quarantine
     table with their reason."""
-    typed = V.classify_review_lines(_review_lines(spark, base)).cache()
+    typed = stage(V.classify_review_lines(_review_lines(spark, base)), "review_scan_typed")
     bad = typed.where(~F.col("status").isin("valid", "blank")).select(
         "line_id", "file_name", F.col("status").alias("reason"), "line")
     K.write_quarantine(bad, os.path.join(work_path(spark, "review_scan_typed"), "quarantine"))
@@ -60,8 +60,8 @@ def review_scan_typed(spark: SparkSession, base: str) -> DataFrame:
 
 def review_line_validation(spark: SparkSession, base: str) -> DataFrame:
     """Lines per file and validation status; invalid lines are quarantined."""
-    typed = V.classify_review_lines(_review_lines(spark, base)).select(
-        "line_id", "file_name", "line", "status").cache()
+    typed = stage(V.classify_review_lines(_review_lines(spark, base)).select(
+        "line_id", "file_name", "line", "status"), "review_line_validation")
     bad = typed.where(~F.col("status").isin("valid", "blank")).withColumnRenamed("status", "reason")
     K.write_quarantine(bad, os.path.join(work_path(spark, "review_line_validation"), "quarantine"))
     return typed.groupBy("file_name", "status").agg(F.count(F.lit(1)).alias("lines"))
@@ -74,8 +74,8 @@ def mean_rating_job(spark: SparkSession, lines: DataFrame, output_dir: str,
     """Mean rating per product over the valid lines of ``lines`` (line_id,
     file_name, line), written as a headerless CSV folder; refuses an existing
     ``output_dir``.  Invalid lines are set aside in ``quarantine_dir``."""
-    typed = V.classify_review_lines(lines).select(
-        "line_id", "file_name", "line", "status", "asin", "overall").cache()
+    typed = stage(V.classify_review_lines(lines).select(
+        "line_id", "file_name", "line", "status", "asin", "overall"), "mean_rating")
     if quarantine_dir:
         K.write_quarantine(
             typed.where(~F.col("status").isin("valid", "blank"))
@@ -117,7 +117,7 @@ def mean_rating_text_export(spark: SparkSession, base: str) -> DataFrame:
 
 def catalog_parse(spark: SparkSession, base: str) -> DataFrame:
     """line_id, prod_id, name of every decodable catalog line; others quarantined."""
-    decoded = C.decode_catalog_lines(_catalog_lines(spark, base)).cache()
+    decoded = stage(C.decode_catalog_lines(_catalog_lines(spark, base)), "catalog_parse")
     K.write_quarantine(
         decoded.where(~F.col("decoded")).select("line_id", "file_name", F.col("error").alias("reason"), "line"),
         os.path.join(work_path(spark, "catalog_parse"), "quarantine"))
@@ -128,7 +128,7 @@ def catalog_current_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Upsert catalog entries into a current-catalog table keyed by asin; the
     latest line wins.  The upsert is run twice to show a rerun changes nothing."""
     root = work_path(spark, "catalog_current_upsert")
-    decoded = C.decode_catalog_lines(_catalog_lines(spark, base)).cache()
+    decoded = stage(C.decode_catalog_lines(_catalog_lines(spark, base)), "catalog_current_upsert")
     K.write_quarantine(
         decoded.where(~F.col("decoded")).select("line_id", "file_name", F.col("error").alias("reason"), "line"),
         os.path.join(root, "quarantine"))
@@ -187,7 +187,7 @@ def ratings_chain(spark: SparkSession, review_lines: DataFrame, catalog_lines: D
     means_dir = os.path.join(root, "avg_rating")
     rated_dir = os.path.join(root, "prodname_avg_rating")
     means = mean_rating_job(spark, review_lines, means_dir, os.path.join(root, "quarantine_reviews"))
-    decoded = C.decode_catalog_lines(catalog_lines).cache()
+    decoded = stage(C.decode_catalog_lines(catalog_lines), "ratings_chain")
     K.write_quarantine(
         decoded.where(~F.col("decoded")).select("line_id", "file_name", F.col("error").alias("reason"), "line"),
         os.path.join(root, "quarantine_catalog"))

@@ -18,7 +18,7 @@ from starpost.functions.rows import keep_where
 from starpost.operators import posts as P
 from starpost.operators import ratings as R
 from starpost.operators import windows as W
-from starpost.session import work_path
+from starpost.session import stage, work_path
 from starpost.sources import topics as TP
 from starpost.sources.tables import read_table, read_table_stream
 from starpost.streaming import jobs, runner
@@ -285,7 +285,7 @@ def topic_message_decode(spark: SparkSession, base: str) -> DataFrame:
     quarantined with their coordinates and raw value."""
     root = work_path(spark, "topic_message_decode")
     recs = TP.distinct_records(read_table(spark, base, "topic_records").where(F.col("topic").isin("retweets", "replies")))
-    decoded = TP.decode_payloads(recs).cache()
+    decoded = stage(TP.decode_payloads(recs), "topic_message_decode")
     decoded.where(~F.col("decoded")).select("topic", "partition", "offset", "value", "error").write.parquet(
         os.path.join(root, "quarantine"))
     text = F.when(F.col("topic") == "replies", F.lit(None).cast("string")).otherwise(F.col("text"))

@@ -62,3 +62,15 @@ def work_path(spark: SparkSession, job: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "starpost-work", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def stage(df, job: str, name: str = "staged"):
+    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+
+    A job that needs one parsed input for two outputs (for example a result
+    and a quarantine table) stages it instead of caching it: the input is
+    parsed once, the lineage is cut at shared storage, and nothing stays
+    pinned in executor memory after the job."""
+    path = os.path.join(work_path(df.sparkSession, job), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
