@@ -32,14 +32,24 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of table ``name``: every file named ``<name>.parquet`` (or inside
-    a folder of that name) under ``base_dir`` becomes input as it appears."""
+    """Streaming read of table ``name``: the folder ``<base_dir>/<name>.parquet``
+    when it is one (every file inside becomes input as it appears), else the
+    single file of that name."""
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_directory(spark, table_path(base_dir, name)):
+        return reader.option("recursiveFileLookup", "true").parquet(table_path(base_dir, name))
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def read_folder_stream(spark: SparkSession, folder: str, name: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a folder (and its subfolders) whose parquet files all

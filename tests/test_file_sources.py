@@ -63,3 +63,16 @@ def test_file_chain_entry_points(spark, tmp_path):
     import pytest
     with pytest.raises(Exception):
         P.mean_rating_files(spark, str(tmp_path / "reviews"), str(tmp_path / "avg"))
+
+
+def test_table_stream_reads_a_table_folder(spark, sf0001, tmp_path):
+    from starpost.plans.streams import retweet_counts_job
+    from starpost.sources.tables import read_table, read_table_stream
+    base = tmp_path / "tables"
+    read_table(spark, sf0001, "posts").write.parquet(str(base / "posts.parquet"))
+    from_folder = retweet_counts_job(spark, read_table_stream(spark, str(base), "posts"),
+                                     str(tmp_path / "c1"), str(tmp_path / "s1"))
+    from_file = retweet_counts_job(spark, read_table_stream(spark, sf0001, "posts"),
+                                   str(tmp_path / "c2"), str(tmp_path / "s2"))
+    assert sorted(map(tuple, from_folder.collect()), key=repr) == sorted(map(tuple, from_file.collect()), key=repr)
+    assert from_file.count() > 0
