@@ -74,34 +74,51 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_it
     return state.select("node", "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, order_key, max_iter: int = 1000) -> DataFrame:
+def star_components(edges: DataFrame) -> DataFrame:
+    """The smallest node of its component for every node of ``edges`` (a, b) that is not itself smallest.
+
+    Alternates large stars (every larger neighbour of a node moves to the
+    smallest node around it) and small stars (the same for smaller
+    neighbours) until nothing moves, which leaves one star per component.
+    Chains halve in each round, so long ones need few rounds.  A hub's edges
+    are never gathered: its smallest neighbour is a partial aggregate, joined
+    back.  Returns (node, component); rows with a null end are ignored.
+    """
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    high, low = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+    stars = edges.where(F.col("a") != F.col("b")).select(high, low).distinct().checkpoint()
+    before = None
+    while True:
+        both = stars.select(F.col("high").alias("at"), F.col("low").alias("other")).union(
+            stars.select(F.col("low").alias("at"), F.col("high").alias("other")))
+        around = both.groupBy("at").agg(F.min("other").alias("least"))
+        large = (both.join(around, "at").where(F.col("other") > F.col("at"))
+                 .select(F.col("other").alias("high"), F.least("least", "at").alias("low")))
+        below = large.groupBy("high").agg(F.min("low").alias("least"))
+        moved = large.join(below, "high").where(F.col("low") != F.col("least")).select(
+            F.col("low").alias("high"), F.col("least").alias("low"))
+        stars = moved.union(below.select("high", F.col("least").alias("low"))).distinct().checkpoint()
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if now == before:
+            return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        before = now
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, order_key) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``a``, ``b`` (undirected);
     ``order_key`` maps a node column to the value that decides "smallest".
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours; it stops when no label changes.
     """
-    checkpoint_root(nodes.sparkSession)
-    n_parts = _partitions(nodes)
-    und = (edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-           .where(F.col("a") != F.col("b")).distinct().repartition(n_parts, "a").checkpoint())
-    labels = (nodes.select("node").distinct()
-              .select("node", F.struct(order_key(F.col("node")).alias("k"), F.col("node").alias("n")).alias("label"))
-              .repartition(n_parts, "node").checkpoint())
-    for _ in range(max_iter):
-        offers = (und.join(labels.select(F.col("node").alias("a"), "label"), "a")
-                  .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
-        new = (labels.join(offers, "node", "left")
-               .select("node", F.col("label").alias("old"),
-                       F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer"))
-                       .otherwise(F.col("label")).alias("label"))
-               .checkpoint())
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.drop("old")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label.n").alias("component"))
+    def ordered(name):
+        return F.struct(order_key(F.col(name)).alias("k"), F.col(name).alias("n")).alias(name)
+
+    found = star_components(edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+                            .select(ordered("a"), ordered("b")))
+    found = found.select(F.col("node.n").alias("node"), F.col("component.n").alias("component"))
+    return (nodes.select("node").distinct().join(found, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
 
 
 def resolve_roots(links: DataFrame, max_iter: int = 64) -> DataFrame:
