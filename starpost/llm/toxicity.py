@@ -19,17 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starpost.llm.words import Remembered, by_size
+from starpost.session import stage
 
 #: Labelled documents from which the model is fitted, at most: toxic ones and others.
 TOXIC_SAMPLE, OTHER_SAMPLE = 6_000, 12_000
 #: Letters of a word's start that count as features of their own.
 STARTS = (4, 5, 6)
+#: A feature is telling when at least this many toxic documents hold it, and toxic ones this many times as often.
+LEAST_DOCUMENTS, LEAST_LIFT = 3, 5
 #: Telling features from which a toxic document's grade rises to 2 and to 3.
 GRADE_STEPS = (3, 6)
 
 _EDGES = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”„«»¡¿…–—"
-_LEAST_DOCUMENTS = 3
-
 
 class Severity(NamedTuple):
     weights: dict[int, float]
@@ -97,24 +98,24 @@ def learn_severity(documents: DataFrame, labels: DataFrame) -> Severity:
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     by_hash = marked.orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = by_hash.where("toxic = 1").limit(TOXIC_SAMPLE).union(by_hash.where("toxic = 0").limit(OTHER_SAMPLE))
-    found = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
-             .mapInArrow(_training_features, "toxic int, features array<long>").toArrow())
-    toxic = found["toxic"].to_numpy() == 1
-    features = found["features"].combine_chunks()
-    names, columns = np.unique(features.flatten().to_numpy(), return_inverse=True)
-    rows = np.repeat(np.arange(len(toxic)), features.value_lengths().to_numpy())
-
-    in_toxic, in_other = (np.bincount(columns[toxic[rows] == x], minlength=len(names)) for x in (True, False))
-    share = in_toxic / max(1, toxic.sum()) / np.maximum(in_other / max(1, (~toxic).sum()), 1 / max(1, len(toxic)))
-    telling = (in_toxic >= _LEAST_DOCUMENTS) & (share >= 5)
-    kept = telling[columns]
-    columns = (np.cumsum(telling) - 1)[columns[kept]]
-    rows, names = rows[kept], names[telling]
-    held = np.bincount(rows, minlength=len(toxic))
-    grades = np.where(toxic, 1 + sum((held >= step).astype(int) for step in GRADE_STEPS), 0)
+    found = stage(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+                  .mapInArrow(_training_features, "toxic int, features array<long>")
+                  .withColumn("row", F.monotonically_increasing_id()), "toxicity", "features")
+    rows = found.select("row", "toxic").orderBy("row").toArrow()
+    toxic = rows["toxic"].to_numpy() == 1
+    n_toxic, n_other = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
+    held = found.select("row", "toxic", F.explode("features").alias("feature"))
+    telling = (held.groupBy("feature").agg(F.sum("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
+               .where((F.col("in_toxic") >= LEAST_DOCUMENTS)
+                      & (F.col("in_toxic") / n_toxic >= LEAST_LIFT * (F.col("in_all") - F.col("in_toxic")) / n_other)))
+    pairs = held.join(telling, "feature").select("row", "feature").toArrow()
+    at = np.searchsorted(rows["row"].to_numpy(), pairs["row"].to_numpy())
+    names, columns = np.unique(pairs["feature"].to_numpy(), return_inverse=True)
+    grades = np.where(toxic, 1 + sum((np.bincount(at, minlength=len(toxic)) >= step).astype(int)
+                                     for step in GRADE_STEPS), 0)
     if not toxic.any() or not len(names):
         return Severity({}, np.array([np.inf]))
-    weights, thresholds = fit_ordinal(rows, columns, grades, len(names))
+    weights, thresholds = fit_ordinal(at, columns, grades, len(names))
     return Severity({int(names[i]): float(weights[i]) for i in np.flatnonzero(weights > 1e-3)}, thresholds)
 
 
