@@ -22,8 +22,11 @@ def strip_text(col: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON object, else null."""
-    v = F.try_parse_json(text)
-    return F.when(text.startswith("{") & text.endswith("}"), v)
+    # The parser ignores what follows a value, so the text is parsed as an array's first element: the mark
+    # comes second only when the text is a single value.
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull()
+    return F.when(text.startswith("{") & text.endswith("}") & alone, F.try_variant_get(v, "$[0]", "variant"))
 
 
 def value_type(v: Column, path: str) -> Column:

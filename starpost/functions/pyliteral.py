@@ -26,6 +26,11 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _whole(text):
+    """Text with pairs of surrogate escapes joined to one character, and single ones replaced."""
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def _type_and_text(value):
     """(type name, text) of one decoded value; text keeps ints exact and floats shortest."""
     if isinstance(value, bool):
@@ -35,12 +40,12 @@ def _type_and_text(value):
     if isinstance(value, float):
         return "float", repr(value)
     if isinstance(value, str):
-        return "str", value
+        return "str", _whole(value)
     if value is None:
         return "none", None
     if isinstance(value, (list, tuple, dict)):
         try:
-            return type(value).__name__, json.dumps(value, ensure_ascii=False, allow_nan=False)
+            return type(value).__name__, _whole(json.dumps(value, ensure_ascii=False, allow_nan=False))
         except (TypeError, ValueError):
             return type(value).__name__, None
     return type(value).__name__, None

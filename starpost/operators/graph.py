@@ -71,6 +71,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_it
         state = new.drop("old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
     return state.select("node", "rank")
 
 
@@ -140,7 +142,7 @@ def resolve_roots(links: DataFrame, max_iter: int = 64) -> DataFrame:
                      F.lit(1).alias("depth"), F.col("p.parent").isNull().alias("done"))
              .repartition(n_parts, "node").checkpoint())
     for _ in range(max_iter):
-        if state.where(~F.col("done")).limit(1).count() == 0:
+        if state.where(~F.col("done")).isEmpty():
             break
         jump = state.select(F.col("node").alias("j_node"), F.col("anc").alias("j_anc"),
                             F.col("depth").alias("j_depth"), F.col("done").alias("j_done"))
@@ -150,4 +152,6 @@ def resolve_roots(links: DataFrame, max_iter: int = 64) -> DataFrame:
                          F.when(F.col("done"), F.col("depth")).otherwise(F.col("depth") + F.col("j_depth")).alias("depth"),
                          F.when(F.col("done"), True).otherwise(F.col("j_done")).alias("done"))
                  .checkpoint())
+    else:
+        raise RuntimeError("parent links form a circle")
     return state.select("node", F.col("anc").alias("root"), F.col("depth").cast("int").alias("depth"))

@@ -11,17 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when a count proves it below this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when a count shows it holds at most ``max_rows`` rows;
-    otherwise leave the join strategy to the planner (shuffle join)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def watched_ids(watchlist: DataFrame) -> DataFrame:
     """Distinct decimal texts of the watched account ids, as ``watched_id``."""
     return (watchlist.where(F.col("account_id").isNotNull())
@@ -37,7 +26,7 @@ def has_author(posts: DataFrame) -> Column:
 def authored_by_watched(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Posts with a complete author that a watched account wrote (retweets and
     replies included), via a semi-join with the checked-size watch list."""
-    ids = sized_broadcast(watched_ids(watchlist))
+    ids = watched_ids(watchlist)
     return (posts.where(has_author(posts))
             .join(ids, F.col("user.id_str") == F.col("watched_id"), "left_semi"))
 
@@ -51,7 +40,7 @@ def watched_author_posts(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
 def follow_filter(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Posts involving a watched account as author, retweeted author or
     replied-to author, with ``involvement`` naming the first that applies."""
-    ids = sized_broadcast(watched_ids(watchlist))
+    ids = watched_ids(watchlist)
     a = ids.select(F.col("watched_id").alias("_a"))
     r = ids.select(F.col("watched_id").alias("_r"))
     p = ids.select(F.col("watched_id").alias("_p"))
@@ -128,13 +117,14 @@ def latest_screen_names(posts: DataFrame) -> DataFrame:
 
 
 def account_profile_merge(accounts: DataFrame, posts: DataFrame) -> DataFrame:
-    """account_id, screen_name (latest seen in the stream, else the stored one),
-    last_seen_ts and ``changed``."""
+    """All account columns, with screen_name as seen latest in the stream (else the
+    stored one), last_seen_ts and ``changed``."""
     latest = latest_screen_names(posts)
-    joined = accounts.select("account_id", F.col("screen_name").alias("_old")).join(
+    joined = accounts.withColumnRenamed("screen_name", "_old").join(
         latest, F.col("account_id").cast("string") == F.col("author_id"), "left")
     name = F.coalesce(F.col("screen_name"), F.col("_old"))
-    return joined.select("account_id", name.alias("screen_name"), "last_seen_ts",
+    others = [c for c in accounts.columns if c not in ("account_id", "screen_name")]
+    return joined.select("account_id", name.alias("screen_name"), *others, "last_seen_ts",
                          (~name.eqNullSafe(F.col("_old"))).alias("changed"))
 
 

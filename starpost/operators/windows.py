@@ -57,6 +57,6 @@ def top_per_window(counts: DataFrame, window_col: str, key: str, k: int) -> Data
 
 def hashtags(text: Column) -> Column:
     """Distinct lower-cased hashtags of a text: '#' followed by a maximal run of
-    Unicode letters, digits or underscores."""
-    tags = F.regexp_extract_all(text, F.lit(r"(?U)#([\p{L}\p{N}_]+)"), 1)
+    Unicode letters, decimal digits or underscores."""
+    tags = F.regexp_extract_all(text, F.lit(r"(?U)#([\p{L}\p{Nd}_]+)"), 1)
     return F.array_distinct(F.transform(tags, lambda t: F.lower(t)))

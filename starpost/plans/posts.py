@@ -76,14 +76,14 @@ def screen_name_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def account_profile_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the latest stream screen names into a versioned account table; the
-    merge is run twice to show that a rerun changes nothing."""
+    """Merge the latest stream screen names into a versioned account table,
+    which keeps all columns of the accounts."""
     accounts = read_table(spark, base, "accounts")
     merged = P.account_profile_merge(accounts, _posts(spark, base))
     table = os.path.join(work_path(spark, "account_profile_merge"), "accounts")
     order = [F.col("last_seen_ts").isNotNull(), F.col("last_seen_ts")]
-    upsert(spark, table, merged, ["account_id"], order)
-    return upsert(spark, table, merged, ["account_id"], order)
+    return upsert(spark, table, merged, ["account_id"], order).select(
+        "account_id", "screen_name", "last_seen_ts", "changed")
 
 
 def account_reach(spark: SparkSession, base: str) -> DataFrame:

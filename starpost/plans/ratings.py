@@ -126,7 +126,7 @@ def catalog_parse(spark: SparkSession, base: str) -> DataFrame:
 
 def catalog_current_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Upsert catalog entries into a current-catalog table keyed by asin; the
-    latest line wins.  The upsert is run twice to show a rerun changes nothing."""
+    latest line wins."""
     root = work_path(spark, "catalog_current_upsert")
     decoded = stage(C.decode_catalog_lines(_catalog_lines(spark, base)), "catalog_current_upsert")
     K.write_quarantine(
@@ -135,7 +135,6 @@ def catalog_current_upsert(spark: SparkSession, base: str) -> DataFrame:
     entries = decoded.where(F.col("decoded") & F.col("prod_id").isNotNull()).select(
         "prod_id", "name", "price", "line_id")
     table = os.path.join(root, "current_catalog")
-    upsert(spark, table, entries, ["prod_id"], [F.col("line_id")])
     return upsert(spark, table, entries, ["prod_id"], [F.col("line_id")])
 
 
@@ -307,7 +306,6 @@ def review_upsert_latest(spark: SparkSession, base: str) -> DataFrame:
     latest = R.latest_review_per_reviewer(_typed_reviews(spark, base))
     table = os.path.join(work_path(spark, "review_upsert_latest"), "reviews")
     order = [F.col("review_ts").isNotNull(), F.col("review_ts"), F.col("line_id")]
-    upsert(spark, table, latest, ["reviewer_id", "prod_id"], order)
     return upsert(spark, table, latest, ["reviewer_id", "prod_id"], order)
 
 

@@ -35,41 +35,27 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str, str]:
 
 # ---------------------------------------------------------------- sliding author counts
 
-def author_activity(spark: SparkSession, base: str, length: str, job: str, print_top: int | None = None) -> DataFrame:
-    """Sliding counts of watched authors; with ``print_top`` every trigger also
-    prints the current top of each window it changed."""
-    root, ckpt, out = _paths(spark, job)
-    counts = jobs.author_counts(_post_stream(spark, base), read_table(spark, base, "watchlist"), length)
-    also = None
-    if print_top:
-        def also(batch: DataFrame, batch_id: int) -> None:
-            # The batch holds only the changed (window, name) rows; rank each
-            # touched window over all its names, read from the changelog.
-            touched = batch.select("window_end").distinct()
-            current = runner.read_changelog(spark, out, ["window_start", "screen_name"]).join(
-                F.broadcast(touched), "window_end", "left_semi")
-            top = W.top_per_window(current, "window_end", "screen_name", print_top)
-            print(f"-- trigger {batch_id}: top {print_top} per changed window")
-            top.orderBy("window_end", "rank").select("window_end", "rank", "screen_name", "count").show(
-                print_top * 3, truncate=False)
-    jobs.windowed_counts_job(counts, ckpt, out, also=also)
-    return runner.read_changelog(spark, out, ["window_start", "screen_name"]).select(
-        "window_start", "window_end", "screen_name", "count")
+ONE_MINUTE, TEN_MINUTES = ("60 seconds", "30 seconds"), ("600 seconds", "30 seconds")
+AUTHOR_WINDOW = [*jobs.WINDOW, "screen_name"]
+
+
+def _author_counts(spark: SparkSession, base: str, logs: dict[str, tuple[str, str]], checkpoint: str, also=None) -> None:
+    rows = jobs.watched_names(_post_stream(spark, base), read_table(spark, base, "watchlist"))
+    jobs.window_counts_job(rows, "ts", logs, ["screen_name"], checkpoint, also=also)
 
 
 def author_activity_1m(spark: SparkSession, base: str) -> DataFrame:
-    return author_activity(spark, base, "60 seconds", "author_activity_1m")
+    """Posts of each watched author in 60 s windows that slide by 30 s."""
+    _, ckpt, out = _paths(spark, "author_activity_1m")
+    _author_counts(spark, base, {out: ONE_MINUTE}, ckpt)
+    return runner.read_partial_counts(spark, out, AUTHOR_WINDOW)
 
 
 def author_activity_10m(spark: SparkSession, base: str) -> DataFrame:
-    """10-minute counts, run side by side with the 1-minute counts on the same
-    input stream, as a live deployment would."""
-    root = work_path(spark, "author_activity_10m")
-    ckpts = (os.path.join(root, "checkpoint_1m"), os.path.join(root, "checkpoint_10m"))
-    logs = (os.path.join(root, "out_1m"), os.path.join(root, "out_10m"))
-    jobs.author_counts_pair(_post_stream(spark, base), read_table(spark, base, "watchlist"), ckpts, logs)
-    return runner.read_changelog(spark, logs[1], ["window_start", "screen_name"]).select(
-        "window_start", "window_end", "screen_name", "count")
+    """10-minute counts; one query feeds them and the 1-minute counts, as a live deployment would."""
+    _, ckpt, out = _paths(spark, "author_activity_10m")
+    _author_counts(spark, base, {f"{out}-1m": ONE_MINUTE, out: TEN_MINUTES}, ckpt)
+    return runner.read_partial_counts(spark, out, AUTHOR_WINDOW)
 
 
 def author_activity_10m_with_zeros(spark: SparkSession, base: str) -> DataFrame:
@@ -79,10 +65,19 @@ def author_activity_10m_with_zeros(spark: SparkSession, base: str) -> DataFrame:
 
 def author_activity_top10_per_window(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Per 60 s window the k most active watched authors (count descending,
-    then name).  Each trigger prints the current top k of the windows it changed."""
-    counts = author_activity(spark, base, "60 seconds", "author_activity_top10", print_top=k)
-    top = W.top_per_window(counts, "window_end", "screen_name", k)
-    return top.select("window_end", "rank", "screen_name", "count")
+    then name).  Each trigger prints the current top k of the newest window it touched."""
+    _, ckpt, out = _paths(spark, "author_activity_top10")
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        newest = W.window_counts(batch, "ts", *ONE_MINUTE, ["screen_name"]).agg(F.max("window_end")).first()[0]
+        logged = spark.read.parquet(out).where(F.col("window_end") == newest)
+        print(f"-- trigger {batch_id}: top {k} of the window that ends at {newest}")
+        logged.groupBy("screen_name").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "screen_name").show(
+            k, truncate=False)
+
+    _author_counts(spark, base, {out: ONE_MINUTE}, ckpt, also=show)
+    counts = runner.read_partial_counts(spark, out, AUTHOR_WINDOW)
+    return W.top_per_window(counts, "window_end", "screen_name", k).select("window_end", "rank", "screen_name", "count")
 
 
 def created_time(text: F.Column) -> F.Column:
@@ -90,52 +85,49 @@ def created_time(text: F.Column) -> F.Column:
     return F.try_to_timestamp(F.substring(text, 5, 64), F.lit("MMM dd HH:mm:ss Z yyyy"))
 
 
-def event_time_author_counts_watermark(spark: SparkSession, base: str, watermark: str = "10 minutes") -> DataFrame:
+def event_time_author_counts_watermark(spark: SparkSession, base: str, allowed: str = "10 minutes") -> DataFrame:
     """Watched-author counts over 60 s windows of creation time (parsed from
-    ``created_at``); posts whose creation time is more than ``watermark`` behind
-    the newest one seen are dropped as too late.  Append mode: a window is
-    emitted once the watermark passes its end."""
-    root, ckpt, out = _paths(spark, "event_time_author_counts")
-    posts = _post_stream(spark, base)
-    kept = P.authored_by_watched(posts, read_table(spark, base, "watchlist")).select(
-        created_time(F.col("created_at")).alias("event_ts"),
-        F.col("user.screen_name").alias("screen_name"))
-    kept = kept.where(F.col("event_ts").isNotNull())
-    counts = W.window_counts(kept, "event_ts", "60 seconds", "30 seconds", ["screen_name"], watermark)
-    jobs.append_job(counts, ckpt, out)
-    return spark.read.parquet(out)
+    ``created_at``).  A post that arrives more than ``allowed`` after its creation
+    is too late and left out, whatever arrived before it."""
+    _, ckpt, out = _paths(spark, "event_time_author_counts")
+    kept = P.authored_by_watched(_post_stream(spark, base), read_table(spark, base, "watchlist")).select(
+        "ts", created_time(F.col("created_at")).alias("event_ts"), F.col("user.screen_name").alias("screen_name"))
+    in_time = kept.where(F.col("ts") <= F.col("event_ts") + F.expr(f"INTERVAL {allowed}"))
+    jobs.window_counts_job(in_time, "event_ts", {out: ONE_MINUTE}, ["screen_name"], ckpt)
+    return runner.read_partial_counts(spark, out, AUTHOR_WINDOW)
 
 
-def approx_distinct_authors_per_window(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct authors per 60 s window sliding by 30 s (HyperLogLog++)."""
-    root, ckpt, out = _paths(spark, "approx_distinct_authors")
-    posts = _post_stream(spark, base).where(F.col("user.id_str").isNotNull()).withWatermark("ts", jobs.DEFAULT_WATERMARK)
-    est = posts.groupBy(F.window("ts", "60 seconds", "30 seconds").alias("w")).agg(
-        F.approx_count_distinct("user.id_str", rsd).alias("authors_est"))
-    est = est.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "authors_est")
-    jobs.windowed_counts_job(est, ckpt, out)
-    return runner.read_changelog(spark, out, ["window_start"])
+def approx_distinct_authors_per_window(spark: SparkSession, base: str, precision: int = 13) -> DataFrame:
+    """Estimated distinct authors per 60 s window sliding by 30 s.  Every batch logs a
+    sketch per window, and the sketches are merged on read; 2**13 registers err by about 1%."""
+    _, ckpt, out = _paths(spark, "approx_distinct_authors")
+
+    def sketches(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy(F.window("ts", *ONE_MINUTE).alias("w"))
+                .agg(F.hll_sketch_agg("user.id_str", precision).alias("authors"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "authors"))
+
+    runner.run(_post_stream(spark, base).where(F.col("user.id_str").isNotNull()), ckpt, "append",
+               foreach_batch=runner.partial_sink(out, sketches))
+    return spark.read.parquet(out).groupBy(*jobs.WINDOW).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("authors_est"))
 
 
 def hashtag_trends_10m(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Top k hashtags per 10-minute tumbling window; a post counts once per tag."""
-    root, ckpt, out = _paths(spark, "hashtag_trends_10m")
-    posts = _post_stream(spark, base).where(F.col("text").isNotNull())
-    tags = posts.select("ts", F.explode(W.hashtags(F.col("text"))).alias("tag"))
-    counts = W.window_counts(tags, "ts", "600 seconds", "600 seconds", ["tag"], jobs.DEFAULT_WATERMARK)
-    jobs.windowed_counts_job(counts, ckpt, out)
-    final = runner.read_changelog(spark, out, ["window_start", "tag"])
+    _, ckpt, out = _paths(spark, "hashtag_trends_10m")
+    tags = _post_stream(spark, base).select("ts", F.explode(W.hashtags(F.col("text"))).alias("tag"))
+    jobs.window_counts_job(tags, "ts", {out: ("600 seconds", "600 seconds")}, ["tag"], ckpt)
+    final = runner.read_partial_counts(spark, out, ["window_start", "tag"])
     return W.top_per_window(final, "window_start", "tag", k).select("window_start", "rank", "tag", "count")
 
 
 def retweet_velocity_5m(spark: SparkSession, base: str) -> DataFrame:
     """Retweets of each original post per 5-minute tumbling window."""
-    root, ckpt, out = _paths(spark, "retweet_velocity_5m")
-    rt = P.retweets(_post_stream(spark, base))
-    counts = W.window_counts(rt, "ts", "300 seconds", "300 seconds", ["post_id"], jobs.DEFAULT_WATERMARK)
-    jobs.windowed_counts_job(counts, ckpt, out)
-    return runner.read_changelog(spark, out, ["window_start", "post_id"]).select(
-        "window_start", "window_end", "post_id", "count")
+    _, ckpt, out = _paths(spark, "retweet_velocity_5m")
+    jobs.window_counts_job(P.retweets(_post_stream(spark, base)), "ts", {out: ("300 seconds", "300 seconds")},
+                           ["post_id"], ckpt)
+    return runner.read_partial_counts(spark, out, [*jobs.WINDOW, "post_id"])
 
 
 # ---------------------------------------------------------------- running counts
@@ -175,24 +167,16 @@ def top_payloads(snapshot: DataFrame, keys: list[str], k: int = 5) -> DataFrame:
     return R.first_ranked(snapshot, k, order).select("rank", *keys, "count")
 
 
-MAX_LOOKUP_IDS = 10_000
-
-
 def attach_texts(top: DataFrame, post_texts: DataFrame) -> DataFrame:
     """Add ``text`` from the post-text table for the chosen rows only.
 
-    ``top`` is a bounded top-k result, so its ids (at most ``MAX_LOOKUP_IDS``)
-    are fetched and pushed into the post-text scan as an IN filter: parquet
-    row groups whose id range misses them are skipped and no shuffle happens.
-    A missing id or a null text gives a null ``text``."""
-    ids = [r.pid for r in top.select(F.col("post_id").try_cast("bigint").alias("pid"))
-           .where(F.col("pid").isNotNull()).distinct().limit(MAX_LOOKUP_IDS + 1).collect()]
-    if len(ids) > MAX_LOOKUP_IDS:
-        raise ValueError("attach_texts is meant for a bounded top-k; too many ids")
-    hits = (post_texts.where(F.col("post_id").isin(ids))
+    ``top`` is a bounded top-k result, so the text table is filtered by a
+    broadcast of its ids and isn't shuffled.  A missing id or a null text gives
+    a null ``text``."""
+    ids = top.select(F.col("post_id").try_cast("bigint").alias("post_id")).distinct()
+    hits = (post_texts.join(F.broadcast(ids), "post_id", "left_semi")
             .select(F.col("post_id").cast("string").alias("_pid"), F.col("text")))
-    return (top.join(F.broadcast(hits), top["post_id"] == hits["_pid"], "left")
-            .drop("_pid"))
+    return top.join(hits, top["post_id"] == hits["_pid"], "left").drop("_pid")
 
 
 def top_retweeted_posts(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
@@ -222,17 +206,17 @@ def post_dedup_stream(spark: SparkSession, base: str) -> DataFrame:
     first = F.struct("ts", F.col("user.id_str").isNull().alias("no_author"), F.col("user.id_str").alias("author_id"))
     agg = posts.groupBy("id").agg(F.min(first).alias("f"), F.count(F.lit(1)).alias("copies"))
     agg = agg.select("id", F.col("f.ts").alias("first_ts"), F.col("f.author_id").alias("author_id"), "copies")
-    jobs.windowed_counts_job(agg, ckpt, out)
+    jobs.changes_job(agg, ckpt, out)
     table = os.path.join(root, "posts_dedup")
     runner.read_changelog(spark, out, ["id"]).write.parquet(table)
     return spark.read.parquet(table)
 
 
 def reply_parent_stream_join(spark: SparkSession, base: str, within: str = "30 minutes",
-                             salt_buckets: int = 8) -> DataFrame:
+                             lateness: str = "1 day", salt_buckets: int = 8) -> DataFrame:
     """Stream-stream join of replies to parents that arrived at most ``within``
-    before them.  Watermarks on both sides plus the time-range condition let
-    Spark drop join state older than the interval.
+    before them.  State is kept for ``lateness`` plus the interval, so rows may
+    arrive that much out of order.
 
     A few old posts draw a large share of all replies, so the join key is
     salted: each reply goes to one of ``salt_buckets`` buckets (by its own id)
@@ -244,11 +228,11 @@ def reply_parent_stream_join(spark: SparkSession, base: str, within: str = "30 m
                .select(F.col("id").alias("reply_id"), F.col("in_reply_to_status_id").alias("rp_parent"),
                        F.col("ts").alias("reply_ts"),
                        F.pmod(F.xxhash64("id", "ts"), F.lit(salt_buckets)).alias("rp_salt"))
-               .withWatermark("reply_ts", within))
+               .withWatermark("reply_ts", lateness))
     parents = (_post_stream(spark, base).where(F.col("id").isNotNull())
                .select(F.col("id").alias("parent_id"), F.col("ts").alias("parent_ts"),
                        F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")).alias("p_salt"))
-               .withWatermark("parent_ts", within))
+               .withWatermark("parent_ts", lateness))
     cond = ((F.col("rp_parent") == F.col("parent_id"))
             & (F.col("rp_salt") == F.col("p_salt"))
             & (F.col("reply_ts") >= F.col("parent_ts"))
@@ -270,21 +254,19 @@ def topic_author_activity_1m(spark: SparkSession, base: str) -> DataFrame:
     """60 s sliding counts of screen names from the author topic, on record time.
     Records whose value is not UTF-8 are quarantined by a second query."""
     root, ckpt, out = _paths(spark, "topic_author_activity_1m")
-    recs = TP.author_records(TP.distinct_records(_topic_stream(spark, base)))
+    recs = TP.author_records(_topic_stream(spark, base))
     bad = recs.where(~F.col("valid")).select("topic", "partition", "offset", "value", "timestamp")
     jobs.append_job(bad, os.path.join(root, "checkpoint_quarantine"), os.path.join(root, "quarantine"))
     good = recs.where(F.col("valid"))
-    counts = W.window_counts(good, "timestamp", "60 seconds", "30 seconds", ["screen_name"])
-    jobs.windowed_counts_job(counts, ckpt, out)
-    return runner.read_changelog(spark, out, ["window_start", "screen_name"]).select(
-        "window_start", "window_end", "screen_name", "count")
+    jobs.window_counts_job(good, "timestamp", {out: ONE_MINUTE}, ["screen_name"], ckpt)
+    return runner.read_partial_counts(spark, out, AUTHOR_WINDOW)
 
 
 def topic_message_decode(spark: SparkSession, base: str) -> DataFrame:
     """Typed payload rows of retweet and reply records; undecodable records are
     quarantined with their coordinates and raw value."""
     root = work_path(spark, "topic_message_decode")
-    recs = TP.distinct_records(read_table(spark, base, "topic_records").where(F.col("topic").isin("retweets", "replies")))
+    recs = read_table(spark, base, "topic_records").where(F.col("topic").isin("retweets", "replies"))
     decoded = stage(TP.decode_payloads(recs), "topic_message_decode")
     decoded.where(~F.col("decoded")).select("topic", "partition", "offset", "value", "error").write.parquet(
         os.path.join(root, "quarantine"))
@@ -294,7 +276,7 @@ def topic_message_decode(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _topic_payloads(spark: SparkSession, base: str, topic: str, root: str) -> DataFrame:
-    recs = TP.distinct_records(_topic_stream(spark, base).where(F.col("topic") == topic))
+    recs = _topic_stream(spark, base).where(F.col("topic") == topic)
     decoded = TP.decode_payloads(recs)
     bad = keep_where(decoded, ~F.col("decoded"), ["topic", "partition", "offset", "value", "error"])
     jobs.append_job(bad, os.path.join(root, "checkpoint_quarantine"), os.path.join(root, "quarantine"))

@@ -39,12 +39,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starp
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only if none is set."""
+    """Return the shared checkpoint folder.  A local session gets a temporary one when none is set; a cluster
+    session must name it, because executors and driver have no other folder in common."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = sc.getConf().get(CHECKPOINT_CONF, None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the whole cluster shares")
         current = tempfile.mkdtemp(prefix="starpost-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():

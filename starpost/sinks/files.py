@@ -33,6 +33,7 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": "\\",
     "multiLine": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",

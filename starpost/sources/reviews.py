@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from starpost.functions import jsontypes as J
 from starpost.functions.rows import keep_where
 
+#: Seconds since 1970 that a timestamp can show; reviews with other times keep their other columns.
+YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)
 STATUSES = ("blank", "bad_json", "missing_asin", "bad_asin", "missing_overall", "bad_overall", "valid")
 
 
@@ -48,6 +50,7 @@ def classify_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
     helpful_0 = F.try_variant_get(v, "$.helpful[0]", "bigint")
     helpful_1 = F.try_variant_get(v, "$.helpful[1]", "bigint")
     helpful_ok = helpful_ok & helpful_0.isNotNull() & helpful_1.isNotNull()
+    seconds = J.long_at(v, "$.unixReviewTime")
     return staged.select(
         *[c for c in lines.columns],
         "status",
@@ -56,7 +59,7 @@ def classify_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
         F.when(valid, J.string_at(v, "$.reviewerID")).alias("reviewer_id"),
         F.when(valid & helpful_ok, helpful_0).alias("helpful_votes"),
         F.when(valid & helpful_ok, helpful_1).alias("total_votes"),
-        F.when(valid, F.timestamp_seconds(J.long_at(v, "$.unixReviewTime"))).alias("review_ts"),
+        F.when(valid & seconds.between(*YEARS_1_TO_9999), F.timestamp_seconds(seconds)).alias("review_ts"),
         F.when(valid, J.string_at(v, "$.summary")).alias("summary"),
         F.when(valid, J.string_at(v, "$.reviewText")).alias("review_text"),
     )

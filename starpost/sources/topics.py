@@ -26,20 +26,6 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
             .load())
 
 
-COORDINATES = ["topic", "partition", "offset"]
-
-
-def distinct_records(records: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """One row per record coordinate (topic, partition, offset).
-
-    A record read twice (a replayed fetch) shares its coordinates and counts
-    once; a retried send gets a new offset and counts again.  Streams keep the
-    seen coordinates only within ``watermark`` of the newest record time."""
-    if records.isStreaming:
-        return records.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(COORDINATES)
-    return records.dropDuplicates(COORDINATES)
-
-
 def utf8_text(value_col: str = "value"):
     """The value as text when its bytes are valid UTF-8, else null."""
     raw = F.col(value_col).cast("string")

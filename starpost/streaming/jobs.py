@@ -15,49 +15,33 @@ from starpost.operators import posts as P
 from starpost.operators import windows as W
 from starpost.streaming import runner
 
-# Rows arriving later than this behind the newest event time are dropped and
-# their windows' state is released.  Arrival-time windows are never late by
-# more than the replay's disorder, which stays well inside an hour.
-DEFAULT_WATERMARK = "1 hour"
-
-
-def author_counts(posts: DataFrame, watchlist: DataFrame, length: str, slide: str = "30 seconds",
-                  watermark: str | None = DEFAULT_WATERMARK) -> DataFrame:
-    """Sliding counts of watched authors' posts per screen name, on arrival time."""
-    kept = P.authored_by_watched(posts, watchlist).select("ts", F.col("user.screen_name").alias("screen_name"))
-    return W.window_counts(kept, "ts", length, slide, ["screen_name"], watermark)
-
-
-def windowed_counts_job(counts: DataFrame, checkpoint: str, changelog: str, available_now: bool = True,
-                        trigger_interval: str = "30 seconds", also=None, wait: bool = True):
-    """Update-mode windowed counts appended per micro-batch to a changelog."""
-    write = runner.changelog_sink(changelog)
-    if also is None:
-        sink = write
-    else:
-        def sink(batch, batch_id):
-            batch.persist()
-            write(batch, batch_id)
-            also(batch, batch_id)
-            batch.unpersist()
-    return runner.run(counts, checkpoint, "update", foreach_batch=sink,
-                      available_now=available_now, trigger_interval=trigger_interval, wait=wait)
-
-
-def author_counts_pair(posts: DataFrame, watchlist: DataFrame, checkpoints: tuple[str, str],
-                       changelogs: tuple[str, str], available_now: bool = True):
-    """The 1-minute and 10-minute sliding author counts as two queries over one
-    input stream definition (one kept-rows plan feeding both windows); returns
-    both queries after they have drained (or while live)."""
-    kept = P.authored_by_watched(posts, watchlist).select("ts", F.col("user.screen_name").alias("screen_name"))
-    queries = []
-    for length, ckpt, log in zip(("60 seconds", "600 seconds"), checkpoints, changelogs):
-        counts = W.window_counts(kept, "ts", length, "30 seconds", ["screen_name"], DEFAULT_WATERMARK)
-        queries.append(windowed_counts_job(counts, ckpt, log, available_now=available_now, wait=False))
-    if available_now:
-        for q in queries:
-            runner.finish(q)
-    return queries
+WINDOW = ["window_start", "window_end"]
+
+
+def watched_names(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Arrival time and screen name of watched authors' posts."""
+    return P.authored_by_watched(posts, watchlist).select("ts", F.col("user.screen_name").alias("screen_name"))
+
+
+def window_counts_job(rows: DataFrame, time_col: str, windows: dict[str, tuple[str, str]], keys: list[str],
+                      checkpoint: str, also=None, available_now: bool = True, trigger_interval: str = "30 seconds",
+                      wait: bool = True):
+    """Count the rows of a stream in one or more kinds of windows.
+
+    ``windows`` maps the folder of each log to a window's length and slide.
+    Every micro-batch adds its own counts to the logs; ``also`` is called with
+    each batch afterwards.  Read a log with ``runner.read_partial_counts``."""
+    sinks = [runner.partial_sink(log, lambda b, length=length, slide=slide: W.window_counts(
+        b, time_col, length, slide, keys)) for log, (length, slide) in windows.items()]
+
+    def write(batch, batch_id):
+        batch.persist()
+        for sink in (*sinks, *([also] if also else [])):
+            sink(batch, batch_id)
+        batch.unpersist()
+
+    return runner.run(rows, checkpoint, "append", foreach_batch=write, available_now=available_now,
+                      trigger_interval=trigger_interval, wait=wait)
 
 
 def running_counts(payloads: DataFrame, keys: list[str]) -> DataFrame:
@@ -74,6 +58,13 @@ def running_counts_job(payloads: DataFrame, keys: list[str], checkpoint: str, sn
                       available_now=available_now, trigger_interval=trigger_interval)
 
 
+def changes_job(changes: DataFrame, checkpoint: str, changelog: str, available_now: bool = True,
+                trigger_interval: str = "30 seconds"):
+    """Update-mode results appended per micro-batch to a changelog."""
+    return runner.run(changes, checkpoint, "update", foreach_batch=runner.changelog_sink(changelog),
+                      available_now=available_now, trigger_interval=trigger_interval)
+
+
 def append_job(rows: DataFrame, checkpoint: str, path: str, available_now: bool = True,
                trigger_interval: str = "30 seconds"):
     """Append rows to a parquet folder (exactly-once through the file sink's log)."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,20 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str], schema=None)
     return out
 
 
+def partial_sink(path: str, combine: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink that logs ``combine`` of each micro-batch, such as its counts.
+
+    Readers combine the log again, so a row counts in whichever batch it
+    arrives, however late, and no state has to expire."""
+    write = changelog_sink(path)
+    return lambda batch, batch_id: write(combine(batch), batch_id)
+
+
+def read_partial_counts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Sum of the logged counts per key."""
+    return spark.read.parquet(path).groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
 def snapshot_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """foreachBatch sink for complete-mode output: overwrite one snapshot folder
     (parquet or JSON lines) with the full result on every trigger."""
@@ -86,8 +101,10 @@ def run_for(query: StreamingQuery, seconds: float) -> StreamingQuery:
     """Let a live query run for ``seconds``, then stop it between micro-batches
     so its sinks hold a complete result."""
     query.awaitTermination(seconds)
-    if query.isActive:
-        query.stop()
+    while query.isActive:
+        if not query.status["isTriggerActive"]:
+            query.stop()
+        time.sleep(0.05)
     return query
 
 
