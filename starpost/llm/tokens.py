@@ -54,7 +54,7 @@ def token_counts(documents: DataFrame, tokenizer_file: str, limit: int = 512) ->
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = TokenCounter(tokenizer_file)
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", 1_000_000):
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["n_bytes"], pa.array(count(batch["text"].to_pylist()), pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens"])
