@@ -10,6 +10,7 @@ profile's length.  The nearest profile wins.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -52,6 +53,12 @@ class Letters:
         return letters
 
 
+@cache
+def letters_of_worker() -> Letters:
+    """One mapping for all tasks that a worker runs; it is the largest array here."""
+    return Letters()
+
+
 def gram_counts(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """N-grams of a text, sorted, with their counts; word edges are single zeros."""
     if not letters.any():
@@ -69,7 +76,7 @@ def most_frequent(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _training_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    fold = Letters()
+    fold = letters_of_worker()
     for batch in by_size(batches, "text"):
         languages = np.array(batch["lang"].to_pylist(), dtype=object)
         for language in set(languages.tolist()):
@@ -114,7 +121,7 @@ def nearest(own: np.ndarray, profiles: Profiles) -> tuple[str, float]:
 
 def _predictions(profiles: Profiles) -> Callable:
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fold = Letters()
+        fold = letters_of_worker()
         for batch in by_size(batches, "text"):
             found = []
             for text in batch["text"].to_pylist():
