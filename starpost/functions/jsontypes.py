@@ -23,10 +23,14 @@ def strip_text(col: Column) -> Column:
 def parse_object(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON object, else null."""
     # The parser ignores what follows a value, so the text is parsed as an array's first element: the mark
-    # comes second only when the text is a single value.
+    # comes second only when the text is a single value.  The lambda's name for it keeps it parsed once.
     v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    alone = (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull()
-    return F.when(text.startswith("{") & text.endswith("}") & alone, F.try_variant_get(v, "$[0]", "variant"))
+
+    def alone(a):
+        return F.when((F.try_variant_get(a, "$[1]", "string") == "end")
+                      & F.try_variant_get(a, "$[2]", "variant").isNull(), F.try_variant_get(a, "$[0]", "variant"))
+
+    return F.when(text.startswith("{") & text.endswith("}"), F.get(F.transform(F.array(v), alone), 0))
 
 
 def value_type(v: Column, path: str) -> Column:
