@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starpost.operators import posts as P
 from starpost.operators.upsert import upsert
-from starpost.session import stage, work_path
+from starpost.session import work_path
 from starpost.sinks import files as K
 from starpost.sinks import topics as M
 from starpost.sources.tables import read_table
@@ -65,7 +65,7 @@ def reply_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def post_document_validation(spark: SparkSession, base: str) -> DataFrame:
     """Rows per document class; notices and incomplete documents are quarantined."""
-    classified = stage(P.classify_documents(_posts(spark, base)), "post_document_validation")
+    classified = P.classify_documents(_posts(spark, base))
     bad = classified.where(F.col("class").isin("notice", "missing_author", "missing_created_at"))
     K.write_quarantine(bad, os.path.join(work_path(spark, "post_document_validation"), "quarantine"))
     return classified.groupBy("class").agg(F.count(F.lit(1)).alias("rows"))

@@ -253,10 +253,10 @@ def search_report_lines(hits: DataFrame) -> DataFrame:
 
 
 def title_search_report(spark: SparkSession, base: str, term: str = DEFAULT_REGEX_TERM) -> DataFrame:
-    lines = search_report_lines(title_search_regex(spark, base, term))
-    out = os.path.join(work_path(spark, "title_search_report"), "report")
-    K.write_text_lines(lines, out, single_file=False)
-    return K.read_text_lines(spark, out)
+    # A title may hold a line end, so the result is the lines as computed, not the report file's lines.
+    lines = stage(search_report_lines(title_search_regex(spark, base, term)), "title_search_report", "lines")
+    K.write_text_lines(lines, os.path.join(work_path(spark, "title_search_report"), "report"), single_file=False)
+    return lines
 
 
 # ---------------------------------------------------------------- summaries
