@@ -46,25 +46,24 @@ def entries_from(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scans
 
+def set_aside_invalid_reviews(lines: DataFrame, quarantine_dir: str) -> None:
+    """Write the lines that are not reviews, with their reason, and nothing else."""
+    K.write_quarantine(V.invalid_review_lines(lines), quarantine_dir)
+
+
 def review_scan_typed(spark: SparkSession, base: str) -> DataFrame:
     """Typed rows of every valid review line; invalid lines go to a quarantine
     table with their reason."""
-    typed = stage(V.classify_review_lines(_review_lines(spark, base)), "review_scan_typed")
-    bad = typed.where(~F.col("status").isin("valid", "blank")).select(
-        "line_id", "file_name", F.col("status").alias("reason"), "line")
-    K.write_quarantine(bad, os.path.join(work_path(spark, "review_scan_typed"), "quarantine"))
-    return typed.where(F.col("status") == "valid").select(
-        "line_id", "file_name", "asin", "overall", "reviewer_id", "helpful_votes",
-        "total_votes", "review_ts", "summary", "review_text")
+    lines = _review_lines(spark, base)
+    set_aside_invalid_reviews(lines, os.path.join(work_path(spark, "review_scan_typed"), "quarantine"))
+    return V.valid_reviews(lines)
 
 
 def review_line_validation(spark: SparkSession, base: str) -> DataFrame:
     """Lines per file and validation status; invalid lines are quarantined."""
-    typed = stage(V.classify_review_lines(_review_lines(spark, base)).select(
-        "line_id", "file_name", "line", "status"), "review_line_validation")
-    bad = typed.where(~F.col("status").isin("valid", "blank")).withColumnRenamed("status", "reason")
-    K.write_quarantine(bad, os.path.join(work_path(spark, "review_line_validation"), "quarantine"))
-    return typed.groupBy("file_name", "status").agg(F.count(F.lit(1)).alias("lines"))
+    lines = _review_lines(spark, base)
+    set_aside_invalid_reviews(lines, os.path.join(work_path(spark, "review_line_validation"), "quarantine"))
+    return V.classify_review_lines(lines).groupBy("file_name", "status").agg(F.count(F.lit(1)).alias("lines"))
 
 
 # ---------------------------------------------------------------- mean ratings
@@ -74,15 +73,9 @@ def mean_rating_job(spark: SparkSession, lines: DataFrame, output_dir: str,
     """Mean rating per product over the valid lines of ``lines`` (line_id,
     file_name, line), written as a headerless CSV folder; refuses an existing
     ``output_dir``.  Invalid lines are set aside in ``quarantine_dir``."""
-    typed = stage(V.classify_review_lines(lines).select(
-        "line_id", "file_name", "line", "status", "asin", "overall"), "mean_rating")
     if quarantine_dir:
-        K.write_quarantine(
-            typed.where(~F.col("status").isin("valid", "blank"))
-            .select("line_id", "file_name", F.col("status").alias("reason"), "line"),
-            quarantine_dir)
-    means = R.mean_ratings(typed.where(F.col("status") == "valid"))
-    K.write_csv(means, output_dir, single_file=False)
+        set_aside_invalid_reviews(lines, quarantine_dir)
+    K.write_csv(R.mean_ratings(V.review_keys(lines)), output_dir, single_file=False)
     return K.read_csv(spark, output_dir, schema="prod_id string, rating double")
 
 
@@ -115,27 +108,35 @@ def mean_rating_text_export(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalog
 
+def entries_and_quarantine(lines: DataFrame, root: str, columns: list[str]) -> DataFrame:
+    """``columns`` of the decodable catalog lines; the others go to ``<root>/quarantine``.
+
+    Literals are decoded in Python, so they are decoded once, into a table of
+    ``columns`` under ``root``.  Raw text is copied only where it is rejected."""
+    decoded = C.decode_catalog_lines(lines).select(
+        "line_id", "file_name", *[c for c in columns if c != "line_id"], "decoded",
+        F.col("error").alias("reason"), F.when(~F.col("decoded"), F.col("line")).alias("line"))
+    table = os.path.join(root, "decoded")
+    decoded.write.parquet(table)
+    decoded = lines.sparkSession.read.parquet(table)
+    K.write_quarantine(decoded.where(~F.col("decoded")).select("line_id", "file_name", "reason", "line"),
+                       os.path.join(root, "quarantine"))
+    return decoded.where(F.col("decoded")).select(*columns)
+
+
 def catalog_parse(spark: SparkSession, base: str) -> DataFrame:
     """line_id, prod_id, name of every decodable catalog line; others quarantined."""
-    decoded = stage(C.decode_catalog_lines(_catalog_lines(spark, base)), "catalog_parse")
-    K.write_quarantine(
-        decoded.where(~F.col("decoded")).select("line_id", "file_name", F.col("error").alias("reason"), "line"),
-        os.path.join(work_path(spark, "catalog_parse"), "quarantine"))
-    return decoded.where(F.col("decoded")).select("line_id", "prod_id", "name")
+    return entries_and_quarantine(_catalog_lines(spark, base), work_path(spark, "catalog_parse"),
+                                  ["line_id", "prod_id", "name"])
 
 
 def catalog_current_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Upsert catalog entries into a current-catalog table keyed by asin; the
     latest line wins."""
     root = work_path(spark, "catalog_current_upsert")
-    decoded = stage(C.decode_catalog_lines(_catalog_lines(spark, base)), "catalog_current_upsert")
-    K.write_quarantine(
-        decoded.where(~F.col("decoded")).select("line_id", "file_name", F.col("error").alias("reason"), "line"),
-        os.path.join(root, "quarantine"))
-    entries = decoded.where(F.col("decoded") & F.col("prod_id").isNotNull()).select(
-        "prod_id", "name", "price", "line_id")
+    entries = entries_and_quarantine(_catalog_lines(spark, base), root, ["prod_id", "name", "price", "line_id"])
     table = os.path.join(root, "current_catalog")
-    return upsert(spark, table, entries, ["prod_id"], [F.col("line_id")])
+    return upsert(spark, table, entries.where(F.col("prod_id").isNotNull()), ["prod_id"], [F.col("line_id")])
 
 
 def catalog_title_conflicts(spark: SparkSession, base: str) -> DataFrame:
@@ -172,10 +173,11 @@ def catalog_rating_full_join(spark: SparkSession, base: str) -> DataFrame:
 
 def rated_products_csv_export(spark: SparkSession, base: str) -> DataFrame:
     """Rated products (untitled dropped) as lines of one quoted CSV file."""
+    # A title may hold a line end, so the result is the lines as computed, one per product, not the file's lines.
     rated = R.rated_products(entries_from(spark, base), means_from(spark, base), "drop")
-    out = os.path.join(work_path(spark, "rated_products_csv_export"), "prodname_avg_rating")
-    K.write_csv(rated, out, single_file=True)
-    return K.read_text_lines(spark, out)
+    lines = stage(rated.select(K.csv_line(rated.columns).alias("line")), "rated_products_csv_export", "lines")
+    K.write_text_lines(lines, os.path.join(work_path(spark, "rated_products_csv_export"), "prodname_avg_rating"))
+    return lines
 
 
 def ratings_chain(spark: SparkSession, review_lines: DataFrame, catalog_lines: DataFrame,
@@ -186,11 +188,7 @@ def ratings_chain(spark: SparkSession, review_lines: DataFrame, catalog_lines: D
     means_dir = os.path.join(root, "avg_rating")
     rated_dir = os.path.join(root, "prodname_avg_rating")
     means = mean_rating_job(spark, review_lines, means_dir, os.path.join(root, "quarantine_reviews"))
-    decoded = stage(C.decode_catalog_lines(catalog_lines), "ratings_chain")
-    K.write_quarantine(
-        decoded.where(~F.col("decoded")).select("line_id", "file_name", F.col("error").alias("reason"), "line"),
-        os.path.join(root, "quarantine_catalog"))
-    entries = decoded.where(F.col("decoded")).select("line_id", "prod_id", "name")
+    entries = entries_and_quarantine(catalog_lines, os.path.join(root, "catalog"), ["line_id", "prod_id", "name"])
     return rated_products_job(spark, entries, means, rated_dir, "drop")
 
 
@@ -261,8 +259,8 @@ def title_search_report(spark: SparkSession, base: str, term: str = DEFAULT_REGE
 
 # ---------------------------------------------------------------- summaries
 
-def _typed_reviews(spark: SparkSession, base: str) -> DataFrame:
-    return V.valid_reviews(_review_lines(spark, base))
+def _typed_reviews(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    return V.valid_reviews(_review_lines(spark, base), list(columns))
 
 
 def rating_histogram(spark: SparkSession, base: str) -> DataFrame:
@@ -270,7 +268,7 @@ def rating_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 
 def product_rating_summary(spark: SparkSession, base: str) -> DataFrame:
-    return R.product_rating_summary(_typed_reviews(spark, base))
+    return R.product_rating_summary(_typed_reviews(spark, base, "asin", "overall", "reviewer_id"))
 
 
 def top_rated_products(spark: SparkSession, base: str, k: int = 10, min_reviews: int = 5) -> DataFrame:
@@ -279,15 +277,15 @@ def top_rated_products(spark: SparkSession, base: str, k: int = 10, min_reviews:
 
 
 def reviewer_activity(spark: SparkSession, base: str) -> DataFrame:
-    return R.reviewer_activity(_typed_reviews(spark, base))
+    return R.reviewer_activity(_typed_reviews(spark, base, "reviewer_id", "asin", "overall", "review_ts"))
 
 
 def monthly_rating_trend(spark: SparkSession, base: str) -> DataFrame:
-    return R.monthly_rating_trend(_typed_reviews(spark, base))
+    return R.monthly_rating_trend(_typed_reviews(spark, base, "asin", "overall", "review_ts"))
 
 
 def helpfulness_by_star(spark: SparkSession, base: str) -> DataFrame:
-    return R.helpfulness_by_star(_typed_reviews(spark, base))
+    return R.helpfulness_by_star(_typed_reviews(spark, base, "overall", "helpful_votes", "total_votes"))
 
 
 def duplicate_review_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -301,9 +299,9 @@ def catalog_category_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_upsert_latest(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert the current review per (reviewer, product) into a review table;
-    run twice to show a rerun changes nothing."""
-    latest = R.latest_review_per_reviewer(_typed_reviews(spark, base))
+    """Upsert the current review per (reviewer, product) into a review table."""
+    latest = R.latest_review_per_reviewer(_typed_reviews(
+        spark, base, "line_id", "reviewer_id", "asin", "overall", "review_ts"))
     table = os.path.join(work_path(spark, "review_upsert_latest"), "reviews")
     order = [F.col("review_ts").isNotNull(), F.col("review_ts"), F.col("line_id")]
     return upsert(spark, table, latest, ["reviewer_id", "prod_id"], order)

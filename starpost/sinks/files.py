@@ -8,7 +8,7 @@ work keeps its parallelism; use it only for outputs meant to be one file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starpost.schemas import RATED_PRODUCT
@@ -56,6 +56,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "e
     _shape(df, single_file).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def csv_line(cols: list[str]) -> Column:
+    """The line that ``write_csv`` writes for a row of ``cols``."""
+    return F.to_csv(F.struct(*cols), CSV_WRITE_OPTIONS)
+
+
 def read_csv(spark: SparkSession, path: str, schema=RATED_PRODUCT) -> DataFrame:
     """Read a folder written by ``write_csv`` with a declared schema."""
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)

@@ -42,22 +42,7 @@ def catalog_entries(lines: DataFrame, line_col: str = "line") -> DataFrame:
                       ["line_id", "file_name", "prod_id", "name", "price"])
 
 
-def catalog_quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Lines that are not dict literals: line_id, file_name, reason, raw line."""
-    return keep_where(decode_catalog_lines(lines, line_col), ~F.col("decoded"),
-                      ["line_id", "file_name", F.col("error").alias("reason"), line_col])
-
-
 def catalog_categories(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Decodable lines with a string asin: line_id, prod_id, categories."""
     return keep_where(decode_catalog_lines(lines, line_col), F.col("decoded") & F.col("prod_id").isNotNull(),
                       ["line_id", "prod_id", "categories"])
-
-
-def current_catalog(entries: DataFrame) -> DataFrame:
-    """One row per string asin: the entry with the largest line_id wins (later
-    files replace earlier ones), even when its title is missing."""
-    keyed = entries.where(F.col("prod_id").isNotNull())
-    latest = keyed.groupBy("prod_id").agg(
-        F.max_by(F.struct("name", "price", "line_id"), "line_id").alias("w"))
-    return latest.select("prod_id", "w.name", "w.price", "w.line_id")

@@ -65,13 +65,13 @@ def classify_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
     )
 
 
-def valid_reviews(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Only the valid reviews, typed.  Columns: the input columns (minus the raw
-    line) plus asin, overall, reviewer_id, helpful_votes, total_votes,
-    review_ts, summary, review_text."""
+def valid_reviews(lines: DataFrame, columns: list[str] | None = None, line_col: str = "line") -> DataFrame:
+    """Only the valid reviews, typed.  ``columns`` names those to build; the rest of a line is then never decoded.
+    By default: the input columns (minus the raw line), asin, overall, reviewer_id, helpful_votes, total_votes,
+    review_ts, summary and review_text."""
     typed = classify_review_lines(lines, line_col)
-    keep = [c for c in typed.columns if c not in ("status", line_col)]
-    return keep_where(typed, F.col("status") == "valid", keep)
+    keep = columns or [c for c in typed.columns if c not in ("status", line_col)]
+    return keep_where(typed.select("status", *keep), F.col("status") == "valid", keep)
 
 
 def review_keys(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -93,6 +93,6 @@ def review_keys(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def invalid_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Quarantine rows: line_id, file_name, reason (status) and the raw line for
     every non-blank line that is not a valid review."""
-    typed = classify_review_lines(lines, line_col)
+    typed = classify_review_lines(lines, line_col).select("line_id", "file_name", "status", line_col)
     return keep_where(typed, ~F.col("status").isin("valid", "blank"),
                       ["line_id", "file_name", F.col("status").alias("reason"), line_col])
