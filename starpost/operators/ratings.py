@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starpost.session import stage
+
 
 def mean_ratings(reviews: DataFrame) -> DataFrame:
     """prod_id, rating: unrounded mean of ``overall`` per asin; repeated reviews count."""
@@ -77,6 +79,20 @@ def first_ranked(df: DataFrame, n: int, order: list) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def ranked(df: DataFrame, order: list) -> DataFrame:
+    """All rows with ``rank`` 1..n by ``order``, without gathering them in one task.
+
+    The sorted rows are stored with their place in their partition; the sizes of the partitions before add the rest."""
+    placed = stage(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "ranked")
+    part, row = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    # One row per partition, so the broadcast stays small whatever the data.
+    return (placed.withColumn("_part", part).join(F.broadcast(before), "_part")
+            .select((F.col("_before") + row + 1).alias("rank"), *df.columns))
+
+
 def rating_histogram(reviews: DataFrame) -> DataFrame:
     """prod_id, overall, reviews: number of reviews per asin and star value."""
     return (reviews.groupBy(F.col("asin").alias("prod_id"), "overall")

@@ -139,7 +139,7 @@ REPLY_KEYS = ["post_id", "screen_name"]
 def retweet_counts_job(spark: SparkSession, posts_stream: DataFrame, checkpoint: str, snapshot: str) -> DataFrame:
     """Run the retweet running counts on ``posts_stream`` and return the snapshot."""
     jobs.running_counts_job(P.retweets(posts_stream).select(*RETWEET_KEYS), RETWEET_KEYS, checkpoint, snapshot)
-    return spark.read.parquet(snapshot).select(*RETWEET_KEYS, "count")
+    return runner.read_snapshot(spark, snapshot).select(*RETWEET_KEYS, "count")
 
 
 def retweet_running_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -147,9 +147,34 @@ def retweet_running_counts(spark: SparkSession, base: str) -> DataFrame:
     return retweet_counts_job(spark, _post_stream(spark, base), ckpt, out)
 
 
+RANKED_COUNTS = "post_id string, screen_name string, text string, count long"
+
+
+def retweet_ranking_job(posts_stream: DataFrame, root: str, trigger_interval: str = "60 seconds",
+                        run_seconds: float | None = 1800) -> DataFrame:
+    """Run the retweet counts live for ``run_seconds``, then return every payload ranked by its count.
+
+    Each trigger replaces the snapshot under ``root`` and prints the ten highest counts.  With ``run_seconds=None``
+    the query stops once it has read everything delivered so far.  Calling again with the same ``root`` resumes."""
+    order = [F.desc("count"), *_nulls_first(RETWEET_KEYS)]
+    snapshot = os.path.join(root, "snapshot")
+    query = jobs.running_counts_job(
+        P.retweets(posts_stream).select(*RETWEET_KEYS), RETWEET_KEYS, os.path.join(root, "checkpoint"), snapshot,
+        also=runner.print_top(order), available_now=False, trigger_interval=trigger_interval)
+    runner.run_for(query, run_seconds)
+    return R.ranked(runner.read_snapshot(posts_stream.sparkSession, snapshot, RANKED_COUNTS), order).select(
+        "rank", *RETWEET_KEYS, "count")
+
+
+def retweet_live_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """The live retweet job over the stored posts, stopped when all are counted."""
+    return retweet_ranking_job(_post_stream(spark, base), work_path(spark, "retweet_live_ranking"),
+                               trigger_interval="1 second", run_seconds=None)
+
+
 def reply_counts_job(spark: SparkSession, posts_stream: DataFrame, checkpoint: str, snapshot: str) -> DataFrame:
     jobs.running_counts_job(P.replies(posts_stream).select(*REPLY_KEYS), REPLY_KEYS, checkpoint, snapshot)
-    return spark.read.parquet(snapshot).select(*REPLY_KEYS, "count")
+    return runner.read_snapshot(spark, snapshot).select(*REPLY_KEYS, "count")
 
 
 def reply_running_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -195,21 +220,33 @@ def top_replied_posts_with_text(spark: SparkSession, base: str, k: int = 5) -> D
 
 # ---------------------------------------------------------------- dedup, sessions, joins
 
-def post_dedup_stream(spark: SparkSession, base: str) -> DataFrame:
-    """One row per post id: first arrival time, its author and the number of
-    copies.  State is the per-id aggregate, so arrival order and batch split do
-    not change the result; the table of deduplicated posts is the compacted log."""
-    root, ckpt, out = _paths(spark, "post_dedup_stream")
-    posts = _post_stream(spark, base).where(F.col("id").isNotNull())
-    # Earliest arrival first; among copies that arrived at the same instant, one
-    # that names its author wins.
+def dedup_posts_job(posts: DataFrame, root: str, table: str) -> DataFrame:
+    """Deduplicate the post stream into the new folder ``table`` and return it: one row per post id with its first
+    arrival time, that row's author and the number of copies.
+
+    Each micro-batch logs one row per id it holds, and the table combines the log, so no id is emitted twice,
+    late copies count, and no state grows with the ids.  Calling again with the same ``root`` resumes from its
+    checkpoint and reads new deliveries only."""
+    # Among copies that arrived at the same instant, one that names its author comes first.
     first = F.struct("ts", F.col("user.id_str").isNull().alias("no_author"), F.col("user.id_str").alias("author_id"))
-    agg = posts.groupBy("id").agg(F.min(first).alias("f"), F.count(F.lit(1)).alias("copies"))
-    agg = agg.select("id", F.col("f.ts").alias("first_ts"), F.col("f.author_id").alias("author_id"), "copies")
-    jobs.changes_job(agg, ckpt, out)
-    table = os.path.join(root, "posts_dedup")
-    runner.read_changelog(spark, out, ["id"]).write.parquet(table)
-    return spark.read.parquet(table)
+
+    def arrivals(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("id").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("copies"))
+
+    log = os.path.join(root, "arrivals")
+    runner.run(posts.where(F.col("id").isNotNull()), os.path.join(root, "checkpoint"), "append",
+               foreach_batch=runner.partial_sink(log, arrivals))
+    merged = posts.sparkSession.read.parquet(log).groupBy("id").agg(
+        F.min("first").alias("first"), F.sum("copies").alias("copies"))
+    merged.select("id", F.col("first.ts").alias("first_ts"), F.col("first.author_id").alias("author_id"),
+                  "copies").write.parquet(table)
+    return posts.sparkSession.read.parquet(table)
+
+
+def post_dedup_stream(spark: SparkSession, base: str) -> DataFrame:
+    """One row per post id, however often and in whatever order it was delivered."""
+    root = work_path(spark, "post_dedup_stream")
+    return dedup_posts_job(_post_stream(spark, base), root, os.path.join(root, "posts"))
 
 
 def reply_parent_stream_join(spark: SparkSession, base: str, within: str = "30 minutes",
@@ -287,7 +324,7 @@ def topic_retweet_top5(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     root, ckpt, out = _paths(spark, "topic_retweet_top5")
     payloads = _topic_payloads(spark, base, "retweets", root).select(*RETWEET_KEYS)
     jobs.running_counts_job(payloads, RETWEET_KEYS, ckpt, out)
-    snap = spark.read.parquet(out)
+    snap = runner.read_snapshot(spark, out)
     return top_payloads(snap, RETWEET_KEYS, k).select("rank", "post_id", "screen_name", "text", "count")
 
 
@@ -295,7 +332,7 @@ def topic_reply_top5_with_text(spark: SparkSession, base: str, k: int = 5) -> Da
     root, ckpt, out = _paths(spark, "topic_reply_top5")
     payloads = _topic_payloads(spark, base, "replies", root).select(*REPLY_KEYS)
     jobs.running_counts_job(payloads, REPLY_KEYS, ckpt, out)
-    top = top_payloads(spark.read.parquet(out), REPLY_KEYS, k)
+    top = top_payloads(runner.read_snapshot(spark, out), REPLY_KEYS, k)
     return attach_texts(top, read_table(spark, base, "post_texts")).select(
         "rank", "post_id", "screen_name", "count", "text")
 
@@ -330,6 +367,11 @@ FROM posts WHERE retweeted_status IS NOT NULL AND retweeted_status.id_str IS NOT
 GROUP BY ALL
 """
 
+RETWEET_RANKING_SQL = "WITH c AS (" + RETWEET_PAYLOAD_COUNTS_SQL + """)
+SELECT row_number() OVER (ORDER BY count DESC, post_id ASC NULLS FIRST, screen_name ASC NULLS FIRST,
+                                   "text" ASC NULLS FIRST) AS rank, post_id, screen_name, "text", count FROM c
+"""
+
 TOP5_RETWEETED_SQL = "WITH c AS (" + RETWEET_PAYLOAD_COUNTS_SQL + """)
 SELECT CAST(rank AS INTEGER) AS rank, post_id, screen_name, "text", count FROM (
   SELECT *, row_number() OVER (ORDER BY count DESC, post_id ASC NULLS FIRST, screen_name ASC NULLS FIRST,

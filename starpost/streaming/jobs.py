@@ -49,19 +49,19 @@ def running_counts(payloads: DataFrame, keys: list[str]) -> DataFrame:
     return payloads.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_counts_job(payloads: DataFrame, keys: list[str], checkpoint: str, snapshot: str,
+def running_counts_job(payloads: DataFrame, keys: list[str], checkpoint: str, snapshot: str, also=None,
                        available_now: bool = True, trigger_interval: str = "60 seconds"):
-    """Complete-mode running counts; every trigger overwrites ``snapshot`` with
-    all payloads and their counts."""
-    counts = running_counts(payloads, keys)
-    return runner.run(counts, checkpoint, "complete", foreach_batch=runner.snapshot_sink(snapshot),
-                      available_now=available_now, trigger_interval=trigger_interval)
+    """Complete-mode running counts; every trigger replaces ``snapshot`` with all
+    payloads and their counts, then calls ``also`` with them."""
+    replace = runner.snapshot_sink(snapshot)
 
+    def write(batch, batch_id):
+        batch.persist()
+        for sink in (replace, *([also] if also else [])):
+            sink(batch, batch_id)
+        batch.unpersist()
 
-def changes_job(changes: DataFrame, checkpoint: str, changelog: str, available_now: bool = True,
-                trigger_interval: str = "30 seconds"):
-    """Update-mode results appended per micro-batch to a changelog."""
-    return runner.run(changes, checkpoint, "update", foreach_batch=runner.changelog_sink(changelog),
+    return runner.run(running_counts(payloads, keys), checkpoint, "complete", foreach_batch=write if also else replace,
                       available_now=available_now, trigger_interval=trigger_interval)
 
 

@@ -1,4 +1,4 @@
-"""Start, drain and stop streaming queries; changelog and snapshot sinks."""
+"""Start, drain and stop streaming queries; log and snapshot sinks."""
 
 from __future__ import annotations
 
@@ -51,32 +51,14 @@ def finish(query: StreamingQuery, timeout_seconds: float | None = None) -> Strea
     return query
 
 
-def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink for update-mode output: each micro-batch's changed rows
-    go to ``<path>/_batch=<id>``.  Rewriting a batch folder on retry keeps it
-    exactly-once; ``read_changelog`` compacts the log to current values."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COL}={batch_id}"))
-    return write
-
-
-def read_changelog(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
-    """Current value per key: the row from the latest batch that changed it."""
-    reader = spark.read
-    log = reader.parquet(path)
-    cols = [c for c in log.columns if c != BATCH_COL]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), BATCH_COL).alias("_r"))
-    out = latest.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
-    return out
-
-
 def partial_sink(path: str, combine: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink that logs ``combine`` of each micro-batch, such as its counts.
+    """foreachBatch sink that logs ``combine`` of each micro-batch, such as its counts, in a folder of its own.
 
     Readers combine the log again, so a row counts in whichever batch it
-    arrives, however late, and no state has to expire."""
-    write = changelog_sink(path)
-    return lambda batch, batch_id: write(combine(batch), batch_id)
+    arrives, however late, and no state has to expire.  A retried batch replaces its folder."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        combine(batch).write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COL}={batch_id}"))
+    return write
 
 
 def read_partial_counts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
@@ -85,22 +67,42 @@ def read_partial_counts(spark: SparkSession, path: str, keys: list[str]) -> Data
 
 
 def snapshot_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink for complete-mode output: overwrite one snapshot folder
-    (parquet or JSON lines) with the full result on every trigger."""
+    """foreachBatch sink for complete-mode output: every trigger replaces the snapshot under ``path``.
+
+    Triggers take turns writing to two folders, and each is marked complete only after its last row.  A write cut
+    short therefore never harms the snapshot before it.  Read with ``read_snapshot``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(path)
+        turn = batch_id % 2
+        batch.write.mode("overwrite").format(fmt).save(os.path.join(path, f"snapshot_{turn}"))
+        mark = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(turn).alias("turn"))
+        mark.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, f"complete_{turn}"))
     return write
 
 
-def read_json_snapshot(spark: SparkSession, path_glob: str, schema) -> DataFrame:
-    """Read JSON snapshot files with a declared schema, dropping malformed lines."""
-    return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path_glob)
+def complete_snapshot(spark: SparkSession, path: str) -> str:
+    """Folder of the newest complete snapshot under ``path``."""
+    marks = spark.read.schema("batch long, turn int").parquet(os.path.join(path, "complete_*"))
+    return os.path.join(path, f"snapshot_{marks.agg(F.max_by('turn', 'batch')).first()[0]}")
+
+
+def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The newest complete parquet snapshot written by ``snapshot_sink``."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(complete_snapshot(spark, path))
+
 
+def read_json_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest complete JSON snapshot, read with a declared schema; malformed lines are dropped."""
+    return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(complete_snapshot(spark, path))
 
-def run_for(query: StreamingQuery, seconds: float) -> StreamingQuery:
-    """Let a live query run for ``seconds``, then stop it between micro-batches
-    so its sinks hold a complete result."""
-    query.awaitTermination(seconds)
+
+def run_for(query: StreamingQuery, seconds: float | None) -> StreamingQuery:
+    """Let a live query run for ``seconds`` (None: until it has read everything
+    delivered so far), then stop it between triggers so its sinks hold a complete result."""
+    if seconds is None:
+        query.processAllAvailable()
+    else:
+        query.awaitTermination(seconds)
     while query.isActive:
         if not query.status["isTriggerActive"]:
             query.stop()
@@ -108,14 +110,9 @@ def run_for(query: StreamingQuery, seconds: float) -> StreamingQuery:
     return query
 
 
-def console_sink(num_rows: int = 10) -> dict:
-    """Options for ``run(..., sink_format='console', sink_options=...)``."""
-    return {"numRows": str(num_rows), "truncate": "false"}
-
-
-def console_top(n: int = 10) -> Callable[[DataFrame, int], None]:
-    """Print the first ``n`` rows of each trigger's (already ordered) result."""
+def print_top(order: list, n: int = 10) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink that prints the first ``n`` rows of each trigger's result by ``order``."""
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-- trigger {batch_id}")
-        batch.show(n, truncate=False)
+        batch.orderBy(*order).show(n, truncate=False)
     return show

@@ -38,8 +38,11 @@ def test_json_snapshot_round_trip(spark, tmp_path):
     path = str(tmp_path / "snap")
     snapshot_sink(path, "json")(df, 0)
     snapshot_sink(path, "json")(df.where(F.col("post_id") == "1"), 1)
-    back = read_json_snapshot(spark, path + "/*.json", "post_id string, screen_name string, count bigint").collect()
-    assert [tuple(r) for r in back] == [("1", "a", 2)]
+    schema = "post_id string, screen_name string, count bigint"
+    assert [tuple(r) for r in read_json_snapshot(spark, path, schema).collect()] == [("1", "a", 2)]
+    # The next write is cut short: the last complete snapshot still counts.
+    df.write.mode("overwrite").json(path + "/snapshot_0")
+    assert [tuple(r) for r in read_json_snapshot(spark, path, schema).collect()] == [("1", "a", 2)]
 
 
 def test_file_chain_entry_points(spark, tmp_path):
