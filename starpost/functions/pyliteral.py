@@ -114,6 +114,26 @@ def dict_fields(col: Column, keys: list[str], allow_json: bool = False) -> Colum
     return decode(col)
 
 
+def id_and_listed(col: Column, id_key: str, path: list[str]) -> Column:
+    """Struct ``id`` (the value of ``id_key`` when it is a string) and ``listed`` (the strings in the list that
+    ``path`` leads to; empty when there is no such list) of a dict literal; both null for other text."""
+    @F.pandas_udf("id string, listed array<string>")
+    def decode(lines: pd.Series) -> pd.DataFrame:
+        ids, lists = [], []
+        for text in lines:
+            obj, _ = _decode_one(text, False)
+            name = None if obj is None else obj.get(id_key)
+            found = obj
+            for key in path:
+                found = found.get(key) if isinstance(found, dict) else None
+            ids.append(_whole(name) if isinstance(name, str) else None)
+            lists.append(None if obj is None else
+                         [_whole(x) for x in found if isinstance(x, str)] if isinstance(found, list) else [])
+        return pd.DataFrame({"id": ids, "listed": lists})
+
+    return decode(col)
+
+
 def string_field(decoded: Column, key: str) -> Column:
     """The key's value when it is a string, else null."""
     return F.when(decoded[f"{key}__type"] == "str", decoded[f"{key}__text"])

@@ -46,3 +46,10 @@ def catalog_categories(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Decodable lines with a string asin: line_id, prod_id, categories."""
     return keep_where(decode_catalog_lines(lines, line_col), F.col("decoded") & F.col("prod_id").isNotNull(),
                       ["line_id", "prod_id", "categories"])
+
+
+def also_bought_lists(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Dict literals with a string asin: line_id, prod_id, also_bought (the products listed in ``related``)."""
+    staged = lines.select("line_id", L.id_and_listed(F.col(line_col), "asin", ["related", "also_bought"]).alias("_d"))
+    return keep_where(staged, F.col("_d.id").isNotNull(),
+                      ["line_id", F.col("_d.id").alias("prod_id"), F.col("_d.listed").alias("also_bought")])
