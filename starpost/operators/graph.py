@@ -146,12 +146,11 @@ def resolve_roots(links: DataFrame, max_iter: int = 64) -> DataFrame:
             break
         jump = state.select(F.col("node").alias("j_node"), F.col("anc").alias("j_anc"),
                             F.col("depth").alias("j_depth"), F.col("done").alias("j_done"))
-        state = (state.join(jump, (~F.col("done")) & (F.col("anc") == F.col("j_node")), "left")
-                 .select("node",
-                         F.when(F.col("done"), F.col("anc")).otherwise(F.col("j_anc")).alias("anc"),
-                         F.when(F.col("done"), F.col("depth")).otherwise(F.col("depth") + F.col("j_depth")).alias("depth"),
-                         F.when(F.col("done"), True).otherwise(F.col("j_done")).alias("done"))
-                 .checkpoint())
+        # Finished rows stay out of the join: many of them name the same popular ancestor.
+        moved = (state.where(~F.col("done")).join(jump, F.col("anc") == F.col("j_node"), "left")
+                 .select("node", F.col("j_anc").alias("anc"), (F.col("depth") + F.col("j_depth")).alias("depth"),
+                         F.col("j_done").alias("done")))
+        state = state.where("done").unionByName(moved).checkpoint()
     else:
         raise RuntimeError("parent links form a circle")
     return state.select("node", F.col("anc").alias("root"), F.col("depth").cast("int").alias("depth"))
