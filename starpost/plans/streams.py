@@ -249,35 +249,49 @@ def post_dedup_stream(spark: SparkSession, base: str) -> DataFrame:
     return dedup_posts_job(_post_stream(spark, base), root, os.path.join(root, "posts"))
 
 
-def reply_parent_stream_join(spark: SparkSession, base: str, within: str = "30 minutes",
-                             lateness: str = "1 day", salt_buckets: int = 8) -> DataFrame:
+def busy_parents(posts: DataFrame, share: int = 1000) -> list[int]:
+    """Ids of posts that drew more than one in ``share`` of all replies, so never more than ``share`` ids."""
+    replies = posts.where(F.col("in_reply_to_status_id").isNotNull())
+    counts = replies.groupBy("in_reply_to_status_id").agg(F.count(F.lit(1)).alias("n"))
+    total = replies.count()
+    return [r[0] for r in counts.where(F.col("n") * share > total).collect()]
+
+
+def reply_parent_join(posts: DataFrame, busy: list[int], within: str = "30 minutes", lateness: str = "1 day",
+                      salt_buckets: int = 8) -> DataFrame:
     """Stream-stream join of replies to parents that arrived at most ``within``
     before them.  State is kept for ``lateness`` plus the interval, so rows may
     arrive that much out of order.
 
-    A few old posts draw a large share of all replies, so the join key is
-    salted: each reply goes to one of ``salt_buckets`` buckets (by its own id)
-    and each parent row is copied into every bucket.  A hot parent's replies
-    then spread over that many tasks, at the cost of that many copies of the
-    (much smaller) parent side."""
-    root, ckpt, out = _paths(spark, "reply_parent_stream_join")
-    replies = (_post_stream(spark, base).where(F.col("in_reply_to_status_id").isNotNull())
+    The replies to ``busy`` parents are spread over ``salt_buckets`` tasks, and only those parents are copied to each."""
+    def bucket(parent: str, spread: F.Column) -> F.Column:
+        return F.when(F.col(parent).isin(busy), spread) if busy else F.lit(None)
+
+    replies = (posts.where(F.col("in_reply_to_status_id").isNotNull())
                .select(F.col("id").alias("reply_id"), F.col("in_reply_to_status_id").alias("rp_parent"),
                        F.col("ts").alias("reply_ts"),
-                       F.pmod(F.xxhash64("id", "ts"), F.lit(salt_buckets)).alias("rp_salt"))
+                       F.coalesce(bucket("in_reply_to_status_id", F.pmod(F.xxhash64("id", "ts"), F.lit(salt_buckets))),
+                                  F.lit(0)).cast("long").alias("rp_salt"))
                .withWatermark("reply_ts", lateness))
-    parents = (_post_stream(spark, base).where(F.col("id").isNotNull())
+    every = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+    parents = (posts.where(F.col("id").isNotNull())
                .select(F.col("id").alias("parent_id"), F.col("ts").alias("parent_ts"),
-                       F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")).alias("p_salt"))
+                       F.explode(F.coalesce(bucket("id", every), F.array(F.lit(0))).cast("array<bigint>")).alias("p_salt"))
                .withWatermark("parent_ts", lateness))
     cond = ((F.col("rp_parent") == F.col("parent_id"))
             & (F.col("rp_salt") == F.col("p_salt"))
             & (F.col("reply_ts") >= F.col("parent_ts"))
             & (F.col("reply_ts") <= F.col("parent_ts") + F.expr(f"INTERVAL {within}")))
-    joined = replies.join(parents, cond, "inner").select(
+    return replies.join(parents, cond, "inner").select(
         "reply_id", "parent_id", "reply_ts", "parent_ts",
         ((F.unix_micros("reply_ts") - F.unix_micros("parent_ts")) / F.lit(1_000_000.0)).alias("delay_seconds"))
-    jobs.append_job(joined, ckpt, out)
+
+
+def reply_parent_stream_join(spark: SparkSession, base: str) -> DataFrame:
+    """Each reply with its parent post, when the parent arrived in the 30 minutes before it."""
+    _, ckpt, out = _paths(spark, "reply_parent_stream_join")
+    busy = busy_parents(read_table(spark, base, "posts"))
+    jobs.append_job(reply_parent_join(_post_stream(spark, base), busy), ckpt, out)
     return spark.read.parquet(out)
 
 
@@ -304,7 +318,8 @@ def topic_message_decode(spark: SparkSession, base: str) -> DataFrame:
     quarantined with their coordinates and raw value."""
     root = work_path(spark, "topic_message_decode")
     recs = read_table(spark, base, "topic_records").where(F.col("topic").isin("retweets", "replies"))
-    decoded = stage(TP.decode_payloads(recs), "topic_message_decode")
+    value = F.when(~F.col("decoded"), F.col("value"))  # kept only where it is rejected
+    decoded = stage(TP.decode_payloads(recs).withColumn("value", value), "topic_message_decode")
     decoded.where(~F.col("decoded")).select("topic", "partition", "offset", "value", "error").write.parquet(
         os.path.join(root, "quarantine"))
     text = F.when(F.col("topic") == "replies", F.lit(None).cast("string")).otherwise(F.col("text"))
