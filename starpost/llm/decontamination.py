@@ -2,7 +2,8 @@
 
 Words become templates: numbers, units after a number and capitalised words
 inside a sentence turn into typed placeholders.  Windows of template words are
-hashed, and document windows join benchmark windows on the hash.  Along one
+hashed, and document windows join benchmark windows on the hash.  An item with
+fewer words than a window is one window of its own length.  Along one
 alignment of a document with an item, the replaced values must map one to one
 (a value of the item always became the same value), which tells a
 re-parameterised question from text of the same shape.
@@ -38,7 +39,7 @@ _EDGES = b"!\"#&'()*+,-./:;<=>?@[\\]^_`{|}~$%"
 
 _LITERAL, _NUMBER_WORD, _UNIT, _CAPITALISED, _ENDS_SENTENCE = 0, 1, 2, 3, 4
 _PLACEHOLDERS = np.array([0, 11, 22, 33], np.uint64)
-_WINDOWS = "position int, hash long, slots array<long>"
+_WINDOWS = "position int, width int, hash long, slots array<long>"
 
 
 def _word_code(word: bytes) -> int:
@@ -55,29 +56,35 @@ def _word_code(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(plain) & ~7 | kind | ends
 
 
-def _templates(text: str | None, codes: Remembered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template word, placeholder flag and original value of each word of a text."""
+def _templates(text: str | None, codes: Remembered, inside: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template word, placeholder flag and original value of each word of a text.
+
+    The first word starts a sentence, or is read as one ``inside`` a sentence, after a number.
+    """
     words = (text or "").encode("utf-8", "surrogatepass").split()
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     kind, value = (code & np.uint64(3)).astype(np.int64), code >> np.uint64(3)
-    before = np.concatenate([[np.uint64(_ENDS_SENTENCE)], code[:-1]])[:len(words)]
+    before = np.concatenate([[np.uint64(_NUMBER_WORD if inside else _ENDS_SENTENCE)], code[:-1]])[:len(words)]
     slot = kind == _NUMBER_WORD
     slot |= (kind == _UNIT) & ((before & np.uint64(3)) == _NUMBER_WORD)
     slot |= (kind == _CAPITALISED) & ((before & np.uint64(_ENDS_SENTENCE)) == 0)
     return np.where(slot, _PLACEHOLDERS[kind], value), slot, value
 
 
-def _template_windows(key: str, known: np.ndarray | None) -> Callable:
-    """Windows of each text that are at least half literal and, given a filter, may be known."""
+def _template_windows(key: str, widths: list[int] | None = None, known: np.ndarray | None = None) -> Callable:
+    """Windows of each text that are at least half literal.
+
+    Documents have windows of all ``widths``, as far as the filter ``known``
+    holds them.  Items (without ``widths``) have windows of one width, and the
+    first one in both readings of its first word, because a copy may follow
+    anything.
+    """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Remembered(_word_code)
         for batch in by_size(batches, "text"):
-            keys, positions, hashes, slots = [], [], [], []
-            for at, text in enumerate(batch["text"].to_pylist()):
-                template, slot, value = _templates(text, codes)
-                if not len(template):
-                    continue
-                width = min(WINDOW_WORDS, len(template))
+            keys, positions, sizes, hashes, slots = [], [], [], [], []
+
+            def add(at: int, width: int, template: np.ndarray, slot: np.ndarray, value: np.ndarray) -> None:
                 hashed = windows(template, width)
                 filled = np.concatenate([[0], np.cumsum(slot)])
                 kept = 2 * (filled[width:] - filled[:-width]) <= width
@@ -87,12 +94,21 @@ def _template_windows(key: str, known: np.ndarray | None) -> Callable:
                 for i in np.flatnonzero(kept):
                     keys.append(at)
                     positions.append(i)
+                    sizes.append(width)
                     hashes.append(hashed[i])
                     slots.append(value[i:i + width][slot[i:i + width]].astype(np.int64))
+
+            for at, text in enumerate(batch["text"].to_pylist()):
+                for inside in (False, True) if widths is None else (False,):
+                    words = _templates(text, codes, inside)
+                    count = len(words[0])
+                    for width in [min(WINDOW_WORDS, count)] if widths is None else widths:
+                        if 0 < width <= count:
+                            add(at, width, *words)
             yield pa.RecordBatch.from_arrays(
-                [batch[key].take(pa.array(keys, pa.int64())), pa.array(positions, pa.int32()),
+                [batch[key].take(pa.array(keys, pa.int64())), pa.array(positions, pa.int32()), pa.array(sizes, pa.int32()),
                  pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(slots, pa.list_(pa.int64()))],
-                [key, "position", "hash", "slots"])
+                [key, "position", "width", "hash", "slots"])
     return found
 
 
@@ -119,13 +135,14 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     match nothing, rows without an id are ignored, repeated rows count once.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null")
-    wanted = items.mapInArrow(_template_windows("item_id", None), f"item_id long, {_WINDOWS}")
+    wanted = items.mapInArrow(_template_windows("item_id"), f"item_id long, {_WINDOWS}")
     wanted = wanted.withColumnsRenamed({"position": "item_position", "slots": "item_slots"}).distinct()
+    widths = [row.width for row in wanted.select("width").distinct().collect()]
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    seen = docs.mapInArrow(_template_windows("doc_id", _filter_of(wanted)), f"doc_id long, {_WINDOWS}")
+    seen = docs.mapInArrow(_template_windows("doc_id", widths, _filter_of(wanted)), f"doc_id long, {_WINDOWS}")
 
     sizes = wanted.groupBy("item_id").agg(F.countDistinct("item_position").alias("item_windows"))
-    aligned = (seen.join(wanted, "hash").where(F.size("slots") == F.size("item_slots"))
+    aligned = (seen.join(wanted, ["width", "hash"]).where(F.size("slots") == F.size("item_slots"))
                .groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
                .agg(F.countDistinct("item_position").alias("windows"),
                     F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values")))

@@ -112,6 +112,16 @@ def test_leaks_also_with_other_values(spark, odd):
     assert leaks(table(spark, docs), items.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items_inside_longer_texts(spark):
+    # Made-up items of 1, 4 and 9 words.
+    items = [(1, "quibberish"), (2, "Who painted the heron?"), (3, "Days pass slowly when nobody counts the old boats")]
+    docs = [(10 * i + k, f"{prose(i, 30)}{end} {item} {prose(i + 5, 30)}")
+            for i, item in items for k, end in enumerate([".", "", " 12"])]
+    got = {(r.doc_id, r.item_id, r.matched) for r in leaks(
+        table(spark, docs + [(99, prose(9, 60))]), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {(d, d // 10, 1.0) for d, _ in docs}
+
+
 # ------------------------------------------------------------ packing
 
 def test_best_fit_takes_the_tightest_compatible_sequence():
