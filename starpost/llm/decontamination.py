@@ -3,10 +3,14 @@
 Words become templates: numbers, units after a number and capitalised words
 inside a sentence turn into typed placeholders.  Windows of template words are
 hashed, and document windows join benchmark windows on the hash.  An item with
-fewer words than a window is one window of its own length.  Along one
-alignment of a document with an item, the replaced values must map one to one
-(a value of the item always became the same value), which tells a
-re-parameterised question from text of the same shape.
+fewer words than a window is one window of its own length.  Windows that are
+mostly placeholders say little, so they keep their words and match only as they
+are.
+
+Along one alignment of a document with an item, enough windows with the item's
+own values make a copy, whatever happened to the rest.  Otherwise the replaced
+values must map one to one (a value of the item always became the same value),
+which tells a re-parameterised question from text of the same shape.
 """
 
 from __future__ import annotations
@@ -72,7 +76,7 @@ def _templates(text: str | None, codes: Remembered, inside: bool) -> tuple[np.nd
 
 
 def _template_windows(key: str, widths: list[int] | None = None, known: np.ndarray | None = None) -> Callable:
-    """Windows of each text that are at least half literal.
+    """Windows of each text; those with more placeholders than literal words are hashed with their values.
 
     Documents have windows of all ``widths``, as far as the filter ``known``
     holds them.  Items (without ``widths``) have windows of one width, and the
@@ -87,10 +91,13 @@ def _template_windows(key: str, widths: list[int] | None = None, known: np.ndarr
             def add(at: int, width: int, template: np.ndarray, slot: np.ndarray, value: np.ndarray) -> None:
                 hashed = windows(template, width)
                 filled = np.concatenate([[0], np.cumsum(slot)])
-                kept = 2 * (filled[width:] - filled[:-width]) <= width
+                dense = 2 * (filled[width:] - filled[:-width]) > width
+                if dense.any():
+                    hashed = np.where(dense, windows(np.where(slot, template + value, value), width), hashed)
+                kept = np.ones(len(hashed), bool)
                 if known is not None:
                     bit = hashed % np.uint64(FILTER_BITS)
-                    kept &= (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    kept = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
                 for i in np.flatnonzero(kept):
                     keys.append(at)
                     positions.append(i)
@@ -141,15 +148,22 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     seen = docs.mapInArrow(_template_windows("doc_id", widths, _filter_of(wanted)), f"doc_id long, {_WINDOWS}")
 
-    sizes = wanted.groupBy("item_id").agg(F.countDistinct("item_position").alias("item_windows"))
-    aligned = (seen.join(wanted, ["width", "hash"]).where(F.size("slots") == F.size("item_slots"))
-               .groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
-               .agg(F.countDistinct("item_position").alias("windows"),
-                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values")))
+    # Windows that are mostly placeholders are found by their values, so they count only for copies.
+    dense = 2 * F.size("item_slots") > F.col("width")
+    sizes = (wanted.groupBy("item_id", "item_position").agg(F.max(dense).alias("dense"))
+             .groupBy("item_id").agg(F.count("*").alias("item_windows"), F.count_if(~F.col("dense")).alias("item_shapes")))
+    found = seen.join(wanted, ["width", "hash"]).where(F.size("slots") == F.size("item_slots"))
+    aligned = (found.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
+               .agg(F.size(F.collect_set("item_position")).alias("windows"),
+                    F.size(F.collect_set(F.when(F.col("slots") == F.col("item_slots"), F.col("item_position")))).alias("copied"),
+                    F.size(F.collect_set(F.when(~dense, F.col("item_position")))).alias("shapes"),
+                    F.array_distinct(F.flatten(F.collect_set(
+                        F.when(~dense, F.arrays_zip("item_slots", "slots"))))).alias("values")))
     one_to_one = ((F.size("values") == F.size(F.array_distinct("values.item_slots")))
                   & (F.size("values") == F.size(F.array_distinct("values.slots"))))
-    return (aligned.where(one_to_one).join(sizes, "item_id")
-            .where(F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), "item_windows"))
+    copy = F.col("copied") >= F.least(F.lit(LEAST_WINDOWS), "item_windows")
+    refilled = one_to_one & (F.col("shapes") >= F.greatest(F.lit(1), F.least(F.lit(LEAST_WINDOWS), "item_shapes")))
+    return (aligned.join(sizes, "item_id").where(copy | refilled)
             .select("doc_id", "item_id", (F.col("windows") / F.col("item_windows")).alias("matched"),
                     F.size(F.filter("values", lambda v: v["item_slots"] != v["slots"])).alias("changed_values"))
             .groupBy("doc_id", "item_id")

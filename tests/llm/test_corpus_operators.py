@@ -103,11 +103,12 @@ def test_fingerprints_show_equality_and_edits(spark):
 def test_leaks_also_with_other_values(spark, odd):
     item = "A train leaves Berlin at 9 and covers 120 km in 3 hours while Berlin sleeps so how fast is it going then"
     other = item.replace("Berlin", "Madrid").replace("120", "450").replace("3", "5")
-    mixed = item.replace("Berlin", "Madrid", 1)  # one name became two
-    docs = [(1, prose(1, 50) + " " + item + " " + prose(2, 50)), (2, prose(3, 9) + " " + other), (3, mixed), (4, prose(4, 90))]
+    mixed = item.replace("Berlin", "Madrid", 1)  # the rest is copied word for word
+    torn = other.replace("Madrid", "Lisbon", 1)  # one name became two, and no long run is copied
+    docs = [(1, prose(1, 50) + " " + item + " " + prose(2, 50)), (2, prose(3, 9) + " " + other), (3, mixed), (4, prose(4, 90)), (5, torn)]
     items = spark.createDataFrame([(7, item), (8, None), (None, item)], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.changed_values for r in leaks(table(spark, docs), items).collect()}
-    assert got == {(1, 7): 0, (2, 7): 3}
+    assert got == {(1, 7): 0, (2, 7): 3, (3, 7): 1}
     assert leaks(odd, items).count() == 0
     assert leaks(table(spark, docs), items.limit(0)).count() == 0
 
@@ -122,6 +123,18 @@ def test_leaks_of_short_items_inside_longer_texts(spark):
     assert got == {(d, d // 10, 1.0) for d, _ in docs}
 
 
+def test_leaks_of_copied_runs_and_of_items_full_of_values(spark):
+    # Made-up items; the second and third are mostly names and numbers.
+    story = "we counted 3 boats and 4 nets near the old pier while 3 men slept under a tree and nobody said any word at all that day"
+    items = [(1, story), (2, "see Anna 12 Berta 15 Carla 18 Dora 21 Emma 24 Frida 27"), (3, "Quibberish")]
+    docs = [(1, story.replace("3", "5", 1)), (2, story.replace("3", "5").replace("4", "5"))]
+    docs += [(3, f"{prose(1, 30)} {items[1][1]} {prose(2, 30)}"), (4, f"{prose(3, 30)} Quibberish {prose(4, 30)}")]
+    docs += [(5, items[1][1].replace("1", "7").replace("2", "8")), (6, f"{prose(5, 30)} Balderdash {prose(6, 30)}")]
+    got = {(r.doc_id, r.item_id): r.changed_values for r in leaks(
+        table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {(1, 1): 1, (2, 1): 2, (3, 2): 0, (4, 3): 0}
+
+
 # ------------------------------------------------------------ packing
 
 def test_best_fit_takes_the_tightest_compatible_sequence():
