@@ -69,11 +69,13 @@ def _pack(capacity: int):
     return packed
 
 
-def pack(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(documents: DataFrame, capacity: int = CAPACITY, cluster: str | None = None) -> DataFrame:
     """Place every document's words in sequences of at most ``capacity`` words.
 
     ``documents`` needs ``doc_id`` (integer), ``text`` and ``source``; other
-    columns are ignored.  Documents with equal texts form a duplicate cluster.
+    columns are ignored.  ``cluster`` names an integer column with each
+    document's duplicate cluster; without it, or where it is null, documents
+    with equal texts form one.
     Returns a row per piece: ``doc_id``, ``piece`` (from 0), ``first_word``
     (words before it in the text), ``n_words``, ``sequence_id`` and
     ``position`` (words before it in the sequence).  Null and blank texts get
@@ -81,13 +83,15 @@ def pack(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     cluster.  Rows that repeat an id are placed each on its own.
     """
     words = F.size(F.expr(r"regexp_extract_all(coalesce(text, ''), '\\S+', 0)"))
+    same_text = F.xxhash64("text")
     sized = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string"),
-                             F.xxhash64("text").alias("cluster"), words.alias("words"))
+                             (F.coalesce(F.col(cluster).cast("long"), same_text) if cluster else same_text).alias("cluster"),
+                             same_text.alias("same_text"), words.alias("words"))
     blocks = max(1, round(documents.count() / BLOCK_ROWS))
     pieces = (sized.withColumn("piece", F.explode(F.sequence(
                   F.lit(0), F.greatest(F.ceil(F.col("words") / capacity).cast("int") - 1, F.lit(0)))))
               .select("doc_id", "source", "cluster", "piece",
                       (F.col("piece").cast("long") * capacity).alias("first_word"),
                       F.least(F.lit(capacity), F.col("words") - F.col("piece") * capacity).alias("n_words"),
-                      F.pmod(F.xxhash64("doc_id", "cluster", "piece"), F.lit(blocks)).alias("block")))
+                      F.pmod(F.xxhash64("doc_id", "same_text", "piece"), F.lit(blocks)).alias("block")))
     return pieces.groupBy("block").applyInPandas(_pack(capacity), PLACEMENTS)

@@ -16,7 +16,10 @@ from starpost.llm.sharding import shard
 from starpost.llm.tokens import token_counts
 from starpost.llm.toxicity import grade_severity, learn_severity
 from starpost.llm.urls import Rule, judge_pages
-from starpost.session import work_path
+from starpost.session import stage, work_path
+
+#: Least similarity, in hundredths, of documents that may not share a training sequence.
+SIMILAR = 80
 
 ADDRESS_RULES = [
     Rule("net", "/", "block"),
@@ -36,8 +39,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document's words lie in training sequences."""
-    return pack(read(spark, folder, "documents"))
+    """Where each document's words lie in training sequences; near-duplicates never share one."""
+    # Ids can be missing or repeated, so the groups are found by a stored row number.
+    documents = stage(read(spark, folder, "documents").select("doc_id", "text", "source")
+                      .withColumn("row", F.monotonically_increasing_id()), "packed-sequences", "documents")
+    groups = near_duplicates(documents.select(F.col("row").alias("doc_id"), "text"), SIMILAR)
+    clusters = stage(groups.where("n_shingles > 0").select(F.col("doc_id").alias("row"), F.col("component_id").alias("cluster")),
+                     "packed-sequences", "clusters")
+    return pack(documents.join(clusters, "row", "left"), cluster="cluster")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from starpost.llm.fingerprints import changed_paragraphs, fingerprint, likeness
 from starpost.llm.language import learn_profiles, predict_languages
 from starpost.llm.near_duplicates import near_duplicates
 from starpost.llm.packing import best_fit, pack
+from starpost.llm.queries import packed_sequences
 from starpost.llm.secret_scan import RULES, Rule, redacted, span_list, with_findings
 from starpost.llm.sharding import shard
 from starpost.llm.tokens import token_counts
@@ -157,6 +158,16 @@ def test_packing_keeps_every_word_and_every_conflict_rule(spark, odd):
     assert pack(odd.limit(0)).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    # Made-up documents of one source each; every text has a copy with another last letter, some without an id.
+    rows = [(i if i % 7 else None, prose(i // 2, 60) + "xy"[i % 2], f"s{i}") for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = packed_sequences(spark, str(tmp_path)).where("doc_id is not null").toPandas()
+    assert len(got) == sum(i is not None for i, _, _ in rows) and got.sequence_id.nunique() == 2
+    for _, held in got.groupby("sequence_id"):
+        assert (held.doc_id // 2).is_unique
+
+
 # ------------------------------------------------------------ languages
 
 def test_languages_of_held_out_documents(spark, odd):
