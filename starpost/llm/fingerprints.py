@@ -3,10 +3,10 @@
 Blank lines separate sections, line ends separate paragraphs, and a paragraph
 is cut into runs of up to eight words.  A run's digest is a leaf; a paragraph's
 digest covers its leaves, a section's its paragraphs, and the root its
-sections.  The fingerprint holds the root and the leaves in order (the digests
-between them follow from the leaves), so equal roots mean equal texts, and
-branches that differ show where a text was edited.  Everything here is a
-column expression.
+sections.  The root is computed from full digests, so equal roots mean equal
+texts.  The fingerprint holds the root and the leaves in order, shortened to 32
+bits each; branches that differ show where a text was edited.  Everything here
+is a column expression.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ _RUN = r"(?:\s*+\S++){1,8}+\s*+|\s++"
 
 
 def _digest(text: Column) -> Column:
-    return F.lpad(F.lower(F.hex(F.shiftrightunsigned(F.xxhash64(text), 32))), 8, "0")
+    return F.sha2(text, 256)
 
 
 def _node(children: Column) -> Column:
     """Digest of child digests in order."""
-    return F.lower(F.hex(F.xxhash64(F.concat_ws(",", children))))
+    return _digest(F.concat_ws(",", children))
 
 
 def fingerprint(text: Column) -> Column:
@@ -33,14 +33,14 @@ def fingerprint(text: Column) -> Column:
             F.regexp_extract_all(paragraph, F.lit(_RUN), 0), _digest)))
     written = F.array_join(F.transform(leaves, lambda section: F.array_join(
         F.transform(section, lambda runs: F.array_join(runs, "")), ".")), "/")
-    return F.concat_ws(":", _root(written), written)
+    return F.concat_ws(":", _root(written), F.regexp_replace(written, "([0-9a-f]{8})[0-9a-f]{56}", "$1"))
 
 
 def _root(written: Column) -> Column:
-    """Root digest of leaves written as in a fingerprint."""
+    """Root digest of full leaves, written in the order and with the marks of a fingerprint."""
     sections = F.transform(F.split(written, "/", -1), lambda section: _node(
-        F.transform(F.split(section, r"\.", -1), lambda runs: F.lower(F.hex(F.xxhash64(runs))))))
-    return F.substring(F.sha2(F.concat_ws(",", sections), 256), 1, 32)
+        F.transform(F.split(section, r"\.", -1), lambda runs: _digest(runs))))
+    return F.substring(_node(sections), 1, 32)
 
 
 def _leaves(of: Column) -> Column:

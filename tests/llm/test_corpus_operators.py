@@ -11,6 +11,7 @@ import zlib
 from collections import defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from starpost.llm.decontamination import leaks
@@ -99,6 +100,16 @@ def test_fingerprints_show_equality_and_edits(spark):
     assert got[3].near == 0 and got[4].near == 1 and got[5].a != got[5].b and got[6].near == 0
 
 
+@pytest.mark.parametrize("short", [lambda b: xxhash.xxh64_intdigest(b, 42) >> 32, lambda b: hashlib.sha256(b).digest()[:4]])
+def test_roots_differ_where_short_digests_agree(spark, short):
+    met = {}
+    pairs = [(met[key], word) for word in (f"word{k}" for k in range(400_000))
+             for key in [short(word.encode())] if met.setdefault(key, word) != word]
+    df = spark.createDataFrame(pairs, "a string, b string").select(*(
+        F.substring_index(fingerprint(F.col(c)), ":", 1).alias(c) for c in "ab"))
+    assert pairs and df.where("a = b").count() == 0
+
+
 # ------------------------------------------------------------ decontamination
 
 def test_leaks_also_with_other_values(spark, odd):
