@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starpost.llm.decontamination import leaks
+from starpost.llm.importance import importance_sample
 from starpost.llm.language import learn_profiles, predict_languages
 from starpost.llm.near_duplicates import near_duplicates
 from starpost.llm.packing import pack
@@ -16,6 +18,7 @@ from starpost.llm.sharding import shard
 from starpost.llm.tokens import token_counts
 from starpost.llm.toxicity import grade_severity, learn_severity
 from starpost.llm.urls import Rule, judge_pages
+from starpost.llm.vector_codes import compress
 from starpost.session import stage, work_path
 
 #: Least similarity, in hundredths, of documents that may not share a training sequence.
@@ -95,3 +98,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document; the environment variable TOKENIZER_DIR names the tokenizers' folder."""
     return token_counts(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code and error, with the error of all vectors of its label and a digest of the codebooks."""
+    codes, codebooks = compress(read(spark, folder, "embeddings"))
+    codes = stage(codes, "vector-codes", "codes")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return (codes.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the twentieth that is drawn by it."""
+    return importance_sample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
