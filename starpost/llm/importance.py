@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -35,37 +34,40 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BETWEEN_WORDS = re.compile(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
 #: Characters split at once.
 _PIECE_CHARS = 200_000
-_UPPER_TO_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
 
 class FeatureBuckets:
     """Buckets of all features of a text, repeats included, and its number of words."""
 
     def __init__(self):
-        from tokenizers import Regex
+        from tokenizers import PreTokenizedString, Regex
         from tokenizers.pre_tokenizers import Split
 
+        self.splittable = PreTokenizedString
         self.splitter = Split(Regex(WORD), behavior="removed", invert=True)
 
-    def words(self, text: str) -> Iterator[bytes]:
+    def words(self, text: str) -> Iterator[str]:
         start = 0
         while start < len(text):
             cut = _BETWEEN_WORDS.search(text, start + _PIECE_CHARS)
             end = cut.start() if cut else len(text)
-            piece = text[start:end]
-            for _, (first, last) in self.splitter.pre_tokenize_str(piece):
-                yield piece[first:last].encode()
+            piece = self.splittable(text[start:end])
+            self.splitter.pre_tokenize(piece)
+            for word, _, _ in piece.get_splits("original", "byte"):
+                yield word
             start = end
 
     def __call__(self, text: str | None) -> tuple[np.ndarray, int]:
-        words = list(self.words((text or "").translate(_UPPER_TO_LOWER)))
-        joined = b" ".join(words)
-        ends = list(accumulate(map(len, words), lambda end, size: end + 1 + size))
-        starts = [0, *(end + 1 for end in ends[:-1])]
+        # Words are joined by one space, so each run of words lies between two offsets.
+        joined = " ".join(self.words((text or "").encode().lower().decode())).encode()
+        if not joined:
+            return np.zeros(0, np.uint16), 0
+        spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
+        starts, ends = [0, *(spaces + 1).tolist()], [*spaces.tolist(), len(joined)]
         sums = []
         for run in range(LONGEST_RUN):
             sums += map(crc32, map(joined.__getitem__, map(slice, starts, ends[run:])))
-        return (np.array(sums, np.int64) % BUCKETS).astype(np.uint16), len(words)
+        return (np.array(sums, np.int64) % BUCKETS).astype(np.uint16), len(starts)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
