@@ -19,6 +19,7 @@ from starpost.llm.tokens import token_counts
 from starpost.llm.toxicity import grade_severity, learn_severity
 from starpost.llm.urls import Rule, judge_pages
 from starpost.llm.vector_codes import compress
+from starpost.llm.word_model import score_texts
 from starpost.session import stage, work_path
 
 #: Least similarity, in hundredths, of documents that may not share a training sequence.
@@ -113,3 +114,11 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Weight of every document by its likeness to the benchmark texts, and the twentieth that is drawn by it."""
     return importance_sample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a seventh of the documents, by id, is kept out of the learning."""
+    documents = read(spark, folder, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2, F.lit(False))
+    return score_texts(documents, documents.where(~held_out)).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
