@@ -22,12 +22,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starpost.llm.words import Remembered, by_size, split_words
+from starpost.llm.words import by_size, mixed
 from starpost.session import stage
 
 CLASSES = SLOTS = 32
@@ -38,39 +37,57 @@ SHARE_BYTES = 32_000_000
 #: Words whose counts are sent to all tasks.
 FREQUENT = 2 ** 17
 
-#: A weight moves by one over how often it moved before, plus this.
+#: A weight moves by one over how often it moved before, plus this.  So it grows with the logarithm of its moves,
+#: and sums of a few weights can't overflow when they are exponentiated.
 _CAUTION = 10.0
 #: Uses from which on tasks that know a feature average its weights rather than add them.
-_SELDOM = _CAUTION * CLASSES
+_SELDOM = 100.0
 _POSITIONS = 4096
 _BLOCK_ROWS = 2048
-#: Stands for the end of a text; no word is empty.
-_END = b""
+#: Code of the end of a text.
+END = np.uint64(0)
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?\"')"))
 #: Rows of weights on their way from the tasks that learned them.
 _SHARED = "place long, start long, share long, uses binary, values binary"
 _SHARED_COLUMNS = ["place", "start", "share", "uses", "values"]
+_ALL = np.ones(CLASSES, np.float32)
 _ODD = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F, 0x165667B1], np.uint32)
 
 
-def _code(word: bytes) -> int:
-    """Hash of a word whose lowest ten bits are its slot and its class."""
-    ending = xxhash.xxh3_64_intdigest(word.rstrip(b".,;:!?\"')")[-2:])
-    return xxhash.xxh3_64_intdigest(word) & -CLASSES | ending % CLASSES
-
-
 def _choices(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class of each word, and slot in its class."""
     return (codes % np.uint64(CLASSES)).astype(np.intp), (codes // np.uint64(CLASSES) % np.uint64(SLOTS)).astype(np.intp)
 
 
-def _coded(texts: list[str | None], codes: Remembered) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all words and ends, text by text, and where each text starts."""
-    words, starts = [], []
-    for text in texts:
-        starts.append(len(words))
-        words += split_words(text)
-        words.append(_END)
-    return np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)), np.array(starts, np.int64)
+def coded_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words, with ``END`` after each text, and where each text starts.
+
+    A code is a 64-bit hash whose lowest bits hold the class, which depends on
+    the last two letters, and the slot.  All words are hashed at once: every
+    byte is multiplied by a random number for its place in the word.
+    """
+    encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
+    letters = _LOWER[np.frombuffer(b" ".join([*encoded, b""]), np.uint8)]
+    inside = ~_SPACE[letters]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    first, stop = edges[::2], edges[1::2]
+    sizes = stop - first
+    hashes = np.zeros(0, np.uint64)
+    if len(first):
+        ahead = np.cumsum(sizes) - sizes
+        place = np.arange(sizes.sum()) - np.repeat(ahead, sizes)
+        factors = mixed(np.arange(1, sizes.max() + 1, dtype=np.uint64)) | np.uint64(1)
+        hashes = mixed(np.add.reduceat((letters[inside].astype(np.uint64) + np.uint64(1)) * factors[place], ahead))
+        last = stop - 1
+        for _ in range(3):
+            last -= _PUNCTUATION[letters[last]] & (last > first)
+        ending = letters[last] * np.uint64(256) + np.where(last > first, letters[last - 1], 0).astype(np.uint64)
+        hashes = hashes & np.uint64(2 ** 64 - CLASSES) | mixed(ending) % np.uint64(CLASSES)
+    text_stops = np.cumsum([len(e) + 1 for e in encoded])
+    words_before = np.searchsorted(first, text_stops)
+    return np.insert(hashes, words_before, END), np.concatenate([[0], words_before[:-1] + np.arange(1, len(texts))]).astype(np.int64)
 
 
 class Weights(NamedTuple):
@@ -111,11 +128,10 @@ def _blocks(codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[slice, tupl
 
     Every text is preceded by ends, so what stands next to it has no influence.
     """
-    end = np.uint64(_code(_END))
-    padded = np.concatenate([np.full(3, end), codes])
+    padded = np.concatenate([np.full(3, END), codes])
     before = [padded[2:-1], padded[1:-2].copy(), padded[:-3].copy()]
-    before[1][starts] = before[2][starts] = end
-    before[2][np.minimum(starts + 1, len(codes) - 1)] = end
+    before[1][starts] = before[2][starts] = END
+    before[2][np.minimum(starts + 1, len(codes) - 1)] = END
     for first in range(0, len(codes), _POSITIONS):
         at = slice(first, min(first + _POSITIONS, len(codes)))
         own, slot = _choices(codes[at])
@@ -128,21 +144,22 @@ def log_probabilities(codes: np.ndarray, starts: np.ndarray, weights: Weights) -
     for at, features, choices in _blocks(codes, starts):
         for table, rows, choice in zip(weights, features, choices):
             score = _scores(table, rows)
-            score -= score.max(axis=1, keepdims=True)
             chosen = score[np.arange(len(choice)), choice]
-            out[at] += (chosen - np.log(np.exp(score, out=score).sum(axis=1))) / np.log(10)
+            out[at] += (chosen - np.log(np.exp(score, out=score) @ _ALL)) / np.log(10)
     return out
 
 
-def update(weights: Weights, moves: Weights, codes: np.ndarray, starts: np.ndarray, rng: np.random.Generator) -> None:
-    """One gradient step for every word; ``moves`` counts how often each weight moved."""
+def update(weights: Weights, moves: Weights, codes: np.ndarray, starts: np.ndarray, noise: np.ndarray,
+           rng: np.random.Generator) -> None:
+    """One gradient step for every word; ``moves`` counts how often each weight moved.
+
+    The highest score after adding Gumbel ``noise`` (many rows, used from a
+    random one on) is a draw from the model.
+    """
     for _, features, choices in _blocks(codes, starts):
         for table, moved, rows, choice in zip(weights, moves, features, choices):
-            score = _scores(table, rows)
-            score -= score.max(axis=1, keepdims=True)
-            reach = np.cumsum(np.exp(score, out=score), axis=1, out=score)
-            drawn = (reach < rng.random(len(choice), np.float32)[:, None] * reach[:, -1:]).sum(axis=1)
-            drawn = np.minimum(drawn, table.shape[1] - 1)
+            at = rng.integers(len(noise) - _POSITIONS)
+            drawn = (_scores(table, rows) + noise[at:at + len(choice)]).argmax(axis=1)
             differ = np.flatnonzero(drawn != choice)
             for row in rows:
                 first = row[differ] * table.shape[1]
@@ -154,10 +171,11 @@ def update(weights: Weights, moves: Weights, codes: np.ndarray, starts: np.ndarr
 
 
 def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes, rng = Remembered(_code), np.random.default_rng(1)
+    rng = np.random.default_rng(1)
+    noise = rng.gumbel(size=(8 * _POSITIONS, CLASSES)).astype(np.float32)
     weights, moves = Weights.zero(), Weights.zero()
     for batch in by_size(batches, "text", 1_000_000):
-        update(weights, moves, *_coded(batch["text"].to_pylist(), codes), rng)
+        update(weights, moves, *coded_words(batch["text"].to_pylist()), noise, rng)
     share = TaskContext.get().partitionId()
     for table, (values, moved) in enumerate(zip(weights, moves)):
         uses = moved.sum(axis=1)
@@ -197,9 +215,8 @@ def learn(texts: DataFrame) -> Weights:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes = Remembered(_code)
     for batch in by_size(batches, "text", 8_000_000):
-        found, n = np.unique(_coded(batch["text"].to_pylist(), codes)[0], return_counts=True)
+        found, n = np.unique(coded_words(batch["text"].to_pylist())[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
@@ -210,9 +227,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 def _scored(weights: Weights, frequent: np.ndarray, counts: np.ndarray, slot_logs: np.ndarray):
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = Remembered(_code)
         for batch in by_size(batches, "text", 1_000_000):
-            coded, starts = _coded(batch["text"].to_pylist(), codes)
+            coded, starts = coded_words(batch["text"].to_pylist())
             sizes = np.diff(starts, append=len(coded))
             own, slot = _choices(coded)
             found, place = np.unique(coded, return_inverse=True)
