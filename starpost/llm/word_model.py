@@ -34,8 +34,8 @@ CLASSES = SLOTS = 32
 ROWS = (2 ** 15, 2 ** 16)
 #: Bytes of text that one task learns from, on average.
 SHARE_BYTES = 32_000_000
-#: Words whose counts are sent to all tasks.
-FREQUENT = 2 ** 17
+#: Counts of words that make up more than one in so many tokens are sent to all tasks, so never more counts than this.
+FREQUENT = 2 ** 20
 
 #: A weight moves by one over how often it moved before, plus this.  So it grows with the logarithm of its moves,
 #: and sums of a few weights can't overflow when they are exponentiated.
@@ -266,15 +266,15 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     rows are scored each.  Without training texts, all words are equally new.
     """
     counts = stage(word_counts(training), "word-model", "counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    codes = top["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(codes)
     slots = np.zeros((CLASSES, SLOTS), np.int64)
     tokens = words = 0
     for low, n, distinct in (counts.groupBy(F.pmod("word", F.lit(CLASSES * SLOTS)).alias("low"))
                              .agg(F.sum("n"), F.count("*")).collect()):
         slots[low % CLASSES, low // CLASSES] = n + distinct
         tokens, words = tokens + n, words + distinct
+    top = counts.where(F.col("n") * FREQUENT > tokens).toPandas()
+    codes = top["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(codes)
     scored = stage(
         documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
         .mapInArrow(_scored(learn(training), codes[order], top["n"].to_numpy(np.int64)[order],
