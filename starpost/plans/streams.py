@@ -35,48 +35,60 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str, str]:
 
 # ---------------------------------------------------------------- sliding author counts
 
-ONE_MINUTE, TEN_MINUTES = ("60 seconds", "30 seconds"), ("600 seconds", "30 seconds")
-AUTHOR_WINDOW = [*jobs.WINDOW, "screen_name"]
+#: Seconds by which windows slide, and so the length of the panes that they are made of.
+SLIDE = 30
+ONE_MINUTE = ("60 seconds", f"{SLIDE} seconds")
 
 
-def _author_counts(spark: SparkSession, base: str, logs: dict[str, tuple[str, str]], checkpoint: str, also=None) -> None:
+def _log_author_panes(spark: SparkSession, base: str, log: str, checkpoint: str, also=None) -> DataFrame:
+    """Log the watched authors' posts by pane, and return the log; windows of any length are read from it."""
     rows = jobs.watched_names(_post_stream(spark, base), read_table(spark, base, "watchlist"))
-    jobs.window_counts_job(rows, "ts", logs, ["screen_name"], checkpoint, also=also)
+    jobs.pane_counts_job(rows, "ts", SLIDE, ["screen_name"], log, checkpoint, also=also)
+    return runner.read_panes(spark, log, "screen_name string")
 
 
 def author_activity_1m(spark: SparkSession, base: str) -> DataFrame:
     """Posts of each watched author in 60 s windows that slide by 30 s."""
     _, ckpt, out = _paths(spark, "author_activity_1m")
-    _author_counts(spark, base, {out: ONE_MINUTE}, ckpt)
-    return runner.read_partial_counts(spark, out, AUTHOR_WINDOW)
+    return W.sliding_counts(_log_author_panes(spark, base, out, ckpt), ["screen_name"], 60, SLIDE)
 
 
 def author_activity_10m(spark: SparkSession, base: str) -> DataFrame:
-    """10-minute counts; one query feeds them and the 1-minute counts, as a live deployment would."""
+    """Posts of each watched author in 10-minute windows that slide by 30 s."""
     _, ckpt, out = _paths(spark, "author_activity_10m")
-    _author_counts(spark, base, {f"{out}-1m": ONE_MINUTE, out: TEN_MINUTES}, ckpt)
-    return runner.read_partial_counts(spark, out, AUTHOR_WINDOW)
+    return W.sliding_counts(_log_author_panes(spark, base, out, ckpt), ["screen_name"], 600, SLIDE)
 
 
 def author_activity_10m_with_zeros(spark: SparkSession, base: str) -> DataFrame:
-    counts = author_activity_10m(spark, base)
-    return W.fill_expired(counts, "screen_name", 30, 600)
+    """10-minute counts in which an author stays listed with 0 once no post is left in the window."""
+    _, ckpt, out = _paths(spark, "author_activity_10m_with_zeros")
+    return W.sliding_counts(_log_author_panes(spark, base, out, ckpt), ["screen_name"], 600, SLIDE, zeros=True)
+
+
+def latest_window_counts(spark: SparkSession, log: str, batch: DataFrame, length_seconds: int) -> DataFrame | None:
+    """Counts by screen name in the newest window that ``batch`` touched, with what earlier batches logged for it.
+
+    Only the window's own panes are read from the log, so a trigger costs the same however old the log is."""
+    last = batch.agg(F.max(F.unix_seconds("ts"))).first()[0]
+    if last is None:
+        return None
+    last -= last % SLIDE
+    panes = runner.read_panes(spark, log, "screen_name string", last + SLIDE - length_seconds, last)
+    return panes.groupBy("screen_name").agg(F.sum("count").alias("count"))
 
 
 def author_activity_top10_per_window(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Per 60 s window the k most active watched authors (count descending,
-    then name).  Each trigger prints the current top k of the newest window it touched."""
+    then name).  Each trigger prints the top k of the window that begins with its newest post's pane or the one before."""
     _, ckpt, out = _paths(spark, "author_activity_top10")
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        newest = W.window_counts(batch, "ts", *ONE_MINUTE, ["screen_name"]).agg(F.max("window_end")).first()[0]
-        logged = spark.read.parquet(out).where(F.col("window_end") == newest)
-        print(f"-- trigger {batch_id}: top {k} of the window that ends at {newest}")
-        logged.groupBy("screen_name").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "screen_name").show(
-            k, truncate=False)
-
-    _author_counts(spark, base, {out: ONE_MINUTE}, ckpt, also=show)
-    counts = runner.read_partial_counts(spark, out, AUTHOR_WINDOW)
+        counts = latest_window_counts(spark, out, batch, 60)
+        if counts is not None:
+            print(f"-- trigger {batch_id}: top {k} of the newest minute")
+            counts.orderBy(F.desc("count"), "screen_name").show(k, truncate=False)
+
+    counts = W.sliding_counts(_log_author_panes(spark, base, out, ckpt, also=show), ["screen_name"], 60, SLIDE)
     return W.top_per_window(counts, "window_end", "screen_name", k).select("window_end", "rank", "screen_name", "count")
 
 
@@ -85,16 +97,19 @@ def created_time(text: F.Column) -> F.Column:
     return F.try_to_timestamp(F.substring(text, 5, 64), F.lit("MMM dd HH:mm:ss Z yyyy"))
 
 
-def event_time_author_counts_watermark(spark: SparkSession, base: str, allowed: str = "10 minutes") -> DataFrame:
-    """Watched-author counts over 60 s windows of creation time (parsed from
-    ``created_at``).  A post that arrives more than ``allowed`` after its creation
-    is too late and left out, whatever arrived before it."""
-    _, ckpt, out = _paths(spark, "event_time_author_counts")
-    kept = P.authored_by_watched(_post_stream(spark, base), read_table(spark, base, "watchlist")).select(
-        "ts", created_time(F.col("created_at")).alias("event_ts"), F.col("user.screen_name").alias("screen_name"))
-    in_time = kept.where(F.col("ts") <= F.col("event_ts") + F.expr(f"INTERVAL {allowed}"))
-    jobs.window_counts_job(in_time, "event_ts", {out: ONE_MINUTE}, ["screen_name"], ckpt)
-    return runner.read_partial_counts(spark, out, AUTHOR_WINDOW)
+def event_time_author_counts(posts_stream: DataFrame, watchlist: DataFrame, root: str,
+                             allowed: str = "10 minutes") -> DataFrame:
+    """Watched-author counts over 60 s windows of creation time (parsed from ``created_at``).
+
+    A post that arrives after its windows were closed, ``allowed`` behind the newest creation time, is dropped.  The
+    result holds the closed windows and those still open at the end.  Calling again with the same ``root`` resumes."""
+    rows = P.authored_by_watched(posts_stream, watchlist).select(
+        created_time(F.col("created_at")).alias("event_ts"), F.col("user.screen_name").alias("screen_name"))
+    closed, checkpoint = os.path.join(root, "closed"), os.path.join(root, "checkpoint")
+    jobs.event_time_counts_job(rows, "event_ts", *ONE_MINUTE, ["screen_name"], allowed, checkpoint, closed)
+    spark = posts_stream.sparkSession
+    schema = "window_start timestamp, window_end timestamp, screen_name string, count long"
+    return spark.read.schema(schema).parquet(closed).unionByName(jobs.open_windows(spark, checkpoint, ["screen_name"]))
 
 
 def approx_distinct_authors_per_window(spark: SparkSession, base: str, precision: int = 13) -> DataFrame:
@@ -117,17 +132,19 @@ def hashtag_trends_10m(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     """Top k hashtags per 10-minute tumbling window; a post counts once per tag."""
     _, ckpt, out = _paths(spark, "hashtag_trends_10m")
     tags = _post_stream(spark, base).select("ts", F.explode(W.hashtags(F.col("text"))).alias("tag"))
-    jobs.window_counts_job(tags, "ts", {out: ("600 seconds", "600 seconds")}, ["tag"], ckpt)
-    final = runner.read_partial_counts(spark, out, ["window_start", "tag"])
+    jobs.pane_counts_job(tags, "ts", 600, ["tag"], out, ckpt)
+    final = (runner.read_panes(spark, out, "tag string").groupBy(F.col("pane_start").alias("window_start"), "tag")
+             .agg(F.sum("count").alias("count")))
     return W.top_per_window(final, "window_start", "tag", k).select("window_start", "rank", "tag", "count")
 
 
 def retweet_velocity_5m(spark: SparkSession, base: str) -> DataFrame:
     """Retweets of each original post per 5-minute tumbling window."""
     _, ckpt, out = _paths(spark, "retweet_velocity_5m")
-    jobs.window_counts_job(P.retweets(_post_stream(spark, base)), "ts", {out: ("300 seconds", "300 seconds")},
-                           ["post_id"], ckpt)
-    return runner.read_partial_counts(spark, out, [*jobs.WINDOW, "post_id"])
+    jobs.pane_counts_job(P.retweets(_post_stream(spark, base)), "ts", 300, ["post_id"], out, ckpt)
+    return (runner.read_panes(spark, out, "post_id string").groupBy("pane_start", "post_id").agg(F.sum("count").alias("count"))
+            .select(F.col("pane_start").alias("window_start"),
+                    (F.col("pane_start") + F.expr("INTERVAL 5 MINUTES")).alias("window_end"), "post_id", "count"))
 
 
 # ---------------------------------------------------------------- running counts
@@ -309,8 +326,8 @@ def topic_author_activity_1m(spark: SparkSession, base: str) -> DataFrame:
     bad = recs.where(~F.col("valid")).select("topic", "partition", "offset", "value", "timestamp")
     jobs.append_job(bad, os.path.join(root, "checkpoint_quarantine"), os.path.join(root, "quarantine"))
     good = recs.where(F.col("valid"))
-    jobs.window_counts_job(good, "timestamp", {out: ONE_MINUTE}, ["screen_name"], ckpt)
-    return runner.read_partial_counts(spark, out, AUTHOR_WINDOW)
+    jobs.pane_counts_job(good, "timestamp", SLIDE, ["screen_name"], out, ckpt)
+    return W.sliding_counts(runner.read_panes(spark, out, "screen_name string"), ["screen_name"], 60, SLIDE)
 
 
 def topic_message_decode(spark: SparkSession, base: str) -> DataFrame:

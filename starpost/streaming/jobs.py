@@ -8,7 +8,7 @@ holds the final result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starpost.operators import posts as P
@@ -23,27 +23,45 @@ def watched_names(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     return P.authored_by_watched(posts, watchlist).select("ts", F.col("user.screen_name").alias("screen_name"))
 
 
-def window_counts_job(rows: DataFrame, time_col: str, windows: dict[str, tuple[str, str]], keys: list[str],
-                      checkpoint: str, also=None, available_now: bool = True, trigger_interval: str = "30 seconds",
-                      wait: bool = True):
-    """Count the rows of a stream in one or more kinds of windows.
+def pane_counts_job(rows: DataFrame, time_col: str, pane_seconds: int, keys: list[str], log: str, checkpoint: str,
+                    also=None, available_now: bool = True, trigger_interval: str = "30 seconds", wait: bool = True):
+    """Count the rows of a stream in panes of ``pane_seconds``.
 
-    ``windows`` maps the folder of each log to a window's length and slide.
-    Every micro-batch adds its own counts to the logs; ``also`` is called with
-    each batch afterwards.  Read a log with ``runner.read_partial_counts``."""
-    sinks = [runner.partial_sink(log, lambda b, length=length, slide=slide: W.window_counts(
-        b, time_col, length, slide, keys)) for log, (length, slide) in windows.items()]
+    Every micro-batch adds its own counts to the ``log``; ``also`` is called with each batch afterwards.  The log
+    serves windows of any length that slide by a pane: see ``runner.read_panes`` and ``windows.sliding_counts``."""
+    count = runner.pane_sink(log, lambda batch: W.pane_counts(batch, time_col, pane_seconds, keys))
 
     def write(batch, batch_id):
         batch.persist()
-        for sink in (*sinks, *([also] if also else [])):
-            sink(batch, batch_id)
+        count(batch, batch_id)
+        also(batch, batch_id)
         batch.unpersist()
 
-    return runner.run(rows, checkpoint, "append", foreach_batch=write, available_now=available_now,
+    return runner.run(rows, checkpoint, "append", foreach_batch=write if also else count, available_now=available_now,
                       trigger_interval=trigger_interval, wait=wait)
 
 
+def event_time_counts_job(rows: DataFrame, time_col: str, length: str, slide: str, keys: list[str], allowed: str,
+                          checkpoint: str, out: str, available_now: bool = True, trigger_interval: str = "30 seconds"):
+    """Count rows in windows of the time when they happened, and append each window to ``out`` once it is closed.
+
+    Spark closes a window, and forgets its state, when the latest time seen has passed its end by ``allowed``.  Rows
+    for closed windows are dropped.  ``open_windows`` reads those that were still open when the job stopped."""
+    counts = W.window_counts(rows, time_col, length, slide, keys, watermark=allowed)
+    return append_job(counts, checkpoint, out, available_now, trigger_interval)
+
+
+def open_windows(spark: SparkSession, checkpoint: str, keys: list[str]) -> DataFrame:
+    """Windows that a stopped ``event_time_counts_job`` keeps in its state, with their counts so far."""
+    state = spark.read.format("statestore").load(checkpoint)
+    # The state's key holds the window and then the keys, in the order of the grouping.
+    parts = state.schema["key"].dataType.names
+    window = F.col(f"key.`{parts[0]}`")
+    return state.select(window["start"].alias("window_start"), window["end"].alias("window_end"),
+                        *[F.col(f"key.`{part}`").alias(name) for part, name in zip(parts[1:], keys)],
+                        F.col("value.count").alias("count"))
+
+
 def running_counts(payloads: DataFrame, keys: list[str]) -> DataFrame:
     """Count per payload since the start; never expires."""
     return payloads.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))

@@ -61,9 +61,29 @@ def partial_sink(path: str, combine: Callable[[DataFrame], DataFrame]) -> Callab
     return write
 
 
-def read_partial_counts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Sum of the logged counts per key."""
-    return spark.read.parquet(path).groupBy(*keys).agg(F.sum("count").alias("count"))
+def pane_sink(path: str, combine: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink that logs ``combine`` of each micro-batch, its counts by ``pane_start``, in folders by hour.
+
+    Readers add up what several batches logged for a pane, so a row counts however late it arrives.  A retried batch
+    replaces its own files.  Whoever wants a few panes reads the folders of their hours only."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (combine(batch).withColumn("hour", F.floor(F.unix_seconds("pane_start") / 3600)).withColumn(BATCH_COL, F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", BATCH_COL).parquet(path))
+    return write
+
+
+def read_panes(spark: SparkSession, path: str, keys: str, first_second: int | None = None,
+               last_second: int | None = None) -> DataFrame:
+    """``pane_start``, the key columns (``keys`` declares them) and ``count`` as logged by ``pane_sink``.
+
+    With ``first_second`` and ``last_second`` (since 1970; the log must have a pane of that last hour), only panes
+    that start between them are read, from the folders of their hours."""
+    reader = spark.read.schema(f"pane_start timestamp, {keys}, count long, hour long, {BATCH_COL} long")
+    if first_second is None:
+        return reader.parquet(path).drop("hour", BATCH_COL)
+    hours = ",".join(str(h) for h in range(first_second // 3600, last_second // 3600 + 1))
+    return (reader.option("basePath", path).parquet(f"{path}/hour={{{hours}}}").drop("hour", BATCH_COL)
+            .where(F.unix_seconds("pane_start").between(first_second, last_second)))
 
 
 def snapshot_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
