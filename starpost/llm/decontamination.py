@@ -10,7 +10,9 @@ are.
 Along one alignment of a document with an item, enough windows with the item's
 own values make a copy, whatever happened to the rest.  Otherwise the replaced
 values must map one to one (a value of the item always became the same value),
-which tells a re-parameterised question from text of the same shape.
+which tells a re-parameterised question from text of the same shape.  Items too
+short for a long run also need enough literal words for that: "who was", before
+any name, isn't a question filled in anew.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from starpost.llm.words import Remembered, by_size, windows
 WINDOW_WORDS = 8
 #: Windows that must match along one alignment (13 words in a row), or all that a shorter item has.
 LEAST_WINDOWS = 6
+#: Literal words that one window of a shorter item needs to be recognised with other values.
+LEAST_LITERALS = 6
 #: Bits of the filter that spares the join windows which no item has.  Its size doesn't depend on the data.
 FILTER_BITS = 2 ** 24
 
@@ -157,12 +161,14 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                .agg(F.size(F.collect_set("item_position")).alias("windows"),
                     F.size(F.collect_set(F.when(F.col("slots") == F.col("item_slots"), F.col("item_position")))).alias("copied"),
                     F.size(F.collect_set(F.when(~dense, F.col("item_position")))).alias("shapes"),
+                    F.max(F.when(~dense, F.col("width") - F.size("item_slots"))).alias("literals"),
                     F.array_distinct(F.flatten(F.collect_set(
                         F.when(~dense, F.arrays_zip("item_slots", "slots"))))).alias("values")))
     one_to_one = ((F.size("values") == F.size(F.array_distinct("values.item_slots")))
                   & (F.size("values") == F.size(F.array_distinct("values.slots"))))
     copy = F.col("copied") >= F.least(F.lit(LEAST_WINDOWS), "item_windows")
-    refilled = one_to_one & (F.col("shapes") >= F.greatest(F.lit(1), F.least(F.lit(LEAST_WINDOWS), "item_shapes")))
+    whole = (F.col("shapes") >= F.col("item_shapes")) & (F.col("literals") >= LEAST_LITERALS)
+    refilled = one_to_one & ((F.col("shapes") >= LEAST_WINDOWS) | whole)
     return (aligned.join(sizes, "item_id").where(copy | refilled)
             .select("doc_id", "item_id", (F.col("windows") / F.col("item_windows")).alias("matched"),
                     F.size(F.filter("values", lambda v: v["item_slots"] != v["slots"])).alias("changed_values"))

@@ -69,25 +69,33 @@ def _pack(capacity: int):
     return packed
 
 
-def pack(documents: DataFrame, capacity: int = CAPACITY, cluster: str | None = None) -> DataFrame:
+def sizes(documents: DataFrame, *also: str) -> DataFrame:
+    """What packing needs to know of each document (its number of words instead of the text), and the columns ``also``."""
+    words = F.size(F.expr(r"regexp_extract_all(coalesce(text, ''), '\\S+', 0)"))
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string"),
+                            F.xxhash64("text").alias("same_text"), words.alias("words"), *also)
+
+
+def pack(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Place every document's words in sequences of at most ``capacity`` words.
 
     ``documents`` needs ``doc_id`` (integer), ``text`` and ``source``; other
-    columns are ignored.  ``cluster`` names an integer column with each
-    document's duplicate cluster; without it, or where it is null, documents
-    with equal texts form one.
+    columns are ignored.  Documents with equal texts form a duplicate cluster.
     Returns a row per piece: ``doc_id``, ``piece`` (from 0), ``first_word``
     (words before it in the text), ``n_words``, ``sequence_id`` and
     ``position`` (words before it in the sequence).  Null and blank texts get
     one piece without words.  Documents without a source conflict only by
     cluster.  Rows that repeat an id are placed each on its own.
     """
-    words = F.size(F.expr(r"regexp_extract_all(coalesce(text, ''), '\\S+', 0)"))
-    same_text = F.xxhash64("text")
-    sized = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string"),
-                             (F.coalesce(F.col(cluster).cast("long"), same_text) if cluster else same_text).alias("cluster"),
-                             same_text.alias("same_text"), words.alias("words"))
-    blocks = max(1, round(documents.count() / BLOCK_ROWS))
+    return pack_sized(sizes(documents).withColumn("cluster", F.lit(None)), capacity)
+
+
+def pack_sized(sized: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pack`` for documents that ``sizes`` has measured, with their duplicate cluster in the integer column ``cluster``.
+
+    Where it is null, documents with equal texts form a cluster."""
+    blocks = max(1, round(sized.count() / BLOCK_ROWS))
+    sized = sized.withColumn("cluster", F.coalesce(F.col("cluster").cast("long"), "same_text"))
     pieces = (sized.withColumn("piece", F.explode(F.sequence(
                   F.lit(0), F.greatest(F.ceil(F.col("words") / capacity).cast("int") - 1, F.lit(0)))))
               .select("doc_id", "source", "cluster", "piece",

@@ -12,7 +12,7 @@ from starpost.llm.decontamination import leaks
 from starpost.llm.importance import importance_sample
 from starpost.llm.language import learn_profiles, predict_languages
 from starpost.llm.near_duplicates import near_duplicates
-from starpost.llm.packing import pack
+from starpost.llm.packing import pack_sized, sizes
 from starpost.llm.secret_scan import BASE_RULES, span_list, with_findings
 from starpost.llm.sharding import shard
 from starpost.llm.tokens import token_counts
@@ -44,13 +44,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's words lie in training sequences; near-duplicates never share one."""
-    # Ids can be missing or repeated, so the groups are found by a stored row number.
-    documents = stage(read(spark, folder, "documents").select("doc_id", "text", "source")
-                      .withColumn("row", F.monotonically_increasing_id()), "packed-sequences", "documents")
+    # Ids can be missing or repeated, so a row is known by its place in the stored files.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    documents = read(spark, folder, "documents").select("doc_id", "text", "source", place.alias("row"))
     groups = near_duplicates(documents.select(F.col("row").alias("doc_id"), "text"), SIMILAR)
-    clusters = stage(groups.where("n_shingles > 0").select(F.col("doc_id").alias("row"), F.col("component_id").alias("cluster")),
-                     "packed-sequences", "clusters")
-    return pack(documents.join(clusters, "row", "left"), cluster="cluster")
+    clusters = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("cluster"))
+    return pack_sized(stage(sizes(documents, "row").join(clusters, "row", "left"), "packed-sequences", "sized"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

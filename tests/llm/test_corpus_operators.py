@@ -292,3 +292,36 @@ def test_token_counts_equal_whole_encodings(spark, odd):
                  for r in token_counts(table(spark, rows), file).collect())
     assert got == sorted((hashlib.md5(str(i).encode()).hexdigest(), len((t or "").encode()), n, n > 512) for i, t in rows
                          for n in [len(encoder.encode(t or "", add_special_tokens=False))])
+
+
+def test_ordinary_phrases_are_no_leaks_of_short_items(spark):
+    # Made-up questions and sentences.
+    items = [(1, "Who was Einstein?"), (2, "When did Rome fall?"), (3, "How many old boats can one man row to Malta before 9?")]
+    docs = [(1, "My aunt asked who was Peter and nobody knew"), (2, "We saw when did Anna fall asleep"),
+            (3, "She asked me: Who was Einstein? Nobody knew."), (4, "Tell me when did Rome fall? Long ago."),
+            (5, "Quick: How many old boats can one man row to Crete before 7?")]
+    got = {(r.doc_id, r.item_id) for r in leaks(
+        table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {(3, 1), (4, 2), (5, 3)}
+
+
+def test_leaks_of_plain_words_equal_brute_force(spark):
+    """Without names and numbers, a leak is a run of 13 equal words, or the whole of a shorter item."""
+    rng = random.Random(8)
+    vocabulary = ["heron", "pike", "reed", "otter", "mud"]
+    items = [(i, rng.choices(vocabulary, k=rng.choice([3, 7, 8, 12, 13, 30]))) for i in range(30)]
+    docs = []
+    for i in range(150):
+        _, words = rng.choice(items)
+        start = rng.randrange(len(words))
+        part = words[start:start + rng.choice([5, 12, 13, 14, 30])]
+        docs.append((i, rng.choices(vocabulary, k=rng.randrange(9)) + part + rng.choices(vocabulary, k=rng.randrange(9))))
+
+    def runs(words, n):
+        return {tuple(words[k:k + n]) for k in range(len(words) - n + 1)}
+
+    want = {(d, i) for d, text in docs for i, item in items
+            if runs(text, min(13, len(item))) & runs(item, min(13, len(item)))}
+    got = leaks(table(spark, [(d, " ".join(w)) for d, w in docs]),
+                spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want and want
