@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starpost.llm.words import by_size, mixed, remembered_hashes, shingle_set
+from starpost.llm.words import by_size, mixed, shingle_sets
 from starpost.operators.graph import star_components
 from starpost.session import stage
 
@@ -48,10 +48,12 @@ _SKETCH = "doc_id long, n_shingles long, set_id binary, bands array<long>, signa
 
 def minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Smallest hash of each set under each hash function; ``values`` holds the sets end to end."""
-    out = np.empty((len(starts), _HASHES), np.uint64)
+    out, hashed = np.empty((_HASHES, len(starts)), np.uint64), np.empty_like(values)
     for k in range(_HASHES):
-        out[:, k] = np.minimum.reduceat(values * _FACTORS[k] + _OFFSETS[k], starts)
-    return out
+        np.multiply(values, _FACTORS[k], out=hashed)
+        hashed += _OFFSETS[k]
+        np.minimum.reduceat(hashed, starts, out=out[k])
+    return out.T
 
 
 def packed_low_bits(least: np.ndarray) -> np.ndarray:
@@ -70,9 +72,8 @@ def estimated_similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = remembered_hashes()
     for batch in by_size(batches, "text", 400_000):
-        sets = [shingle_set(text, SHINGLE_WORDS, hashes) for text in batch["text"].to_pylist()]
+        sets = shingle_sets(batch["text"].to_pylist(), SHINGLE_WORDS)
         sizes = np.array([len(s) for s in sets])
         bands, signatures, ids = ([None] * len(sets) for _ in range(3))
         full = np.flatnonzero(sizes)
@@ -96,11 +97,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links_within(threshold: int) -> Callable[[pa.Table], pa.Table]:
     """A function that finds links enough to join all linked documents of two blocks (or of one)."""
-    hashes = remembered_hashes()
-
     def links(table: pa.Table) -> pa.Table:
         ids, part = (table[c].to_numpy() for c in ("doc_id", "part"))
-        sets = [shingle_set(text.as_py(), SHINGLE_WORDS, hashes) for text in table["text"]]
+        sets = shingle_sets(table["text"].to_pylist(), SHINGLE_WORDS)
         signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(ids), -1)
         sizes = np.array([len(s) for s in sets])
         _, numbers = np.unique(np.concatenate(sets), return_inverse=True)

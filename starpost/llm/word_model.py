@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starpost.llm.words import by_size, mixed
+from starpost.llm.words import by_size, mixed, word_hashes, word_places
 from starpost.session import stage
 
 CLASSES = SLOTS = 32
@@ -46,8 +46,6 @@ _POSITIONS = 4096
 _BLOCK_ROWS = 2048
 #: Code of the end of a text.
 END = np.uint64(0)
-_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?\"')"))
 #: Rows of weights on their way from the tasks that learned them.
 _SHARED = "place long, start long, share long, uses binary, values binary"
@@ -65,29 +63,17 @@ def coded_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all words, with ``END`` after each text, and where each text starts.
 
     A code is a 64-bit hash whose lowest bits hold the class, which depends on
-    the last two letters, and the slot.  All words are hashed at once: every
-    byte is multiplied by a random number for its place in the word.
+    the last two letters, and the slot.
     """
-    encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
-    letters = _LOWER[np.frombuffer(b" ".join([*encoded, b""]), np.uint8)]
-    inside = ~_SPACE[letters]
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    first, stop = edges[::2], edges[1::2]
-    sizes = stop - first
-    hashes = np.zeros(0, np.uint64)
-    if len(first):
-        ahead = np.cumsum(sizes) - sizes
-        place = np.arange(sizes.sum()) - np.repeat(ahead, sizes)
-        factors = mixed(np.arange(1, sizes.max() + 1, dtype=np.uint64)) | np.uint64(1)
-        hashes = mixed(np.add.reduceat((letters[inside].astype(np.uint64) + np.uint64(1)) * factors[place], ahead))
-        last = stop - 1
-        for _ in range(3):
-            last -= _PUNCTUATION[letters[last]] & (last > first)
-        ending = letters[last] * np.uint64(256) + np.where(last > first, letters[last - 1], 0).astype(np.uint64)
-        hashes = hashes & np.uint64(2 ** 64 - CLASSES) | mixed(ending) % np.uint64(CLASSES)
-    text_stops = np.cumsum([len(e) + 1 for e in encoded])
-    words_before = np.searchsorted(first, text_stops)
-    return np.insert(hashes, words_before, END), np.concatenate([[0], words_before[:-1] + np.arange(1, len(texts))]).astype(np.int64)
+    words = word_places(texts)
+    last = words.stop - 1
+    for _ in range(3):
+        last -= _PUNCTUATION[words.letters[last]] & (last > words.first)
+    before = np.where(last > words.first, words.letters[last - 1], 0).astype(np.uint64)
+    ending = mixed(words.letters[last] * np.uint64(256) + before) % np.uint64(CLASSES)
+    codes = word_hashes(words) & np.uint64(2 ** 64 - CLASSES) | ending
+    starts = np.concatenate([[0], words.upto[:-1] + np.arange(1, len(texts))]).astype(np.int64)
+    return np.insert(codes, words.upto, END), starts
 
 
 class Weights(NamedTuple):

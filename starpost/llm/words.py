@@ -7,16 +7,20 @@ characters other than ASCII white space, with A-Z lower-cased.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 #: Words remembered by a worker before it starts afresh; bounds its memory.
 REMEMBERED_WORDS = 1_000_000
 
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: Words hashed at once; bounds the memory that a long text takes.
+_HASHED_AT_ONCE = 100_000
 
 
 class Remembered(dict):
@@ -33,11 +37,6 @@ class Remembered(dict):
         return value
 
 
-def remembered_hashes() -> Remembered:
-    """64-bit hashes of words given as bytes."""
-    return Remembered(xxhash.xxh3_64_intdigest)
-
-
 def split_words(text: str | None) -> list[bytes]:
     """Words of a text; ``bytes`` methods treat exactly the ASCII letters and white space."""
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
@@ -65,10 +64,49 @@ def windows(words: np.ndarray, width: int) -> np.ndarray:
     return mixed(out)
 
 
-def shingle_set(text: str | None, width: int, hashes: Remembered) -> np.ndarray:
-    """Distinct word shingles of a text, sorted."""
-    words = split_words(text)
-    return np.unique(windows(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), width))
+class WordPlaces(NamedTuple):
+    """Where the words of several texts lie: word k is ``letters[first[k]:stop[k]]``, in lower case.
+
+    ``upto`` tells for each text how many words there are up to its end.
+    """
+    letters: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
+    upto: np.ndarray
+
+
+def word_places(texts: list[str | None]) -> WordPlaces:
+    """Find the words of all texts at once."""
+    encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
+    letters = _LOWER[np.frombuffer(b" ".join([*encoded, b""]), np.uint8)]
+    edges = np.flatnonzero(np.diff(~_SPACE[letters], prepend=False, append=False))
+    return WordPlaces(letters, edges[::2], edges[1::2], np.searchsorted(edges[::2], np.cumsum([len(e) + 1 for e in encoded])))
+
+
+def word_hashes(words: WordPlaces) -> np.ndarray:
+    """64-bit hash of every word: each byte times a random number for its place in the word, added up and mixed."""
+    hashes = np.zeros(len(words.first), np.uint64)
+    for start in range(0, len(hashes), _HASHED_AT_ONCE):
+        some = slice(start, start + _HASHED_AT_ONCE)
+        sizes = words.stop[some] - words.first[some]
+        ahead = np.cumsum(sizes) - sizes
+        place = np.arange(sizes.sum()) - np.repeat(ahead, sizes)
+        letters = words.letters[place + np.repeat(words.first[some], sizes)].astype(np.uint64) + np.uint64(1)
+        factors = mixed(np.arange(1, sizes.max() + 1, dtype=np.uint64)) | np.uint64(1)
+        hashes[some] = mixed(np.add.reduceat(letters * factors[place], ahead))
+    return hashes
+
+
+def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
+    """Distinct word shingles of each text, sorted."""
+    words = word_places(texts)
+    hashes = word_hashes(words)
+    runs, sets, start = windows(hashes, width), [], 0  # runs that reach into the next text are left out below
+    for stop in words.upto.tolist():
+        own = np.sort(runs[start:stop - width + 1] if stop - start >= width else windows(hashes[start:stop], width))
+        sets.append(own[np.diff(own, prepend=~own[:1]) != 0])
+        start = stop
+    return sets
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
