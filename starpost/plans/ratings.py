@@ -46,43 +46,51 @@ def entries_from(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scans
 
-def set_aside_invalid_reviews(lines: DataFrame, quarantine_dir: str) -> None:
-    """Write the lines that are not reviews, with their reason, and nothing else."""
-    K.write_quarantine(V.invalid_review_lines(lines), quarantine_dir)
+REVIEW_COLUMNS = ["asin", "overall", "reviewer_id", "helpful_votes", "total_votes", "review_ts", "summary", "review_text"]
+
+
+def reviews_and_rejects(lines: DataFrame, folder: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Valid reviews with the typed ``columns``, and the other non-blank lines with their reason.
+
+    One pass over the lines writes both under ``folder``."""
+    reviews, rejects = K.split_rows(V.review_outcomes(lines, columns), F.col("status") == "valid", folder)
+    return (reviews.select("line_id", "file_name", *columns),
+            rejects.select("line_id", "file_name", F.col("status").alias("reason"), "line"))
 
 
 def review_scan_typed(spark: SparkSession, base: str) -> DataFrame:
-    """Typed rows of every valid review line; invalid lines go to a quarantine
-    table with their reason."""
-    lines = _review_lines(spark, base)
-    set_aside_invalid_reviews(lines, os.path.join(work_path(spark, "review_scan_typed"), "quarantine"))
-    return V.valid_reviews(lines)
+    """Typed rows of every valid review line; invalid lines are set aside with their reason."""
+    folder = os.path.join(work_path(spark, "review_scan_typed"), "lines")
+    return reviews_and_rejects(_review_lines(spark, base), folder, REVIEW_COLUMNS)[0]
 
 
 def review_line_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Lines per file and validation status; invalid lines are quarantined."""
-    lines = _review_lines(spark, base)
-    set_aside_invalid_reviews(lines, os.path.join(work_path(spark, "review_line_validation"), "quarantine"))
-    return V.classify_review_lines(lines).groupBy("file_name", "status").agg(F.count(F.lit(1)).alias("lines"))
+    """Lines per file and validation status; invalid lines are set aside."""
+    classified = V.classify_review_lines(_review_lines(spark, base))
+    raw = F.when(~F.col("status").isin("valid", "blank"), F.col("line")).alias("line")
+    path = os.path.join(work_path(spark, "review_line_validation"), "lines")
+    sound, rejects = K.split_rows(classified.select("line_id", "file_name", "status", raw),
+                                  F.col("status").isin("valid", "blank"), path)
+    return (sound.select("file_name", "status").union(rejects.select("file_name", "status"))
+            .groupBy("file_name", "status").agg(F.count(F.lit(1)).alias("lines")))
 
 
 # ---------------------------------------------------------------- mean ratings
 
 def mean_rating_job(spark: SparkSession, lines: DataFrame, output_dir: str,
-                    quarantine_dir: str | None = None) -> DataFrame:
+                    split_dir: str | None = None) -> DataFrame:
     """Mean rating per product over the valid lines of ``lines`` (line_id,
     file_name, line), written as a headerless CSV folder; refuses an existing
-    ``output_dir``.  Invalid lines are set aside in ``quarantine_dir``."""
-    if quarantine_dir:
-        set_aside_invalid_reviews(lines, quarantine_dir)
-    K.write_csv(R.mean_ratings(V.review_keys(lines)), output_dir, single_file=False)
+    ``output_dir``.  With ``split_dir``, the lines' products and stars and the invalid lines are kept there."""
+    reviews = reviews_and_rejects(lines, split_dir, ["asin", "overall"])[0] if split_dir else V.review_keys(lines)
+    K.write_csv(R.mean_ratings(reviews), output_dir, single_file=False)
     return K.read_csv(spark, output_dir, schema="prod_id string, rating double")
 
 
 def review_mean_rating(spark: SparkSession, base: str) -> DataFrame:
     out = work_path(spark, "review_mean_rating")
     return mean_rating_job(spark, _review_lines(spark, base), os.path.join(out, "means"),
-                           os.path.join(out, "quarantine"))
+                           os.path.join(out, "lines"))
 
 
 def review_mean_rating_failfast(spark: SparkSession, base: str) -> DataFrame:
@@ -108,33 +116,28 @@ def mean_rating_text_export(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalog
 
-def entries_and_quarantine(lines: DataFrame, root: str, columns: list[str]) -> DataFrame:
-    """``columns`` of the decodable catalog lines; the others go to ``<root>/quarantine``.
-
-    Literals are decoded in Python, so they are decoded once, into a table of
-    ``columns`` under ``root``.  Raw text is copied only where it is rejected."""
+def entries_and_rejects(lines: DataFrame, folder: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``columns`` of the decodable catalog lines, and the other lines with their reason; one pass writes both under
+    ``folder``.  Raw text is copied only where it is rejected."""
     decoded = C.decode_catalog_lines(lines).select(
         "line_id", "file_name", *[c for c in columns if c != "line_id"], "decoded",
         F.col("error").alias("reason"), F.when(~F.col("decoded"), F.col("line")).alias("line"))
-    table = os.path.join(root, "decoded")
-    decoded.write.parquet(table)
-    decoded = lines.sparkSession.read.parquet(table)
-    K.write_quarantine(decoded.where(~F.col("decoded")).select("line_id", "file_name", "reason", "line"),
-                       os.path.join(root, "quarantine"))
-    return decoded.where(F.col("decoded")).select(*columns)
+    entries, rejects = K.split_rows(decoded, F.col("decoded"), folder)
+    return entries.select(*columns), rejects.select("line_id", "file_name", "reason", "line")
 
 
 def catalog_parse(spark: SparkSession, base: str) -> DataFrame:
     """line_id, prod_id, name of every decodable catalog line; others quarantined."""
-    return entries_and_quarantine(_catalog_lines(spark, base), work_path(spark, "catalog_parse"),
-                                  ["line_id", "prod_id", "name"])
+    folder = os.path.join(work_path(spark, "catalog_parse"), "lines")
+    return entries_and_rejects(_catalog_lines(spark, base), folder, ["line_id", "prod_id", "name"])[0]
 
 
 def catalog_current_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Upsert catalog entries into a current-catalog table keyed by asin; the
     latest line wins."""
     root = work_path(spark, "catalog_current_upsert")
-    entries = entries_and_quarantine(_catalog_lines(spark, base), root, ["prod_id", "name", "price", "line_id"])
+    entries, _ = entries_and_rejects(_catalog_lines(spark, base), os.path.join(root, "lines"),
+                                     ["prod_id", "name", "price", "line_id"])
     table = os.path.join(root, "current_catalog")
     return upsert(spark, table, entries.where(F.col("prod_id").isNotNull()), ["prod_id"], [F.col("line_id")])
 
@@ -187,8 +190,8 @@ def ratings_chain(spark: SparkSession, review_lines: DataFrame, catalog_lines: D
     catalog lines are quarantined; existing output folders are refused."""
     means_dir = os.path.join(root, "avg_rating")
     rated_dir = os.path.join(root, "prodname_avg_rating")
-    means = mean_rating_job(spark, review_lines, means_dir, os.path.join(root, "quarantine_reviews"))
-    entries = entries_and_quarantine(catalog_lines, os.path.join(root, "catalog"), ["line_id", "prod_id", "name"])
+    means = mean_rating_job(spark, review_lines, means_dir, os.path.join(root, "review_lines"))
+    entries, _ = entries_and_rejects(catalog_lines, os.path.join(root, "catalog_lines"), ["line_id", "prod_id", "name"])
     return rated_products_job(spark, entries, means, rated_dir, "drop")
 
 
@@ -198,10 +201,10 @@ def ratings_chain_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mean_rating_files(spark: SparkSession, reviews_path: str, output_dir: str,
-                      quarantine_dir: str | None = None) -> DataFrame:
+                      split_dir: str | None = None) -> DataFrame:
     """Mean ratings of raw JSON-lines review files into a new CSV folder."""
     from starpost.sources.tables import read_line_files
-    return mean_rating_job(spark, read_line_files(spark, reviews_path), output_dir, quarantine_dir)
+    return mean_rating_job(spark, read_line_files(spark, reviews_path), output_dir, split_dir)
 
 
 def rated_products_files(spark: SparkSession, catalog_path: str, ratings_path: str, output_dir: str,

@@ -14,11 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starpost.functions.rows import keep_where
 from starpost.operators import posts as P
 from starpost.operators import ratings as R
 from starpost.operators import windows as W
-from starpost.session import stage, work_path
+from starpost.session import work_path
+from starpost.sinks import files as K
 from starpost.sources import topics as TP
 from starpost.sources.tables import read_table, read_table_stream
 from starpost.streaming import jobs, runner
@@ -318,38 +318,40 @@ def _topic_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_table_stream(spark, base, "topic_records")
 
 
+def _accepted_records(spark: SparkSession, records: DataFrame, accepted: str, root: str) -> DataFrame:
+    """Stream of the ``records`` whose column ``accepted`` is true; the others keep their raw value under ``root``.
+
+    Records are decoded once: the first query writes both kinds, and the caller's query goes on from there."""
+    raw = F.when(~F.col(accepted), F.col("value"))
+    path = os.path.join(root, "records")
+    split = records.withColumn("value", raw)
+    jobs.split_job(split, F.col(accepted), os.path.join(root, "checkpoint_records"), path)
+    return jobs.accepted_stream(spark, path, split.schema)
+
+
 def topic_author_activity_1m(spark: SparkSession, base: str) -> DataFrame:
     """60 s sliding counts of screen names from the author topic, on record time.
-    Records whose value is not UTF-8 are quarantined by a second query."""
+    Records whose value is not UTF-8 are set aside."""
     root, ckpt, out = _paths(spark, "topic_author_activity_1m")
-    recs = TP.author_records(_topic_stream(spark, base))
-    bad = recs.where(~F.col("valid")).select("topic", "partition", "offset", "value", "timestamp")
-    jobs.append_job(bad, os.path.join(root, "checkpoint_quarantine"), os.path.join(root, "quarantine"))
-    good = recs.where(F.col("valid"))
+    good = _accepted_records(spark, TP.author_records(_topic_stream(spark, base)), "valid", root)
     jobs.pane_counts_job(good, "timestamp", SLIDE, ["screen_name"], out, ckpt)
     return W.sliding_counts(runner.read_panes(spark, out, "screen_name string"), ["screen_name"], 60, SLIDE)
 
 
 def topic_message_decode(spark: SparkSession, base: str) -> DataFrame:
     """Typed payload rows of retweet and reply records; undecodable records are
-    quarantined with their coordinates and raw value."""
-    root = work_path(spark, "topic_message_decode")
+    set aside with their coordinates and raw value."""
     recs = read_table(spark, base, "topic_records").where(F.col("topic").isin("retweets", "replies"))
     value = F.when(~F.col("decoded"), F.col("value"))  # kept only where it is rejected
-    decoded = stage(TP.decode_payloads(recs).withColumn("value", value), "topic_message_decode")
-    decoded.where(~F.col("decoded")).select("topic", "partition", "offset", "value", "error").write.parquet(
-        os.path.join(root, "quarantine"))
+    decoded, _ = K.split_rows(TP.decode_payloads(recs).withColumn("value", value), F.col("decoded"),
+                              os.path.join(work_path(spark, "topic_message_decode"), "records"))
     text = F.when(F.col("topic") == "replies", F.lit(None).cast("string")).otherwise(F.col("text"))
-    return decoded.where(F.col("decoded")).select(
-        "topic", "partition", "offset", "timestamp", "post_id", "screen_name", text.alias("text"))
+    return decoded.select("topic", "partition", "offset", "timestamp", "post_id", "screen_name", text.alias("text"))
 
 
 def _topic_payloads(spark: SparkSession, base: str, topic: str, root: str) -> DataFrame:
     recs = _topic_stream(spark, base).where(F.col("topic") == topic)
-    decoded = TP.decode_payloads(recs)
-    bad = keep_where(decoded, ~F.col("decoded"), ["topic", "partition", "offset", "value", "error"])
-    jobs.append_job(bad, os.path.join(root, "checkpoint_quarantine"), os.path.join(root, "quarantine"))
-    return keep_where(decoded, F.col("decoded"))
+    return _accepted_records(spark, TP.decode_payloads(recs), "decoded", root)
 
 
 def topic_retweet_top5(spark: SparkSession, base: str, k: int = 5) -> DataFrame:

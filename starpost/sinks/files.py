@@ -18,6 +18,8 @@ from starpost.schemas import RATED_PRODUCT
 # a value ("" stays ""); a null is written as the NUL character, which no text
 # field holds.
 NULL_TOKEN = "\u0000"
+#: Column that divides a table into accepted and rejected rows.
+OUTCOME = "outcome"
 CSV_WRITE_OPTIONS = {
     "header": "false",
     "quote": '"',
@@ -74,3 +76,21 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Append rejected rows (with their reason) to a parquet quarantine table."""
     df.write.mode("append").parquet(path)
+
+
+def split_rows(df: DataFrame, accepted: Column, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` once, with accepted and other rows in folders of their own under ``path``, and return both parts.
+
+    So a job that parses its input for results and rejects parses it once; reading one part never touches the other."""
+    parted = df.withColumn(OUTCOME, outcome(accepted))
+    parted.write.partitionBy(OUTCOME).parquet(path)
+    return read_split(df.sparkSession.read.schema(parted.schema).parquet(path))
+
+
+def outcome(accepted: Column) -> Column:
+    return F.when(accepted, "accepted").otherwise("rejected")
+
+
+def read_split(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected rows of a table that is divided by outcome."""
+    return tuple(stored.where(F.col(OUTCOME) == which).drop(OUTCOME) for which in ("accepted", "rejected"))

@@ -90,9 +90,8 @@ def review_keys(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ])
 
 
-def invalid_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Quarantine rows: line_id, file_name, reason (status) and the raw line for
-    every non-blank line that is not a valid review."""
-    typed = classify_review_lines(lines, line_col).select("line_id", "file_name", "status", line_col)
-    return keep_where(typed, ~F.col("status").isin("valid", "blank"),
-                      ["line_id", "file_name", F.col("status").alias("reason"), line_col])
+def review_outcomes(lines: DataFrame, columns: list[str], line_col: str = "line") -> DataFrame:
+    """Every non-blank line with its ``status`` and the typed ``columns``; the raw line stays only where it isn't a review."""
+    written = lines.where(J.strip_text(F.col(line_col)) != "")
+    raw = F.when(F.col("status") != "valid", F.col(line_col)).alias(line_col)
+    return classify_review_lines(written, line_col).select("line_id", "file_name", "status", *columns, raw)

@@ -8,11 +8,13 @@ holds the final result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starpost.operators import posts as P
 from starpost.operators import windows as W
+from starpost.sinks.files import OUTCOME, outcome, read_split
 from starpost.streaming import runner
 
 WINDOW = ["window_start", "window_end"]
@@ -88,3 +90,18 @@ def append_job(rows: DataFrame, checkpoint: str, path: str, available_now: bool
     """Append rows to a parquet folder (exactly-once through the file sink's log)."""
     return runner.run(rows, checkpoint, "append", sink_format="parquet", sink_options={"path": path},
                       available_now=available_now, trigger_interval=trigger_interval)
+
+
+def split_job(rows: DataFrame, accepted: Column, checkpoint: str, path: str, available_now: bool = True,
+              trigger_interval: str = "30 seconds"):
+    """Append the rows of a stream to ``path``, with accepted and rejected ones in folders of their own.
+
+    So each record is parsed once; ``accepted_stream`` goes on with those that passed."""
+    return runner.run(rows.withColumn(OUTCOME, outcome(accepted)), checkpoint, "append", sink_format="parquet",
+                      sink_options={"path": path}, available_now=available_now, trigger_interval=trigger_interval,
+                      partition_by=[OUTCOME])
+
+
+def accepted_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream of the accepted rows that a ``split_job`` writes to ``path``."""
+    return read_split(spark.readStream.schema(StructType([*schema.fields, StructField(OUTCOME, StringType())])).parquet(path))[0]

@@ -18,7 +18,7 @@ def run(stream: DataFrame, checkpoint: str, output_mode: str,
         sink_format: str | None = None, sink_options: dict | None = None,
         available_now: bool = True, trigger_interval: str | None = None,
         query_name: str | None = None, timeout_seconds: float | None = None,
-        wait: bool = True) -> StreamingQuery:
+        wait: bool = True, partition_by: list[str] | None = None) -> StreamingQuery:
     """Run ``stream`` with its state in ``checkpoint``.
 
     ``available_now`` processes everything present and returns once the
@@ -27,6 +27,8 @@ def run(stream: DataFrame, checkpoint: str, output_mode: str,
     trigger (``trigger_interval``) and returned still running.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     if foreach_batch is not None:

@@ -56,7 +56,8 @@ def test_file_chain_entry_points(spark, tmp_path):
         "{'asin': 'A1', 'title': 'Blue cable, 2 m'}\n{'asin': 'A2'}\n{'asin': 'A4', 'title': 'Hub'}\n")
     means = P.mean_rating_files(spark, str(tmp_path / "reviews"), str(tmp_path / "avg"), str(tmp_path / "bad"))
     assert sorted(map(tuple, means.collect())) == [("A1", 4.5), ("A2", 2.0)]
-    assert spark.read.parquet(str(tmp_path / "bad")).count() == 1
+    rejected = spark.read.parquet(str(tmp_path / "bad")).where("outcome = 'rejected'")
+    assert [(r.line, r.status) for r in rejected.collect()] == [('{"asin": "A3"}', "missing_overall")]
     rated = P.rated_products_files(spark, str(tmp_path / "meta"), str(tmp_path / "avg"), str(tmp_path / "rated"))
     assert sorted(map(tuple, rated.collect())) == [("A1", "Blue cable, 2 m", 4.5), ("A2", "", 2.0)]
     hits = P.title_search_files(spark, "BLUE (cable|hub)", str(tmp_path / "rated"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starpost.plans import ratings
 from starpost.sinks.files import read_csv
+from starpost.sources import reviews as V
 
 REVIEWS = ['{"asin": "A1", "overall": 4.0}', '{"asin": "A2", "overall": 2}', "no json", " "]
 CATALOG = ["{'asin': 'A1', 'title': 'one\\ntwo, \"three\"'}", "{'asin': 'A2', 'title': ''}", "no literal"]
@@ -28,12 +29,22 @@ def test_only_rejected_lines_are_set_aside(spark, tmp_path, monkeypatch):
     base = tables(spark, tmp_path / "in")
     assert {r.asin for r in ratings.review_scan_typed(spark, base).collect()} == {"A1", "A2"}
     assert {r.prod_id for r in ratings.catalog_parse(spark, base).collect()} == {"A1", "A2"}
-    assert glob.glob(f"{tmp_path}/work-review_scan_typed/*") == [f"{tmp_path}/work-review_scan_typed/quarantine"]
-    for job, line, reason in (("review_scan_typed", "no json", "bad_json"), ("catalog_parse", "no literal", "not_a_literal")):
-        kept = spark.read.parquet(f"{tmp_path}/work-{job}/quarantine").select("line", "reason").collect()
-        assert [tuple(r) for r in kept] == [(line, reason)]
-    copied = spark.read.parquet(f"{tmp_path}/work-catalog_parse/decoded")
-    assert copied.where(F.col("line").isNotNull()).count() == 1
+    for job, line, reason, status in (("review_scan_typed", "no json", "bad_json", "status"),
+                                      ("catalog_parse", "no literal", "not_a_literal", "reason")):
+        assert glob.glob(f"{tmp_path}/work-{job}/*") == [f"{tmp_path}/work-{job}/lines"]
+        kept = spark.read.parquet(f"{tmp_path}/work-{job}/lines")
+        assert [tuple(r) for r in kept.where("outcome = 'rejected'").select("line", status).collect()] == [(line, reason)]
+        assert [r.line for r in kept.where("outcome = 'accepted'").select("line").collect()] == [None, None]
+
+
+def test_one_pass_gives_reviews_and_rejects(spark, tmp_path):
+    lines = spark.read.parquet(f"{tables(spark, tmp_path / 'in')}/review_lines.parquet")
+    plan = V.review_outcomes(lines, ["asin", "overall"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
+    reviews, rejects = ratings.reviews_and_rejects(lines, str(tmp_path / "split"), ["asin", "overall"])
+    assert sorted((r.line_id, r.asin, r.overall) for r in reviews.collect()) == [(0, "A1", 4.0), (1, "A2", 2.0)]
+    assert [tuple(r) for r in rejects.collect()] == [(2, "f", "bad_json", "no json")]
+    assert "PartitionFilters: [isnotnull(outcome" in reviews._jdf.queryExecution().executedPlan().toString()
 
 
 def test_csv_export_has_one_line_per_product(spark, tmp_path, monkeypatch):
