@@ -274,11 +274,11 @@ def busy_parents(posts: DataFrame, share: int = 1000) -> list[int]:
     return [r[0] for r in counts.where(F.col("n") * share > total).collect()]
 
 
-def reply_parent_join(posts: DataFrame, busy: list[int], within: str = "30 minutes", lateness: str = "1 day",
+def reply_parent_join(posts: DataFrame, busy: list[int], within: str = "30 minutes", lateness: str = "10 minutes",
                       salt_buckets: int = 8) -> DataFrame:
     """Stream-stream join of replies to parents that arrived at most ``within``
-    before them.  State is kept for ``lateness`` plus the interval, so rows may
-    arrive that much out of order.
+    before them.  State is kept for the interval plus ``lateness``.  Rows that a
+    later trigger delivers further behind the newest one find no partner.
 
     The replies to ``busy`` parents are spread over ``salt_buckets`` tasks, and only those parents are copied to each."""
     def bucket(parent: str, spread: F.Column) -> F.Column:
