@@ -37,11 +37,6 @@ class Remembered(dict):
         return value
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """Words of a text; ``bytes`` methods treat exactly the ASCII letters and white space."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, so that nearby inputs give unrelated outputs."""
     x = values.astype(np.uint64, copy=True)
