@@ -2,8 +2,6 @@
 
 import glob
 
-from pyspark.sql import functions as F
-
 from starpost.plans import ratings
 from starpost.sinks.files import read_csv
 from starpost.sources import reviews as V
