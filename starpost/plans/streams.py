@@ -19,9 +19,11 @@ from starpost.operators import ratings as R
 from starpost.operators import windows as W
 from starpost.session import work_path
 from starpost.sinks import files as K
+from starpost.sinks.buckets import read_buckets
 from starpost.sources import topics as TP
 from starpost.sources.tables import read_table, read_table_stream
 from starpost.streaming import jobs, runner
+from starpost.streaming.live import recent_counts_job
 
 
 def _post_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -65,6 +67,22 @@ def author_activity_10m_with_zeros(spark: SparkSession, base: str) -> DataFrame:
     return W.sliding_counts(_log_author_panes(spark, base, out, ckpt), ["screen_name"], 600, SLIDE, zeros=True)
 
 
+def author_activity_live(posts_stream: DataFrame, watchlist: DataFrame, root: str, length_seconds: int = 600,
+                         slide_seconds: int = SLIDE, trigger_interval: str = "30 seconds"):
+    """Start the live listing of watched authors in the table ``root``/counts, and return the running query.
+
+    Posts count from when they are read, and an author stays listed with 0 once none is left in the window, also if no
+    other post arrives.  Each trigger prints ten of the authors whose counts changed.  Read the table with
+    ``read_buckets`` and ``LIVE_COUNTS``."""
+    rows = jobs.watched_names(posts_stream, watchlist)
+    return recent_counts_job(rows, ["screen_name"], length_seconds, slide_seconds, os.path.join(root, "checkpoint"),
+                             os.path.join(root, "counts"), also=runner.print_top([F.desc("count"), "screen_name"]),
+                             trigger_interval=trigger_interval)
+
+
+LIVE_COUNTS = "screen_name string, window_end timestamp, count long"
+
+
 def latest_window_counts(spark: SparkSession, log: str, batch: DataFrame, length_seconds: int) -> DataFrame | None:
     """Counts by screen name in the newest window that ``batch`` touched, with what earlier batches logged for it.
 
@@ -151,12 +169,14 @@ def retweet_velocity_5m(spark: SparkSession, base: str) -> DataFrame:
 
 RETWEET_KEYS = ["post_id", "screen_name", "text"]
 REPLY_KEYS = ["post_id", "screen_name"]
+RETWEET_COUNTS = "post_id string, screen_name string, text string, count long"
+REPLY_COUNTS = "post_id string, screen_name string, count long"
 
 
-def retweet_counts_job(spark: SparkSession, posts_stream: DataFrame, checkpoint: str, snapshot: str) -> DataFrame:
-    """Run the retweet running counts on ``posts_stream`` and return the snapshot."""
-    jobs.running_counts_job(P.retweets(posts_stream).select(*RETWEET_KEYS), RETWEET_KEYS, checkpoint, snapshot)
-    return runner.read_snapshot(spark, snapshot).select(*RETWEET_KEYS, "count")
+def retweet_counts_job(spark: SparkSession, posts_stream: DataFrame, checkpoint: str, table: str) -> DataFrame:
+    """Run the retweet running counts on ``posts_stream`` and return their table."""
+    jobs.running_counts_job(P.retweets(posts_stream).select(*RETWEET_KEYS), RETWEET_KEYS, checkpoint, table)
+    return read_buckets(spark, table, RETWEET_COUNTS)
 
 
 def retweet_running_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -164,22 +184,19 @@ def retweet_running_counts(spark: SparkSession, base: str) -> DataFrame:
     return retweet_counts_job(spark, _post_stream(spark, base), ckpt, out)
 
 
-RANKED_COUNTS = "post_id string, screen_name string, text string, count long"
-
-
 def retweet_ranking_job(posts_stream: DataFrame, root: str, trigger_interval: str = "60 seconds",
                         run_seconds: float | None = 1800) -> DataFrame:
     """Run the retweet counts live for ``run_seconds``, then return every payload ranked by its count.
 
-    Each trigger replaces the snapshot under ``root`` and prints the ten highest counts.  With ``run_seconds=None``
+    Each trigger brings the table under ``root`` up to date and prints the ten highest counts.  With ``run_seconds=None``
     the query stops once it has read everything delivered so far.  Calling again with the same ``root`` resumes."""
     order = [F.desc("count"), *_nulls_first(RETWEET_KEYS)]
-    snapshot = os.path.join(root, "snapshot")
+    table = os.path.join(root, "counts")
     query = jobs.running_counts_job(
-        P.retweets(posts_stream).select(*RETWEET_KEYS), RETWEET_KEYS, os.path.join(root, "checkpoint"), snapshot,
+        P.retweets(posts_stream).select(*RETWEET_KEYS), RETWEET_KEYS, os.path.join(root, "checkpoint"), table,
         also=runner.print_top(order), available_now=False, trigger_interval=trigger_interval)
     runner.run_for(query, run_seconds)
-    return R.ranked(runner.read_snapshot(posts_stream.sparkSession, snapshot, RANKED_COUNTS), order).select(
+    return R.ranked(read_buckets(posts_stream.sparkSession, table, RETWEET_COUNTS), order).select(
         "rank", *RETWEET_KEYS, "count")
 
 
@@ -189,9 +206,9 @@ def retweet_live_ranking(spark: SparkSession, base: str) -> DataFrame:
                                trigger_interval="1 second", run_seconds=None)
 
 
-def reply_counts_job(spark: SparkSession, posts_stream: DataFrame, checkpoint: str, snapshot: str) -> DataFrame:
-    jobs.running_counts_job(P.replies(posts_stream).select(*REPLY_KEYS), REPLY_KEYS, checkpoint, snapshot)
-    return runner.read_snapshot(spark, snapshot).select(*REPLY_KEYS, "count")
+def reply_counts_job(spark: SparkSession, posts_stream: DataFrame, checkpoint: str, table: str) -> DataFrame:
+    jobs.running_counts_job(P.replies(posts_stream).select(*REPLY_KEYS), REPLY_KEYS, checkpoint, table)
+    return read_buckets(spark, table, REPLY_COUNTS)
 
 
 def reply_running_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -358,15 +375,14 @@ def topic_retweet_top5(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     root, ckpt, out = _paths(spark, "topic_retweet_top5")
     payloads = _topic_payloads(spark, base, "retweets", root).select(*RETWEET_KEYS)
     jobs.running_counts_job(payloads, RETWEET_KEYS, ckpt, out)
-    snap = runner.read_snapshot(spark, out)
-    return top_payloads(snap, RETWEET_KEYS, k).select("rank", "post_id", "screen_name", "text", "count")
+    return top_payloads(read_buckets(spark, out, RETWEET_COUNTS), RETWEET_KEYS, k).select("rank", "post_id", "screen_name", "text", "count")
 
 
 def topic_reply_top5_with_text(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     root, ckpt, out = _paths(spark, "topic_reply_top5")
     payloads = _topic_payloads(spark, base, "replies", root).select(*REPLY_KEYS)
     jobs.running_counts_job(payloads, REPLY_KEYS, ckpt, out)
-    top = top_payloads(runner.read_snapshot(spark, out), REPLY_KEYS, k)
+    top = top_payloads(read_buckets(spark, out, REPLY_COUNTS), REPLY_KEYS, k)
     return attach_texts(top, read_table(spark, base, "post_texts")).select(
         "rank", "post_id", "screen_name", "count", "text")
 

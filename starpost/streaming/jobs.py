@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starpost.operators import posts as P
 from starpost.operators import windows as W
+from starpost.sinks.buckets import bucket_sink, read_buckets
 from starpost.sinks.files import OUTCOME, outcome, read_split
 from starpost.streaming import runner
 
@@ -55,13 +56,17 @@ def event_time_counts_job(rows: DataFrame, time_col: str, length: str, slide: st
 
 def open_windows(spark: SparkSession, checkpoint: str, keys: list[str]) -> DataFrame:
     """Windows that a stopped ``event_time_counts_job`` keeps in its state, with their counts so far."""
+    state = counts_in_state(spark, checkpoint, ["window", *keys])
+    return state.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *keys, "count")
+
+
+def counts_in_state(spark: SparkSession, checkpoint: str, keys: list[str]) -> DataFrame:
+    """Counts that a stopped counting job keeps in its state, by the ``keys`` of its grouping, in their order.
+
+    So a final report needs no other output of the job than its checkpoint."""
     state = spark.read.format("statestore").load(checkpoint)
-    # The state's key holds the window and then the keys, in the order of the grouping.
     parts = state.schema["key"].dataType.names
-    window = F.col(f"key.`{parts[0]}`")
-    return state.select(window["start"].alias("window_start"), window["end"].alias("window_end"),
-                        *[F.col(f"key.`{part}`").alias(name) for part, name in zip(parts[1:], keys)],
-                        F.col("value.count").alias("count"))
+    return state.select(*(F.col(f"key.`{part}`").alias(name) for part, name in zip(parts, keys, strict=True)), "value.count")
 
 
 def running_counts(payloads: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,20 +74,21 @@ def running_counts(payloads: DataFrame, keys: list[str]) -> DataFrame:
     return payloads.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_counts_job(payloads: DataFrame, keys: list[str], checkpoint: str, snapshot: str, also=None,
+def running_counts_job(payloads: DataFrame, keys: list[str], checkpoint: str, table: str, also=None,
                        available_now: bool = True, trigger_interval: str = "60 seconds"):
-    """Complete-mode running counts; every trigger replaces ``snapshot`` with all
-    payloads and their counts, then calls ``also`` with them."""
-    replace = runner.snapshot_sink(snapshot)
+    """Running counts in ``table`` (see ``sinks.buckets``); every trigger merges the payloads whose counts changed.
+
+    ``also`` is called afterwards with all payloads and their counts."""
+    counts = running_counts(payloads, keys)
+    merge = bucket_sink(table, keys)
 
     def write(batch, batch_id):
-        batch.persist()
-        for sink in (replace, *([also] if also else [])):
-            sink(batch, batch_id)
-        batch.unpersist()
+        merge(batch, batch_id)
+        if also:
+            also(read_buckets(batch.sparkSession, table, counts.schema), batch_id)
 
-    return runner.run(running_counts(payloads, keys), checkpoint, "complete", foreach_batch=write if also else replace,
-                      available_now=available_now, trigger_interval=trigger_interval)
+    return runner.run(counts, checkpoint, "update", foreach_batch=write, available_now=available_now,
+                      trigger_interval=trigger_interval)
 
 
 def append_job(rows: DataFrame, checkpoint: str, path: str, available_now: bool = True,

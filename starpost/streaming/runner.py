@@ -92,7 +92,8 @@ def snapshot_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
     """foreachBatch sink for complete-mode output: every trigger replaces the snapshot under ``path``.
 
     Triggers take turns writing to two folders, and each is marked complete only after its last row.  A write cut
-    short therefore never harms the snapshot before it.  Read with ``read_snapshot``."""
+    short therefore never harms the snapshot before it.  Read with ``read_json_snapshot`` or
+    from the folder that ``complete_snapshot`` names."""
     def write(batch: DataFrame, batch_id: int) -> None:
         turn = batch_id % 2
         batch.write.mode("overwrite").format(fmt).save(os.path.join(path, f"snapshot_{turn}"))
@@ -107,12 +108,6 @@ def complete_snapshot(spark: SparkSession, path: str) -> str:
     return os.path.join(path, f"snapshot_{marks.agg(F.max_by('turn', 'batch')).first()[0]}")
 
 
-def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """The newest complete parquet snapshot written by ``snapshot_sink``."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(complete_snapshot(spark, path))
-
-
 def read_json_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     """The newest complete JSON snapshot, read with a declared schema; malformed lines are dropped."""
     return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(complete_snapshot(spark, path))
