@@ -13,14 +13,14 @@ from starpost.llm.importance import importance_sample
 from starpost.llm.language import learn_profiles, predict_languages
 from starpost.llm.near_duplicates import near_duplicates
 from starpost.llm.packing import pack_sized, sizes
-from starpost.llm.secret_scan import BASE_RULES, span_list, with_findings
+from starpost.llm.secret_scan import BASE_RULES, ledger_folder, span_list, with_findings
 from starpost.llm.sharding import shard
 from starpost.llm.tokens import token_counts
 from starpost.llm.toxicity import grade_severity, learn_severity
 from starpost.llm.urls import Rule, judge_pages
 from starpost.llm.vector_codes import compress
 from starpost.llm.word_model import score_texts
-from starpost.session import stage, work_path
+from starpost.session import stage
 
 #: Least similarity, in hundredths, of documents that may not share a training sequence.
 SIMILAR = 80
@@ -63,7 +63,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by kind and the places of all spans."""
-    found = with_findings(read(spark, folder, "documents").select("doc_id", "text"), work_path(spark, "secret-ledger"))
+    found = with_findings(read(spark, folder, "documents").select("doc_id", "text"), ledger_folder(spark))
     base = F.filter("findings", lambda f: f["place"] < len(BASE_RULES))
     kinds = F.col("findings.kind")
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}")

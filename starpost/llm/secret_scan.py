@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starpost.session import stage
+from starpost.session import stage, work_path
 
 
 class Rule(NamedTuple):
@@ -38,6 +38,8 @@ BASE_RULES = (
 )
 RULES = (*BASE_RULES, Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1))
 
+LEDGER_SETTING = "spark.starpost.secrets.ledger"
+
 _FINDINGS = "array<struct<start:int, place:int, kind:string, until:int>>"
 _LEDGER = f"blob string, rules array<string>, findings {_FINDINGS}"
 
@@ -63,6 +65,21 @@ def _spans(rule: Rule, place: int) -> Column:
     return F.when(F.col("text").rlike(rule.pattern), walked).otherwise(F.expr(f"cast(array() as {_FINDINGS})"))
 
 
+def ledger_folder(spark: SparkSession) -> str:
+    """Folder of the ledger that the session setting ``spark.starpost.secrets.ledger`` names.
+
+    Jobs that share it scan only texts that none of them has seen.  Without the setting, each run starts a new one."""
+    return spark.conf.get(LEDGER_SETTING, None) or work_path(spark, "secret-ledger")
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``table`` has it."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_findings(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
                   into: str = "findings") -> DataFrame:
     """All rows and columns with a column ``into``: the secrets in ``text``, in order of their start.
@@ -95,8 +112,9 @@ def with_findings(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = R
                                  & (F.substring_index(key, "@", 1) == F.col("found.kind")))
                         & F.array_contains(kinds, F.col("found.kind")))
                  .groupBy("blob").agg(F.array_sort(F.collect_set("found")).alias("findings")), "secrets", "held")
-    return (documents.drop(into).withColumn("_blob", F.sha2(text, 256))
-            .join(held.withColumnsRenamed({"blob": "_blob", "findings": into}), "_blob", "left").drop("_blob")
+    blob = free_name(documents, "_blob")
+    return (documents.drop(into).withColumn(blob, F.sha2(text, 256))
+            .join(held.withColumnsRenamed({"blob": blob, "findings": into}), blob, "left").drop(blob)
             .withColumn(into, F.coalesce(into, F.expr(f"cast(array() as {_FINDINGS})"))))
 
 
