@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that its predecessor kept and the
 folder of the other tables.  All stages but the last return documents with the
 same columns; the last returns where their words lie in training sequences.
-Rows without an id pass all filters but the first.
+Rows without an id pass all filters but the first, and rows that share an id
+are dropped together.  Empty tables pass through all stages as empty tables.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from starpost.llm.decontamination import leaks
 from starpost.llm.near_duplicates import near_duplicates
 from starpost.llm.packing import pack
-from starpost.llm.secret_scan import redacted, with_findings
+from starpost.llm.secret_scan import free_name, ledger_folder, redacted, with_findings
 from starpost.llm.toxicity import learn_severity, without_toxic
-from starpost.session import stage, work_path
+from starpost.session import stage
 
 #: Least similarity of near-duplicates, in hundredths.
 SIMILAR = 80
@@ -44,11 +45,12 @@ def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str)
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets in their texts replaced and ``n_chars`` brought up to date."""
-    clean = with_findings(documents, work_path(spark, "secret-ledger"), into="_secrets")
-    clean = clean.withColumn("text", redacted(F.col("text"), F.col("_secrets")))
+    found = free_name(documents, "_secrets")
+    clean = with_findings(documents, ledger_folder(spark), into=found)
+    clean = clean.withColumn("text", redacted(F.col("text"), F.col(found)))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
-        clean = clean.withColumn("n_chars", F.when(F.size("_secrets") > 0, F.length("text").cast(kind))
+        clean = clean.withColumn("n_chars", F.when(F.size(found) > 0, F.length("text").cast(kind))
                                  .otherwise(F.col("n_chars")))
     return clean.select(*documents.columns)
 
