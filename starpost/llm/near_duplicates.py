@@ -11,7 +11,12 @@ words, and hashes of bands of full minima.
    estimate each similarity: the share of equal bit groups, corrected for
    groups that agree by chance.  Promising pairs are confirmed on full sets.
    A block returns only the links that join documents not yet joined.
-4. The links' connected components are the groups of near-duplicates.
+4. A large family is first compared within its blocks, each of which also
+   holds the family's guides, a few members drawn by hash.  That joins copies
+   of one text at a cost that grows with their number, not its square.
+   Documents that share a band but are still apart are then compared across
+   blocks, so no link is missed.
+5. The links' connected components are the groups of near-duplicates.
 
 With 32 bands of 6 minima, a pair of similarity 0.85 misses every band with
 probability 3e-7, and one of 0.8 with probability 6e-5.
@@ -36,6 +41,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 85
 #: Documents in one block of a family.
 BLOCK_ROWS = 256
+#: Documents of a large family that every one of its blocks holds, on average.
+GUIDES = 16
 #: How far below the threshold an estimate may lie, over four standard deviations.
 MARGIN = 0.12
 
@@ -96,9 +103,11 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links_within(threshold: int) -> Callable[[pa.Table], pa.Table]:
-    """A function that finds links enough to join all linked documents of two blocks (or of one)."""
+    """A function that finds links enough to join all linked documents of two blocks (or of one).
+
+    Documents with equal ``joined`` are in one group already."""
     def links(table: pa.Table) -> pa.Table:
-        ids, part = (table[c].to_numpy() for c in ("doc_id", "part"))
+        ids, part, joined = (table[c].to_numpy() for c in ("doc_id", "part", "joined"))
         sets = shingle_sets(table["text"].to_pylist(), SHINGLE_WORDS)
         signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(ids), -1)
         sizes = np.array([len(s) for s in sets])
@@ -106,7 +115,7 @@ def _links_within(threshold: int) -> Callable[[pa.Table], pa.Table]:
         starts = np.concatenate([[0], np.cumsum(sizes)])
         present = np.zeros(len(numbers), bool)
         across = part.min() != part.max()
-        group, found = np.arange(len(ids)), []
+        group, found = np.unique(joined, return_inverse=True)[1], []
         for i in range(len(ids) - 1):
             later = slice(i + 1, None)
             near = estimated_similarity(signatures[i], signatures[later]) >= threshold / 100 - MARGIN
@@ -157,7 +166,12 @@ def near_duplicates(documents: DataFrame, threshold: int = THRESHOLD) -> DataFra
     repeated = (usable.groupBy("doc_id").agg(F.min("set_id").alias("one"), F.max("set_id").alias("other"))
                 .where("one <> other").select("doc_id"))
     same_id = also.join(repeated, "doc_id").select("doc_id", "first_id")
-    joined = star_components(_links(docs, usable, families, threshold).union(same_id))
+    signed = usable.select("doc_id", "signature").dropDuplicates(["doc_id"])
+    members = _members(families)
+    joined = star_components(_links(docs, signed, _blocks_with_guides(members), threshold).union(same_id))
+    apart = _still_apart(members.where("parts > 1"), banded, joined)
+    if not apart.isEmpty():
+        joined = star_components(_links(docs, signed, _blocks_across(apart), threshold).union(joined))
     groups = (also.select("doc_id", "first_id").distinct()
               .join(joined.withColumnsRenamed({"node": "first_id", "component": "far"}), "first_id", "left")
               .select("doc_id", F.coalesce("far", "first_id").alias("component"))
@@ -168,16 +182,52 @@ def near_duplicates(documents: DataFrame, threshold: int = THRESHOLD) -> DataFra
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _links(docs: DataFrame, sketches: DataFrame, families: DataFrame, threshold: int) -> DataFrame:
-    """Links between the classes of each family, found block by block."""
+def _members(families: DataFrame) -> DataFrame:
+    """doc_id, family, and the number of blocks that the family fills."""
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
-    members = (families.join(sizes, "component")
-               .select(F.col("node").alias("doc_id"), "component", "parts",
-                       F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")))
-    signed = members.join(sketches.select("doc_id", "signature").dropDuplicates(["doc_id"]), "doc_id")
-    blocks = (docs.join(signed, "doc_id")
-              .select("doc_id", "text", "signature", "component", "part",
-                      F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-              .select("doc_id", "text", "signature", "part", "component",
-                      F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-    return blocks.groupBy("component", "low", "high").applyInArrow(_links_within(threshold), "a long, b long")
+    return families.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "parts")
+
+
+def _part(parts: str) -> F.Column:
+    return F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+
+
+def _blocks_with_guides(members: DataFrame) -> DataFrame:
+    """Every member in one block of its family, and the guides in all of them."""
+    guide = F.pmod(F.xxhash64("doc_id", F.lit("guide")), F.col("parts") * BLOCK_ROWS) < GUIDES
+    blocks = F.when(guide, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(_part("parts")))
+    return members.select("doc_id", "family", F.lit(0).alias("part"), F.col("doc_id").alias("joined"),
+                          F.explode(blocks).alias("low")).withColumn("high", F.col("low"))
+
+
+def _still_apart(members: DataFrame, banded: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members that share a band with a member of another group: doc_id, family, ``joined`` (their group) and ``main``
+    (whether that is the largest such group of the family).  Empty unless two groups of a family have to be compared."""
+    grouped = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "family", F.coalesce("component", "doc_id").alias("joined"))
+    by_band = banded.join(grouped, "doc_id")
+    mixed = by_band.groupBy("band").agg(F.min("joined").alias("one"), F.max("joined").alias("other")).where("one < other")
+    met = stage(by_band.join(mixed.select("band"), "band").select("doc_id", "family", "joined").distinct(),
+                "near-duplicates", "apart")
+    largest = (met.groupBy("family", "joined").agg(F.count("*").alias("n"))
+               .groupBy("family").agg(F.max_by("joined", F.struct("n", "joined")).alias("largest")))
+    return met.join(largest, "family").select("doc_id", "family", "joined", (F.col("joined") == F.col("largest")).alias("main"))
+
+
+def _blocks_across(apart: DataFrame) -> DataFrame:
+    """Pairs of blocks that bring together all members of different groups; the largest group never meets itself."""
+    sizes = apart.groupBy("family").agg(
+        F.ceil(F.count_if(~F.col("main")) / BLOCK_ROWS).cast("int").alias("small"),
+        F.ceil(F.count_if("main") / BLOCK_ROWS).cast("int").alias("large"))
+    part = F.when(F.col("main"), F.col("small") + _part("large")).otherwise(_part("small"))
+    last = F.when(F.col("main"), F.col("small")).otherwise(F.col("small") + F.col("large")) - 1
+    return (apart.join(sizes, "family")
+            .select("doc_id", "family", "joined", part.alias("part"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+            .select("doc_id", "family", "joined", "part", F.least("part", "other").alias("low"),
+                    F.greatest("part", "other").alias("high")))
+
+
+def _links(docs: DataFrame, signed: DataFrame, blocks: DataFrame, threshold: int) -> DataFrame:
+    """Links between the documents of each block, or of each pair of blocks."""
+    return (docs.join(blocks.join(signed, "doc_id"), "doc_id").groupBy("family", "low", "high")
+            .applyInArrow(_links_within(threshold), "a long, b long"))
