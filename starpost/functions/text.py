@@ -26,3 +26,8 @@ def double_text(col: Column) -> Column:
     an Arrow batch UDF; it is only applied to already aggregated rows.
     """
     return _shortest_double_text(col)
+
+
+def letter_words(text: Column) -> Column:
+    """The words of ``text``, which are its longest runs of letters, in lower case."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0)), F.lower)

@@ -56,6 +56,15 @@ def follow_filter(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
             .select("id", "ts", F.col("user.id_str").alias("author_id"), "involvement"))
 
 
+def without_deleted(posts: DataFrame, texts: DataFrame) -> DataFrame:
+    """``posts`` without those deleted at the source and without retweets that carry them.
+
+    ``texts`` has a row with a null text for each deleted post.  Posts that it doesn't know stay, and so do replies."""
+    gone = texts.where(F.col("text").isNull()).select(F.col("post_id").cast("string").alias("gone")).distinct()
+    return (posts.join(gone, F.col("id").cast("string") == F.col("gone"), "left_anti")
+            .join(gone, F.col("retweeted_status.id_str") == F.col("gone"), "left_anti"))
+
+
 def is_retweet() -> Column:
     return F.col("retweeted_status").isNotNull() & F.col("retweeted_status.id_str").isNotNull()
 

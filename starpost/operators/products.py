@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starpost.functions.text import letter_words
 from starpost.session import stage
 
 
@@ -68,8 +69,7 @@ def catalog_history(entries: DataFrame) -> DataFrame:
 def words_by_star(reviews: DataFrame) -> DataFrame:
     """How many low (below 3) and high (above 3) reviews hold each word, and the odds ratio of low to high, with half a
     review added to every count."""
-    text = F.concat_ws(" ", "summary", "review_text")
-    words = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0)), F.lower))
+    words = F.array_distinct(letter_words(F.concat_ws(" ", "summary", "review_text")))
     low, high = (F.col("overall") < 3).cast("long"), (F.col("overall") > 3).cast("long")
     # No word is empty, so the empty one counts every review.
     counts = stage(reviews.where(F.col("overall") != 3).select(

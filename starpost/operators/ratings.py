@@ -162,11 +162,10 @@ def latest_review_per_reviewer(reviews: DataFrame) -> DataFrame:
     """One current review per (reviewer, product): the largest review time wins,
     reviews without a time rank below any time, ties go to the larger line_id."""
     keyed = reviews.where(F.col("reviewer_id").isNotNull())
-    order_key = F.struct(F.col("review_ts").isNotNull().alias("has_ts"),
-                         F.col("review_ts").alias("ts"), F.col("line_id").alias("line_id"))
+    order_key = F.struct(F.col("review_seconds").isNotNull().alias("timed"), "review_seconds", "line_id")
     winner = keyed.groupBy("reviewer_id", F.col("asin").alias("prod_id")).agg(
-        F.max_by(F.struct("overall", "review_ts", "line_id"), order_key).alias("w"))
-    return winner.select("reviewer_id", "prod_id", "w.overall", "w.review_ts", "w.line_id")
+        F.max_by(F.struct("overall", "review_ts", "line_id", "review_seconds"), order_key).alias("w"))
+    return winner.select("reviewer_id", "prod_id", "w.overall", "w.review_ts", "w.line_id", "w.review_seconds")
 
 
 def catalog_title_conflicts(entries: DataFrame) -> DataFrame:

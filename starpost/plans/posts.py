@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starpost.operators import posts as P
 from starpost.operators.upsert import upsert
-from starpost.session import work_path
+from starpost.session import stage, work_path
 from starpost.sinks import files as K
 from starpost.sinks import topics as M
 from starpost.sources.tables import read_table
@@ -90,12 +90,27 @@ def account_reach(spark: SparkSession, base: str) -> DataFrame:
     return P.account_reach(read_table(spark, base, "accounts"), _posts(spark, base))
 
 
+def deleted_posts_purge(spark: SparkSession, base: str) -> DataFrame:
+    """Write the stored posts anew without deleted ones and their retweets, and list what was kept."""
+    kept = stage(P.without_deleted(_posts(spark, base), read_table(spark, base, "post_texts")), "deleted_posts_purge", "posts")
+    return kept.select("id", "ts", F.col("user.id_str").alias("author_id"), "text",
+                       F.col("retweeted_status.id_str").alias("retweeted_id"))
+
+
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 WATCHED_IDS_CTE = """
 WITH w AS (SELECT DISTINCT CAST(account_id AS VARCHAR) AS a FROM watchlist WHERE account_id IS NOT NULL)
 """
 
+KEPT_POSTS_SQL = """
+WITH gone AS (SELECT CAST(post_id AS VARCHAR) AS g FROM post_texts WHERE text IS NULL AND post_id IS NOT NULL)
+SELECT id, ts, "user".id_str AS author_id, text, retweeted_status.id_str AS retweeted_id
+FROM posts
+WHERE coalesce(CAST(id AS VARCHAR) NOT IN (SELECT g FROM gone), true)
+  AND coalesce(retweeted_status.id_str NOT IN (SELECT g FROM gone), true)
+"""
+
 WATCHED_AUTHOR_POSTS_SQL = WATCHED_IDS_CTE + """
 SELECT ts, id, "user".id_str AS author_id, "user".screen_name AS screen_name
 FROM posts

@@ -304,10 +304,10 @@ def catalog_category_ratings(spark: SparkSession, base: str) -> DataFrame:
 def review_upsert_latest(spark: SparkSession, base: str) -> DataFrame:
     """Upsert the current review per (reviewer, product) into a review table."""
     latest = R.latest_review_per_reviewer(_typed_reviews(
-        spark, base, "line_id", "reviewer_id", "asin", "overall", "review_ts"))
+        spark, base, "line_id", "reviewer_id", "asin", "overall", "review_ts", "review_seconds"))
     table = os.path.join(work_path(spark, "review_upsert_latest"), "reviews")
-    order = [F.col("review_ts").isNotNull(), F.col("review_ts"), F.col("line_id")]
-    return upsert(spark, table, latest, ["reviewer_id", "prod_id"], order)
+    order = [F.col("review_seconds").isNotNull(), F.col("review_seconds"), F.col("line_id")]
+    return upsert(spark, table, latest, ["reviewer_id", "prod_id"], order).drop("review_seconds")
 
 
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)

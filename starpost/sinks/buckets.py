@@ -24,6 +24,11 @@ def _places(spark: SparkSession, path: str) -> tuple[int, dict[int, int]]:
     return last, {row.bucket: row.turn for row in stored if row.batch == last and row.bucket is not None}
 
 
+def last_merge(spark: SparkSession, path: str) -> int:
+    """Number of the last batch merged into the table under ``path``, -1 if there is none."""
+    return _places(spark, path)[0]
+
+
 def _read(spark: SparkSession, path: str, schema: StructType | str, places: dict[int, int]) -> DataFrame:
     if not places:
         return spark.createDataFrame([], schema)

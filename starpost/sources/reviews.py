@@ -26,8 +26,8 @@ def classify_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
     """Add ``status`` and the typed review columns to each raw line.
 
     Added columns: status, asin, overall, reviewer_id, helpful_votes,
-    total_votes, review_ts, summary, review_text.  Typed columns are null for
-    lines that are not valid reviews.
+    total_votes, review_seconds (the time as given), review_ts, summary,
+    review_text.  Typed columns are null for lines that are not valid reviews.
     """
     text = J.strip_text(F.col(line_col))
     staged = lines.withColumn("_text", text).withColumn("_v", J.parse_object(F.col("_text")))
@@ -59,6 +59,7 @@ def classify_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
         F.when(valid, J.string_at(v, "$.reviewerID")).alias("reviewer_id"),
         F.when(valid & helpful_ok, helpful_0).alias("helpful_votes"),
         F.when(valid & helpful_ok, helpful_1).alias("total_votes"),
+        F.when(valid, seconds).alias("review_seconds"),
         F.when(valid & seconds.between(*YEARS_1_TO_9999), F.timestamp_seconds(seconds)).alias("review_ts"),
         F.when(valid, J.string_at(v, "$.summary")).alias("summary"),
         F.when(valid, J.string_at(v, "$.reviewText")).alias("review_text"),
@@ -68,7 +69,7 @@ def classify_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
 def valid_reviews(lines: DataFrame, columns: list[str] | None = None, line_col: str = "line") -> DataFrame:
     """Only the valid reviews, typed.  ``columns`` names those to build; the rest of a line is then never decoded.
     By default: the input columns (minus the raw line), asin, overall, reviewer_id, helpful_votes, total_votes,
-    review_ts, summary and review_text."""
+    review_seconds, review_ts, summary and review_text."""
     typed = classify_review_lines(lines, line_col)
     keep = columns or [c for c in typed.columns if c not in ("status", line_col)]
     return keep_where(typed.select("status", *keep), F.col("status") == "valid", keep)
