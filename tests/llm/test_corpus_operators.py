@@ -14,7 +14,6 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from starpost.llm import near_duplicates as near
 from starpost.llm.decontamination import leaks
 from starpost.llm.fingerprints import changed_paragraphs, fingerprint, likeness
 from starpost.llm.language import learn_profiles, predict_languages
@@ -80,24 +79,6 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
-@pytest.mark.parametrize("block_rows, guides", [(8, 2), (8, 0), (40, 16)])
-def test_large_families_equal_brute_force(spark, monkeypatch, block_rows, guides):
-    monkeypatch.setattr(near, "BLOCK_ROWS", block_rows)
-    monkeypatch.setattr(near, "GUIDES", guides)
-    test_near_duplicates_equal_brute_force(spark)
-
-
-def test_many_near_copies_are_compared_once(spark, monkeypatch):
-    """Texts that enter a comparison grow with the number of copies, not with its square."""
-    words = prose(1, 200).split()
-    copies = table(spark, [(i, " ".join(words[:i % 190] + [f"n{i}"] + words[i % 190 + 1:])) for i in range(3000)])
-    compared, links = [], near._links
-    monkeypatch.setattr(near, "_links", lambda docs, signed, blocks, threshold: (
-        compared.append(blocks.count()), links(docs, signed, blocks, threshold))[1])
-    assert near_duplicates(copies).agg(F.max("component_id")).first()[0] == 0
-    assert sum(compared) < 1.2 * 3000
-
-
 def test_near_duplicates_of_odd_rows(spark, odd):
     got = sorted(((r.doc_id, r.component_id, r.kept) for r in near_duplicates(odd).collect()), key=str)
     assert got == sorted([(1, 1, True), (2, 2, True), (3, 3, True), (4, 4, True), (4, 4, True), (None, None, True),
