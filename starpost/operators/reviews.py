@@ -87,3 +87,42 @@ def search_reviews(reviews: DataFrame, phrase: str, k: int = 20) -> DataFrame:
         hit |= F.col(n) > 0
     hits = counted.where(hit).select("line_id", "prod_id", score.alias("score"))
     return first_ranked(hits, k, [F.round("score", 9).desc(), F.asc("line_id")]).select("rank", "line_id", "prod_id", "score")
+
+
+def reviewers_in_step(reviews: DataFrame, days: int = 7, min_products: int = 2) -> DataFrame:
+    """Pairs of reviewers who reviewed at least ``min_products`` same products, each within ``days`` of each other.
+
+    ``reviews`` has asin, reviewer_id and review_seconds; rows without a reviewer or time are left out.  Returns
+    reviewer_a, reviewer_b (in binary order) and products, the number of products they met on.
+
+    Two reviewers who meet on ``min_products`` products also meet on one that isn't among the ``min_products - 1`` most
+    popular ones of either.  So only meetings on those others are looked for first, which leaves out nearly all who
+    reviewed just what everybody did; the pairs found are then compared on all their products."""
+    if days < 1 or min_products < 1:
+        raise ValueError("days and min_products must be 1 at least")
+    span, job = days * 86_400, "reviewers_in_step"
+    # Times at most a span apart lie in the same cell or in neighbouring ones.
+    visits = stage(reviews.where(F.col("reviewer_id").isNotNull() & F.col("review_seconds").isNotNull())
+                   .select("asin", F.col("reviewer_id").alias("who"), F.col("review_seconds").alias("at"),
+                           F.expr(f"review_seconds div {span}").alias("cell")).distinct(), job, "visits")
+    popular = visits.groupBy("asin").agg(F.count_distinct("who").alias("reviewers"))
+    place = F.row_number().over(Window.partitionBy("who").orderBy(F.desc("reviewers"), "asin"))
+    telling = (visits.select("who", "asin").distinct().join(popular, "asin").withColumn("place", place)
+               .where(F.col("place") >= min_products).select("who", "asin"))
+    some = stage(visits.join(telling, ["who", "asin"]), job, "telling")
+
+    def near(first: DataFrame, second: DataFrame, keys: list[str]) -> DataFrame:
+        """Rows of ``first`` and ``second`` with equal ``keys`` and times (at, at_b) at most a span apart."""
+        cells = F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("cell")
+        spread = first.select(*(c for c in first.columns if c != "cell"), cells)
+        return spread.join(second, [*keys, "cell"]).where(F.abs(F.col("at") - F.col("at_b")) <= span)
+
+    def named(rows: DataFrame, who: str, at: str) -> DataFrame:
+        return rows.select("asin", F.col("who").alias(who), F.col("at").alias(at), "cell")
+
+    met = near(named(some, "reviewer_a", "at"), named(some, "reviewer_b", "at_b"), ["asin"])
+    pairs = met.where(F.col("reviewer_a") < F.col("reviewer_b")).select("reviewer_a", "reviewer_b").distinct()
+    together = near(pairs.join(named(visits, "reviewer_a", "at"), "reviewer_a"), named(visits, "reviewer_b", "at_b"),
+                    ["reviewer_b", "asin"])
+    return (together.select("reviewer_a", "reviewer_b", "asin").distinct().groupBy("reviewer_a", "reviewer_b")
+            .agg(F.count(F.lit(1)).alias("products")).where(F.col("products") >= min_products))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starpost.operators import posts as P
+from starpost.operators.responses import audience_overlap
 from starpost.operators.upsert import upsert
 from starpost.session import stage, work_path
 from starpost.sinks import files as K
@@ -97,6 +98,11 @@ def deleted_posts_purge(spark: SparkSession, base: str) -> DataFrame:
                        F.col("retweeted_status.id_str").alias("retweeted_id"))
 
 
+def watched_audience_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """How far every two watched accounts share the accounts that retweet or reply to them."""
+    return audience_overlap(_posts(spark, base), read_table(spark, base, "watchlist"))
+
+
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 WATCHED_IDS_CTE = """
@@ -182,3 +188,15 @@ SELECT a.account_id, coalesce(l.nm, a.screen_name) AS screen_name, l.ts AS last_
        coalesce(l.nm, a.screen_name) IS DISTINCT FROM a.screen_name AS changed
 FROM accounts a LEFT JOIN l ON l.k = CAST(a.account_id AS VARCHAR)
 """
+
+AUDIENCE_OVERLAP_SQL = """
+WITH r AS (SELECT "user".id_str AS m, unnest([retweeted_status."user".id_str, in_reply_to_user_id_str]) AS w FROM posts),
+audience AS (SELECT DISTINCT account_id AS w, m FROM r JOIN watchlist ON r.w = CAST(account_id AS VARCHAR) WHERE m <> r.w),
+pairs AS (SELECT DISTINCT a.account_id AS a, b.account_id AS b FROM watchlist a JOIN watchlist b ON a.account_id < b.account_id),
+counts AS (
+  SELECT a, b, (SELECT count(*) FROM audience WHERE w = a) AS n_a, (SELECT count(*) FROM audience WHERE w = b) AS n_b,
+         (SELECT count(*) FROM audience x JOIN audience y USING (m) WHERE x.w = a AND y.w = b) AS n FROM pairs)
+SELECT a AS account_a, b AS account_b, n_a AS audience_a, n_b AS audience_b, n AS shared,
+       n / nullif(n_a + n_b - n, 0) AS overlap
+FROM counts
+"""

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from starpost.functions import jsontypes as J
 from starpost.functions.text import double_text
 from starpost.operators import ratings as R
+from starpost.operators.title_index import search_titles, store_titles
 from starpost.operators.upsert import upsert
 from starpost.session import stage, work_path
 from starpost.sinks import files as K
+from starpost.sinks.bucketed import write_bucketed
 from starpost.sources import catalog as C
 from starpost.sources import reviews as V
 from starpost.sources.tables import read_table
@@ -170,6 +172,17 @@ def rated_products_drop_untitled(spark: SparkSession, base: str) -> DataFrame:
     return rated_products_job(spark, entries_from(spark, base), means_from(spark, base), out, "drop")
 
 
+RATING_BUCKETS = 256
+
+
+def store_for_joins(spark: SparkSession, base: str, folder: str, buckets: int = RATING_BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """Catalog entries and mean ratings, stored under ``folder`` in matching buckets by product.
+
+    ``operators.ratings.rated_products`` and ``catalog_rating_full_join`` join them without a shuffle, as often as needed."""
+    return (write_bucketed(entries_from(spark, base).select("prod_id", "name"), f"{folder}/entries", "prod_id", buckets),
+            write_bucketed(means_from(spark, base), f"{folder}/means", "prod_id", buckets))
+
+
 def catalog_rating_full_join(spark: SparkSession, base: str) -> DataFrame:
     return R.catalog_rating_full_join(entries_from(spark, base), means_from(spark, base))
 
@@ -247,6 +260,15 @@ def title_search_like_first20(spark: SparkSession, base: str, term: str = DEFAUL
     return top.select("rank", "prod_id", "name", "rating")
 
 
+def title_search_indexed(spark: SparkSession, base: str, term: str = DEFAULT_REGEX_TERM) -> DataFrame:
+    """Store an index of the rated products' titles and search it for a regular expression.
+
+    Later searches go on with ``title_index.search_titles`` on the same folder and read a few blocks each."""
+    index = work_path(spark, "title_search_indexed")
+    store_titles(rated_for_search(spark, base, "keep"), index)
+    return search_titles(spark, index, term)
+
+
 def search_report_lines(hits: DataFrame) -> DataFrame:
     """'ProdId: <id>, Name: <name>, Rating: <rating>' per hit."""
     return hits.select(F.concat(F.lit("ProdId: "), F.col("prod_id"), F.lit(", Name: "), F.col("name"),

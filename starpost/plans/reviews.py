@@ -41,8 +41,24 @@ def rating_changes_by_file(spark: SparkSession, base: str, table: str | None = N
     return load_review_files(read_table(spark, base, "review_lines"), table or work_path(spark, "rating_changes_by_file"))
 
 
+def reviewers_in_step(spark: SparkSession, base: str) -> DataFrame:
+    """Reviewers who keep reviewing the same products within days of each other, a sign of arranged reviews."""
+    return R.reviewers_in_step(_reviews(spark, base, "asin", "reviewer_id", "review_seconds"))
+
+
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
+REVIEWERS_IN_STEP_SQL = VALID_REVIEWS_CTE + """
+, visits AS (
+  SELECT DISTINCT asin, reviewer_id, CAST(s->>'$.unixReviewTime' AS BIGINT) AS t FROM valid
+  WHERE reviewer_id IS NOT NULL AND json_type(s, '$.unixReviewTime') IN ('UBIGINT', 'BIGINT')
+)
+SELECT a.reviewer_id AS reviewer_a, b.reviewer_id AS reviewer_b, count(DISTINCT asin) AS products
+FROM visits a JOIN visits b USING (asin)
+WHERE a.reviewer_id < b.reviewer_id AND abs(a.t - b.t) <= 7 * 86400
+GROUP BY ALL HAVING count(DISTINCT asin) >= 2
+"""
+
 REVIEWER_RETENTION_SQL = VALID_REVIEWS_CTE + """
 , months AS (
   SELECT DISTINCT reviewer_id, CAST(date_trunc('month', review_ts) AS DATE) AS m FROM valid

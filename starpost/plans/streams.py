@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starpost.operators import posts as P
 from starpost.operators import ratings as R
 from starpost.operators import windows as W
+from starpost.operators.responses import early_responses, response_marks
 from starpost.session import work_path
 from starpost.sinks import files as K
 from starpost.sinks.buckets import read_buckets
@@ -283,6 +284,25 @@ def post_dedup_stream(spark: SparkSession, base: str) -> DataFrame:
     return dedup_posts_job(_post_stream(spark, base), root, os.path.join(root, "posts"))
 
 
+def log_responses(posts: DataFrame, root: str, available_now: bool = True) -> DataFrame:
+    """Log what a post stream says about arrivals, replies and retweets, and return the log for ``early_responses``.
+
+    Each micro-batch logs its own marks and readers combine them, so delivery in another order or in other batches gives
+    the same result.  Calling again with the same ``root`` resumes.  With ``available_now=False`` the stream goes on, and the
+    log can be read at any time, also to report posts whose time ran out while nothing arrived."""
+    log = os.path.join(root, "marks")
+    runner.run(posts, os.path.join(root, "checkpoint"), "append", foreach_batch=runner.partial_sink(log, response_marks),
+               available_now=available_now)
+    schema = "post_id long, ts timestamp, arrivals long, replies long, retweets long"
+    posts.sparkSession.createDataFrame([], schema).write.mode("overwrite").parquet(os.path.join(log, f"{runner.BATCH_COL}=-1"))
+    return posts.sparkSession.read.schema(schema).parquet(log)
+
+
+def post_early_response(spark: SparkSession, base: str) -> DataFrame:
+    """Replies and retweets that each post draws in its first 30 minutes in the stream."""
+    return early_responses(log_responses(_post_stream(spark, base), work_path(spark, "post_early_response")))
+
+
 def busy_parents(posts: DataFrame, share: int = 1000) -> list[int]:
     """Ids of posts that drew more than one in ``share`` of all replies, so never more than ``share`` ids."""
     replies = posts.where(F.col("in_reply_to_status_id").isNotNull())
@@ -488,3 +508,13 @@ SELECT to_timestamp(s) AS window_start, CAST(rank AS INTEGER) AS rank, tag, coun
   SELECT *, row_number() OVER (PARTITION BY s ORDER BY count DESC, tag) AS rank FROM c)
 WHERE rank <= 10
 """
+
+EARLY_RESPONSES_SQL = """
+WITH a AS (SELECT id, min(ts) AS arrived_ts FROM posts WHERE id IS NOT NULL GROUP BY id),
+r AS (SELECT CAST(in_reply_to_status_id AS VARCHAR) AS post, ts, 1 AS reply, 0 AS retweet FROM posts
+      UNION ALL SELECT retweeted_status.id_str, ts, 0, 1 FROM posts)
+SELECT id AS post_id, arrived_ts, CAST(coalesce(sum(reply), 0) AS BIGINT) AS replies,
+       CAST(coalesce(sum(retweet), 0) AS BIGINT) AS retweets, min(ts) AS first_response_ts
+FROM a LEFT JOIN r ON post = CAST(id AS VARCHAR) AND ts BETWEEN arrived_ts AND arrived_ts + INTERVAL 30 MINUTES
+GROUP BY id, arrived_ts
+"""
