@@ -10,11 +10,18 @@ from starpost.plans import ratings as PR
 
 text = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30)
 value = st.one_of(st.none(), st.booleans(), st.integers(min_value=-2**70, max_value=2**70),
-                  st.floats(allow_nan=False), text, st.lists(text, max_size=3))
+                  st.floats(allow_nan=False, allow_infinity=False), text, st.lists(text, max_size=3))
 record = st.fixed_dictionaries({}, optional={"asin": value, "title": value, "price": value,
                                              "extra": st.dictionaries(text, value, max_size=2)})
 
 
+def test_infinity_and_nan_are_no_literals(spark):
+    """Python prints them as the names ``inf`` and ``nan``, so such lines are set aside."""
+    lines = [(repr({"asin": v}),) for v in (float("inf"), float("-inf"), float("nan"))]
+    df = spark.createDataFrame(lines, "line string").select(L.dict_fields(F.col("line"), ["asin"]).alias("d"))
+    assert [r.decoded for r in df.select("d.decoded").collect()] == [False] * 3
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(record, min_size=1, max_size=40))
 def test_repr_of_a_dict_decodes_back(spark, records):
