@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starpost.functions.text import letter_words
+from starpost.operators.learn import dense_index
 from starpost.operators.ratings import first_ranked
 from starpost.session import stage
 
 #: Seconds of one part of a product's history, so that a busy product is spread over many tasks.
 SPAN = 30 * 86_400
+#: Reviews of the same product and time that one task compares with each other, about.
+COMPARISONS_PER_TASK = 4_000_000
 
 
 def rating_shifts(reviews: DataFrame) -> DataFrame:
@@ -95,34 +100,29 @@ def reviewers_in_step(reviews: DataFrame, days: int = 7, min_products: int = 2)
     ``reviews`` has asin, reviewer_id and review_seconds; rows without a reviewer or time are left out.  Returns
     reviewer_a, reviewer_b (in binary order) and products, the number of products they met on.
 
-    Two reviewers who meet on ``min_products`` products also meet on one that isn't among the ``min_products - 1`` most
-    popular ones of either.  So only meetings on those others are looked for first, which leaves out nearly all who
-    reviewed just what everybody did; the pairs found are then compared on all their products."""
+    Every meeting is found once, as three numbers, and shuffled once.  Meetings can grow with the square of a product's
+    reviews, so the number of tasks follows the number of comparisons, not the size of the reviews."""
     if days < 1 or min_products < 1:
         raise ValueError("days and min_products must be 1 at least")
     span, job = days * 86_400, "reviewers_in_step"
+    named = stage(reviews.where(F.col("reviewer_id").isNotNull() & F.col("review_seconds").isNotNull())
+                  .select("asin", F.col("reviewer_id").alias("who"), F.col("review_seconds").alias("at")).distinct(), job, "named")
+    reviewers = dense_index(named, "who", "reviewer")
     # Times at most a span apart lie in the same cell or in neighbouring ones.
-    visits = stage(reviews.where(F.col("reviewer_id").isNotNull() & F.col("review_seconds").isNotNull())
-                   .select("asin", F.col("reviewer_id").alias("who"), F.col("review_seconds").alias("at"),
-                           F.expr(f"review_seconds div {span}").alias("cell")).distinct(), job, "visits")
-    popular = visits.groupBy("asin").agg(F.count_distinct("who").alias("reviewers"))
-    place = F.row_number().over(Window.partitionBy("who").orderBy(F.desc("reviewers"), "asin"))
-    telling = (visits.select("who", "asin").distinct().join(popular, "asin").withColumn("place", place)
-               .where(F.col("place") >= min_products).select("who", "asin"))
-    some = stage(visits.join(telling, ["who", "asin"]), job, "telling")
-
-    def near(first: DataFrame, second: DataFrame, keys: list[str]) -> DataFrame:
-        """Rows of ``first`` and ``second`` with equal ``keys`` and times (at, at_b) at most a span apart."""
-        cells = F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("cell")
-        spread = first.select(*(c for c in first.columns if c != "cell"), cells)
-        return spread.join(second, [*keys, "cell"]).where(F.abs(F.col("at") - F.col("at_b")) <= span)
-
-    def named(rows: DataFrame, who: str, at: str) -> DataFrame:
-        return rows.select("asin", F.col("who").alias(who), F.col("at").alias(at), "cell")
-
-    met = near(named(some, "reviewer_a", "at"), named(some, "reviewer_b", "at_b"), ["asin"])
-    pairs = met.where(F.col("reviewer_a") < F.col("reviewer_b")).select("reviewer_a", "reviewer_b").distinct()
-    together = near(pairs.join(named(visits, "reviewer_a", "at"), "reviewer_a"), named(visits, "reviewer_b", "at_b"),
-                    ["reviewer_b", "asin"])
-    return (together.select("reviewer_a", "reviewer_b", "asin").distinct().groupBy("reviewer_a", "reviewer_b")
-            .agg(F.count(F.lit(1)).alias("products")).where(F.col("products") >= min_products))
+    visits = stage(named.join(reviewers, "who").join(dense_index(named, "asin", "product"), "asin")
+                   .select("product", "reviewer", "at", F.expr(f"at div {span}").alias("cell")), job, "visits")
+    cells = visits.groupBy("product", "cell").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    comparisons = cells.agg(F.sum(2 * F.col("n") * F.col("n"))).first()[0] or 0
+    tasks = max(visits.sparkSession.sparkContext.defaultParallelism, math.ceil(comparisons / COMPARISONS_PER_TASK))
+
+    earlier = visits.select("product", F.col("reviewer").alias("one"), F.col("at").alias("since"),
+                            F.explode(F.array(F.col("cell"), F.col("cell") + 1)).alias("cell"))
+    one, other, wait = F.col("one"), F.col("reviewer"), F.col("at") - F.col("since")
+    meets = (one != other) & wait.between(0, span) & ((wait > 0) | (one < other))
+    met = (earlier.repartition(tasks, "product", "cell").join(visits.repartition(tasks, "product", "cell"), ["product", "cell"])
+           .where(meets).select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"), "product"))
+    pairs = (met.repartition(tasks, "a", "b").distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("products"))
+             .where(F.col("products") >= min_products))
+    first, second = (reviewers.select(F.col("reviewer").alias(key), F.col("who").alias(f"who_{key}")) for key in ("a", "b"))
+    return pairs.join(first, "a").join(second, "b").select(
+        F.least("who_a", "who_b").alias("reviewer_a"), F.greatest("who_a", "who_b").alias("reviewer_b"), "products")

@@ -3,6 +3,7 @@
 import datetime
 import itertools
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -73,3 +74,12 @@ def test_reviewers_in_step_equal_all_pairs(spark, days, least):
     df = spark.createDataFrame(data, "reviewer_id string, asin string, review_seconds long")
     assert rows(R.reviewers_in_step(df, days, least).collect()) == rows(in_step(set(data), days, least))
     assert R.reviewers_in_step(df.limit(0), days, least).collect() == []
+
+
+def test_meetings_on_a_popular_product_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(R, "COMPARISONS_PER_TASK", 100)
+    data = [(f"r{i:02}", asin, i * 3_600) for i in range(60) for asin in ("hit", f"rare{i % 20}")]
+    pairs = R.reviewers_in_step(spark.createDataFrame(data, "reviewer_id string, asin string, review_seconds long"))
+    assert rows(pairs.collect()) == rows(in_step(set(data), 7, 2))
+    plan = pairs._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(a#\d+, b#\d+, (\d+)\)", plan).group(1) == "76"  # 7,560 comparisons
