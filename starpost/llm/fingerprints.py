op1_fingerprints: digest each text once for root and leaves

Symptom: Fingerprints of 0.51 GB of documents and their edited versions took 614 CPU seconds a GB.
Evidence: Root and short leaves both used the written-out digests, the root inside a nested transform, where Spark does not share steps. So every run of words was cut and digested twice, and a regular expression then shortened the digests.
Fix: One transform over the sections gives the section's digest and its short leaves together; Spark runs it once a text. Fingerprints are the same as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1017 -> 590 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 41 -> 17 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7054 -> 3787 s, shuffle 10.45 -> 10.45 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 12.21 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 137 -> 137 MB; with hot keys, at 0.6 GB of input CPU 462 -> 336 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -31,16 +31,16 @@ def fingerprint(text: Column) -> Column:
     leaves = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n", -1), lambda section: F.transform(
         F.split(section, "\n", -1), lambda paragraph: F.transform(
             F.regexp_extract_all(paragraph, F.lit(_RUN), 0), _digest)))
-    written = F.array_join(F.transform(leaves, lambda section: F.array_join(
-        F.transform(section, lambda runs: F.array_join(runs, "")), ".")), "/")
-    return F.concat_ws(":", _root(written), F.regexp_replace(written, "([0-9a-f]{8})[0-9a-f]{56}", "$1"))
+    # Digests and short leaves come from the same step, so Spark digests the text once for both.
+    sections = F.transform(leaves, lambda section: F.struct(
+        _node(F.transform(section, lambda runs: _digest(F.array_join(runs, "")))).alias("digest"),
+        F.array_join(F.transform(section, _shortened), ".").alias("leaves")))
+    return F.concat_ws(":", F.substring(_node(sections["digest"]), 1, 32), F.array_join(sections["leaves"], "/"))
 
 
-def _root(written: Column) -> Column:
-    """Root digest of full leaves, written in the order and with the marks of a fingerprint."""
-    sections = F.transform(F.split(written, "/", -1), lambda section: _node(
-        F.transform(F.split(section, r"\.", -1), lambda runs: _digest(runs))))
-    return F.substring(_node(sections), 1, 32)
+def _shortened(runs: Column) -> Column:
+    """The leaves of a paragraph in order, with 32 bits of each."""
+    return F.array_join(F.transform(runs, lambda leaf: F.substring(leaf, 1, 8)), "")
 
 
 def _leaves(of: Column) -> Column:

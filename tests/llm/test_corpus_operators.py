@@ -100,6 +100,34 @@ def test_fingerprints_show_equality_and_edits(spark):
     assert got[3].near == 0 and got[4].near == 1 and got[5].a != got[5].b and got[6].near == 0
 
 
+def tree(text):
+    """The fingerprint in plain Python."""
+    def sha(x):
+        return hashlib.sha256(x.encode()).hexdigest()
+
+    leaves = [[[sha(run) for run in re.findall(r"(?:\s*\S+){1,8}\s*|\s+", paragraph, re.ASCII)]
+               for paragraph in section.split("\n")] for section in (text or "").split("\n\n")]
+    root = sha(",".join(sha(",".join(sha("".join(runs)) for runs in section)) for section in leaves))
+    return f"{root[:32]}:" + "/".join(".".join("".join(x[:8] for x in runs) for runs in section) for section in leaves)
+
+
+def run_once(df):
+    """What Spark computes once a row although the last projection uses it several times."""
+    found = df.sparkSession._jvm.org.apache.spark.sql.catalyst.expressions.EquivalentExpressions(False)
+    columns = df._jdf.queryExecution().optimizedPlan().expressions()
+    for i in range(columns.size()):
+        found.addExprTree(columns.apply(i), getattr(found, "addExprTree$default$2")())
+    return found.getCommonSubexpressions().mkString("\n")
+
+
+def test_fingerprints_equal_a_plain_tree_and_digest_a_text_once(spark):
+    texts = [None, "", " ", "\n", "\n\n", "\n\n\n", "a", " a b ", "a\n\n\nb\n", "a/b.c:d\n.\n\n/", "\u00a0é\t漢字 \r\n x",
+             prose(1, 8), prose(2, 9), prose(3, 16) + " ", prose(4, 70) + "\n" + prose(5, 3) + "\n\n" + prose(6, 40)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select("text", fingerprint(F.col("text")).alias("print"))
+    assert [r.print for r in df.collect()] == [tree(t) for t in texts]
+    assert "regexp_extract_all" in run_once(df)
+
+
 @pytest.mark.parametrize("short", [lambda b: xxhash.xxh64_intdigest(b, 42) >> 32, lambda b: hashlib.sha256(b).digest()[:4]])
 def test_roots_differ_where_short_digests_agree(spark, short):
     met = {}
