op1_fingerprints: read the leaves of each fingerprint once

Symptom: With texts digested once, fingerprints of 0.51 GB of documents and their edited versions still took 354 CPU seconds a GB.
Evidence: likeness() compared leaves in a branch of a condition. Spark does not share steps inside branches, so the two comparisons a row read leaves out of fingerprints eight times instead of three.
Fix: likeness() takes the greater of "equal roots" and the shared part, without branches, so each fingerprint's leaves are read once for all comparisons. Values are the same, also for null fingerprints.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1017 -> 590 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 41 -> 17 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7054 -> 3787 s, shuffle 10.45 -> 10.45 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 12.21 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 137 -> 137 MB; with hot keys, at 0.6 GB of input CPU 462 -> 336 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -50,8 +50,9 @@ def _leaves(of: Column) -> Column:
 def likeness(one: Column, other: Column) -> Column:
     """Share of the leaves of two fingerprints that both have, from 0 to 1; 1 for equal roots."""
     a, b = _leaves(one), _leaves(other)
-    return F.when(F.substring_index(one, ":", 1) == F.substring_index(other, ":", 1), 1.0).otherwise(
-        2.0 * F.size(F.array_intersect(a, b)) / F.greatest(F.size(a) + F.size(b), F.lit(1)))
+    equal = F.substring_index(one, ":", 1) == F.substring_index(other, ":", 1)
+    # Not as branches of a condition: Spark reads the leaves once for all their uses only where every row needs them.
+    return F.greatest(equal.cast("double"), 2.0 * F.size(F.array_intersect(a, b)) / F.greatest(F.size(a) + F.size(b), F.lit(1)))
 
 
 def changed_paragraphs(one: Column, other: Column) -> Column:

@@ -128,6 +128,15 @@ def test_fingerprints_equal_a_plain_tree_and_digest_a_text_once(spark):
     assert "regexp_extract_all" in run_once(df)
 
 
+def test_likeness_reads_the_leaves_of_a_fingerprint_once(spark):
+    a, b, c = "0" * 32 + ":" + "aaaaaaaabbbbbbbb.aaaaaaaa", "1" * 32 + ":bbbbbbbb/cccccccc", "2" * 32 + ":"
+    rows = [(a, a, b), (a, b, c), (b, a, b), (c, c, a), (a, a[:32] + ":cccccccc", None), (None, a, None), (c, "3" * 32 + ":.", b)]
+    df = spark.createDataFrame(rows, "x string, y string, z string").select(
+        likeness(F.col("x"), F.col("y")), likeness(F.col("x"), F.col("z")))
+    assert [tuple(r) for r in df.collect()] == [(1, 0.5), (0.5, 0), (0.5, 1), (1, 0), (1, None), (None, None), (0, 0)]
+    assert sorted(re.findall(r"^array_distinct\(regexp_extract_all\(substring_index\((\w)#", run_once(df), re.M)) == ["x", "y", "z"]
+
+
 @pytest.mark.parametrize("short", [lambda b: xxhash.xxh64_intdigest(b, 42) >> 32, lambda b: hashlib.sha256(b).digest()[:4]])
 def test_roots_differ_where_short_digests_agree(spark, short):
     met = {}
