@@ -121,8 +121,10 @@ def reviewers_in_step(reviews: DataFrame, days: int = 7, min_products: int = 2)
     meets = (one != other) & wait.between(0, span) & ((wait > 0) | (one < other))
     met = (earlier.repartition(tasks, "product", "cell").join(visits.repartition(tasks, "product", "cell"), ["product", "cell"])
            .where(meets).select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"), "product"))
-    pairs = (met.repartition(tasks, "a", "b").distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("products"))
-             .where(F.col("products") >= min_products))
+    # Most pairs meet once. Numbering a pair's products takes one sort of the meetings, and only pairs with enough are grouped.
+    nth = F.dense_rank().over(Window.partitionBy("a", "b").orderBy("product"))
+    pairs = (met.repartition(tasks, "a", "b").withColumn("nth", nth).where(F.col("nth") >= min_products)
+             .groupBy("a", "b").agg(F.max("nth").cast("long").alias("products")))
     first, second = (reviewers.select(F.col("reviewer").alias(key), F.col("who").alias(f"who_{key}")) for key in ("a", "b"))
     return pairs.join(first, "a").join(second, "b").select(
         F.least("who_a", "who_b").alias("reviewer_a"), F.greatest("who_a", "who_b").alias("reviewer_b"), "products")

@@ -83,3 +83,11 @@ def test_meetings_on_a_popular_product_are_spread_over_tasks(spark, monkeypatch)
     assert rows(pairs.collect()) == rows(in_step(set(data), 7, 2))
     plan = pairs._jdf.queryExecution().toString()
     assert re.search(r"hashpartitioning\(a#\d+, b#\d+, (\d+)\)", plan).group(1) == "76"  # 7,560 comparisons
+
+
+def test_pairs_who_meet_on_too_few_products_are_dropped_before_grouping(spark):
+    """Made-up reviews, some of them by reviewers who come back to a product."""
+    data = [("a", "x", 0), ("a", "x", 90), ("b", "x", 50), ("b", "x", 95), ("a", "y", 0), ("b", "y", 9), ("c", "x", 7), ("c", "x", 8)]
+    pairs = R.reviewers_in_step(spark.createDataFrame(data, "reviewer_id string, asin string, review_seconds long"))
+    assert rows(pairs.collect()) == [("a", "b", 2)]
+    assert not re.search(r"HashAggregate\(keys=\[a#\d+, b#\d+, product", pairs._jdf.queryExecution().toString())
